@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters treated as white space: Python's str.isspace() set, written as
 # a Java regular-expression class.
@@ -38,7 +39,7 @@ def collapse_space(value: Column | str) -> Column:
     return trim_space(F.regexp_replace(_col(value), rf"{WHITESPACE_CLASS}+", " "))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
 
