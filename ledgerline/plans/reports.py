@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from ..functions.money import MONEY_SUM, line_amount, truncated_mean
 from ..operators.current import counted_lines, current_orders, distinct_lines
 from ..sources.tables import Feeds
@@ -32,7 +33,7 @@ def top_customers_by_avg_order(spark: SparkSession, base_dir: str,
     orders dated (as midnight) at or after ``as_of`` minus ``months`` calendar
     months. The mean is truncated at six decimals; ties go to the lower id."""
     feeds = Feeds(spark, base_dir)
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_ym_interval(F.lit(0), F.lit(months))
+    cutoff = wall_clock(as_of) - F.make_ym_interval(F.lit(0), F.lit(months))
     orders = current_orders(feeds.order_headers)
     recent = orders.where(F.col("order_date").cast("timestamp_ntz") >= cutoff)
     per_customer = recent.groupBy("customer_id").agg(

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from ..functions.money import MONEY
 from ..operators.asof import asof_lookup
 from ..operators.current import current_orders, distinct_lines, lines_of_orders
@@ -184,10 +185,10 @@ def merge_order_updates(spark: SparkSession, base_dir: str, t1: dt.datetime = ME
     is inserted, nothing is deleted. Re-applying the batch changes nothing."""
     folder = target or new_run_folder(spark, "merge_order_updates")
     headers = Feeds(spark, base_dir).order_headers
-    start = write_table(conform_orders(headers.where(F.col("ingested_at") <= F.lit(t1))),
+    start = write_table(conform_orders(headers.where(F.col("ingested_at") <= wall_clock(t1))),
                         f"{folder}/order_v0")
-    batch = conform_orders(headers.where((F.col("ingested_at") > F.lit(t1))
-                                         & (F.col("ingested_at") <= F.lit(t2))))
+    batch = conform_orders(headers.where((F.col("ingested_at") > wall_clock(t1))
+                                         & (F.col("ingested_at") <= wall_clock(t2))))
     merged = upsert_latest(start, batch, "order_id", "ingested_at")
     return write_table(merged.select(*ORDER_COLUMNS), f"{folder}/order_v1")
 
@@ -235,7 +236,7 @@ def start_sales_state(spark: SparkSession, base_dir: str, state: str, t1: dt.dat
     sales fact over them and all lines."""
     feeds = Feeds(spark, base_dir)
     attempt = f"{state}/versions/{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    orders = write_table(conform_orders(feeds.order_headers.where(F.col("ingested_at") <= F.lit(t1))),
+    orders = write_table(conform_orders(feeds.order_headers.where(F.col("ingested_at") <= wall_clock(t1))),
                          f"{attempt}/order")
     sales = write_table(sales_fact(orders, feeds.order_lines, feeds.variants, feeds.price_history),
                         f"{attempt}/sales")
@@ -260,8 +261,8 @@ def refresh_sales(spark: SparkSession, base_dir: str, state: str, t2: dt.datetim
     if last.high_water_mark >= t2:
         return sales_old
     feeds = Feeds(spark, base_dir)
-    arrived = feeds.order_headers.where((F.col("ingested_at") > F.lit(last.high_water_mark))
-                                        & (F.col("ingested_at") <= F.lit(t2)))
+    arrived = feeds.order_headers.where((F.col("ingested_at") > wall_clock(last.high_water_mark))
+                                        & (F.col("ingested_at") <= wall_clock(t2)))
     batch = conform_orders(arrived)
     orders_new = upsert_latest(orders_old, batch, "order_id", "ingested_at").select(*ORDER_COLUMNS)
     changed = batch.select("order_id").distinct()

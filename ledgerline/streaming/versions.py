@@ -1,0 +1,58 @@
+"""Micro-batch outputs that survive restarts.
+
+A ``foreachBatch`` function may run again for the same batch id after a stop.
+Each batch therefore writes its tables into a new folder and then appends one
+commit record (batch id and table folders) to ``_commits``; a batch whose
+commit record exists is skipped, and readers follow the latest commit. An
+interrupted attempt leaves only an unreferenced folder behind.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_COMMIT_SCHEMA = "batch_id long, tables map<string,string>"
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/_commits")
+    except Exception:  # no commit yet
+        return None
+
+
+def latest_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folders of the tables in the latest commit (empty before the first)."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return {}
+    rows = commits.orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return dict(rows[0]["tables"]) if rows else {}
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    commits = _commits(spark, root)
+    return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Write ``tables`` for ``batch_id`` and record them as the latest version."""
+    attempt = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = f"{attempt}/{name}"
+        df.write.mode("errorifexists").parquet(paths[name])
+    spark.createDataFrame([(batch_id, paths)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{root}/_commits")
+    return paths
+
+
+def read_latest(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The latest committed version of table ``name`` (empty before any commit)."""
+    path = latest_tables(spark, root).get(name)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
