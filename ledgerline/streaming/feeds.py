@@ -198,3 +198,30 @@ def stream_flatten_program_documents(spark: SparkSession, base_dir: str, folder:
     root = folder or new_run_folder(spark, "stream_flatten_program_documents")
     _to_versions(spark, feed_stream(spark, base_dir, "program_documents"), root, flatten_documents_batch(root))
     return spark.read.parquet(versions.latest_tables(spark, root)["flat"])
+
+
+# Reference SQL for the final state each stream reaches once the whole feed
+# has arrived.
+STREAM_DEDUPE_ORDER_FEED_SQL = "SELECT DISTINCT order_id, customer_id, order_ts, total_amount, ingested_at FROM order_headers"
+
+STREAM_LATE_ORDER_ALERTS_SQL = """
+SELECT order_id, order_ts, ingested_at, date_diff('microsecond', order_ts, ingested_at) / 3600000000.0 AS delay_hours
+FROM (SELECT DISTINCT * FROM order_headers)
+WHERE date_diff('microsecond', order_ts, ingested_at) > 168 * 3600000000
+"""
+
+STREAM_DAILY_REVENUE_SQL = """
+WITH cur AS (
+    SELECT CAST(order_ts AS DATE) AS order_date,
+           CAST(round_even(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) AS amount
+    FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn FROM order_headers)
+    WHERE rn = 1
+)
+SELECT order_date, count(*) AS orders, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue FROM cur GROUP BY order_date
+"""
+
+STREAM_PRODUCT_UNITS_SQL = """
+SELECT v.product_id, count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units
+FROM (SELECT DISTINCT * FROM order_lines) l JOIN variants v ON v.variant_id = l.variant_id
+GROUP BY v.product_id
+"""
