@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.draws import cents_between, date_between, integer_between, pick, uniform
+from ..functions.draws import cents_between, date_between, integer_between, pick
+from ..operators.allocation import allocate_budget
 from ..operators.checks import key_violations, orphan_references, union_all
 from ..operators.numbering import number_rows
 from ..session import new_run_folder
@@ -175,14 +176,10 @@ def order_items_frame(orders: DataFrame, variants: DataFrame, seed: int = SEED)
         integer_between(seed, "variant", 1, m, o, k).alias("_pick"),
         integer_between(seed, "quantity", 1, 3, o, k).cast("int").alias("quantity"),
         cents_between(seed, "price", 1000, 10000, o, k).alias("_price"))
-    w = Window.partitionBy("order_id").orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cost = (F.col("quantity").cast("decimal(10,0)") * F.col("_price")).cast("decimal(38,2)")
-    running = drawn.withColumn("_spent", F.sum(cost).over(w))
-    before = (F.col("_spent") - cost)
-    kept = running.where(before < F.col("_budget"))
-    price = F.when(F.col("_spent") <= F.col("_budget"), F.col("_price")).otherwise(
-        F.bround((F.col("_budget") - before) / F.col("quantity"), 2)).cast("decimal(10,2)")
-    lines = kept.join(numbered, "_pick").select("order_id", "_k", "variant_id", "quantity", price.alias("price"))
+    kept = allocate_budget(drawn, order="order_id", seq="_k", budget="_budget", quantity="quantity",
+                           price="_price")
+    lines = kept.join(numbered, "_pick").select("order_id", "_k", "variant_id", "quantity",
+                                                F.col("_price").alias("price"))
     return number_rows(lines, ["order_id", "_k"], "order_item_id").select(
         "order_item_id", "order_id", "variant_id", "quantity", "price")
 
