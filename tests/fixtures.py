@@ -19,10 +19,9 @@ def _d(s: str | None):
 def write_tables(spark, tables: dict[str, list[tuple]]) -> str:
     folder = tempfile.mkdtemp(prefix="ledgerline-fixture-")
     for name, rows in tables.items():
+        # the jobs read <name>.parquet; a Parquet folder of that name works the same
         spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1).write.parquet(
-            os.path.join(folder, f"{name}.parquet.dir"))
-        # the jobs read <name>.parquet; a folder of that name works the same
-        os.rename(os.path.join(folder, f"{name}.parquet.dir"), os.path.join(folder, f"{name}.parquet"))
+            os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
