@@ -36,36 +36,38 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
     feeds = Feeds(spark, base_dir)
     stats = []
 
-    def finish(name: str, raw: DataFrame, deduped: DataFrame, checked: DataFrame) -> DataFrame:
+    def finish(name: str, raw: DataFrame, checked: DataFrame) -> DataFrame:
         good = write_table(checked.where(F.size("_reasons") == 0).drop("_reasons"), f"{folder}/{name}")
         bad = write_table(checked.where(F.size("_reasons") > 0)
                           .withColumn("reason", F.array_join("_reasons", ",")).drop("_reasons"),
                           f"{folder}/{name}_rejects")
-        read, kept, rejected, written = raw.count(), deduped.count(), bad.count(), good.count()
-        stats.append((name, read, read - kept, rejected, written))
+        # rejected and written rows partition the de-duplicated rows, so what was
+        # dropped follows without counting the de-duplication separately
+        read, rejected, written = raw.count(), bad.count(), good.count()
+        stats.append((name, read, read - rejected - written, rejected, written))
         return good
 
     customer = feeds.shoppers
-    customer = finish("customer", customer, customer, customer.withColumn("_reasons", F.array().cast("array<string>")))
+    customer = finish("customer", customer, customer.withColumn("_reasons", F.array().cast("array<string>")))
     product = feeds.products
-    product = finish("product", product, product, product.withColumn("_reasons", F.array().cast("array<string>")))
+    product = finish("product", product, product.withColumn("_reasons", F.array().cast("array<string>")))
 
     variant_raw = feeds.variants
     v = variant_raw.join(_known(product, "product_id", "_p"), "product_id", "left")
-    variant = finish("variant", variant_raw, variant_raw, _reasons(v, [
+    variant = finish("variant", variant_raw, _reasons(v, [
         ("unknown_product", F.col("product_id").isNotNull() & F.col("_p").isNull())]).drop("_p")
         .select(*variant_raw.columns, "_reasons"))
 
     price_raw = feeds.price_history
     p = price_raw.join(_known(variant, "variant_id", "_v"), "variant_id", "left")
-    finish("price_history", price_raw, price_raw, _reasons(p, [
+    finish("price_history", price_raw, _reasons(p, [
         ("unknown_variant", F.col("variant_id").isNotNull() & F.col("_v").isNull())]).drop("_v")
         .select(*price_raw.columns, "_reasons"))
 
     headers = feeds.order_headers
     orders = conform_orders(headers)
     o = orders.join(_known(customer, "customer_id", "_c"), "customer_id", "left")
-    order = finish("order", headers, orders, _reasons(o, [
+    order = finish("order", headers, _reasons(o, [
         ("unknown_customer", F.col("customer_id").isNotNull() & F.col("_c").isNull())]).drop("_c")
         .select(*orders.columns, "_reasons"))
 
@@ -73,7 +75,7 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
     lines = lines_raw.dropDuplicates(["order_item_id"])
     li = (lines.join(_known(order, "order_id", "_o"), "order_id", "left")
           .join(_known(variant, "variant_id", "_v"), "variant_id", "left"))
-    order_item = finish("order_item", lines_raw, lines, _reasons(li, [
+    order_item = finish("order_item", lines_raw, _reasons(li, [
         ("unknown_order", F.col("order_id").isNotNull() & F.col("_o").isNull()),
         ("missing_variant", F.col("variant_id").isNull()),
         ("unknown_variant", F.col("variant_id").isNotNull() & F.col("_v").isNull()),
@@ -82,7 +84,7 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
 
     price_history = spark.read.parquet(f"{folder}/price_history")
     sales = sales_fact(order, order_item, variant, price_history)
-    finish("sales", order_item, order_item, sales.withColumn("_reasons", F.array().cast("array<string>")))
+    finish("sales", order_item, sales.withColumn("_reasons", F.array().cast("array<string>")))
 
     return spark.createDataFrame(
         stats, "table_name string, rows_read bigint, rows_dropped bigint, rows_rejected bigint, rows_written bigint")

@@ -56,9 +56,10 @@ def _names(level: str) -> list[str]:
     return [name for name, _, lvl, _ in FLAT_COLUMNS if lvl == level]
 
 
-def flatten_documents(docs: DataFrame) -> DataFrame:
-    """Flat rows of the current documents: one per (concert, work, soloist of
-    that work), leaves cut to width, numbered by id then positions."""
+def flat_rows(docs: DataFrame) -> DataFrame:
+    """Flat rows of the current documents before numbering: one per (concert,
+    work, soloist of that work), leaves cut to width, with the document key and
+    the three positions that order them."""
     cur = current_documents(docs)
     prog = cur.select(F.col("id").alias("_doc_key"), *_leaves("doc", "program"),
                       leaf_array("doc", "concerts").alias("_concerts"),
@@ -71,9 +72,14 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     soloists = (works.select(*keep, "_concerts", F.posexplode("_soloists").alias("_spos", "_s"))
                 .select(*keep, "_concerts", "_spos", *_leaves("_s", "soloist")))
     keep += ["_spos"] + _names("soloist")
-    rows = (soloists.select(*keep, F.posexplode("_concerts").alias("_cpos", "_c"))
+    return (soloists.select(*keep, F.posexplode("_concerts").alias("_cpos", "_c"))
             .select(*keep, "_cpos", *_leaves("_c", "concert")))
-    numbered = number_rows(rows, ["_doc_key", "_cpos", "_wpos", "_spos"], "SerialNo")
+
+
+def flatten_documents(docs: DataFrame) -> DataFrame:
+    """Flat rows numbered 1..N (SerialNo) by document id, then concert, work and
+    soloist position."""
+    numbered = number_rows(flat_rows(docs), ["_doc_key", "_cpos", "_wpos", "_spos"], "SerialNo")
     return numbered.select(*FLAT_NAMES)
 
 
@@ -105,6 +111,12 @@ def _flat(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_documents(Feeds(spark, base_dir).program_documents)
 
 
+def _flat_unnumbered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flat rows without SerialNo, for jobs that do not need the numbering
+    (and so skip its sort and checkpoint)."""
+    return flat_rows(Feeds(spark, base_dir).program_documents).select(*FLAT_NAMES[1:])
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """NULL and non-NULL counts of every column in one scan (zeros when empty)."""
     total = F.count(F.lit(1)).alias("_rows")
@@ -117,14 +129,16 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def profile_flat_program_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """NULL profile of the flat program table."""
-    return null_profile(_flat(spark, base_dir))
+    """NULL profile of the flat program table. SerialNo is never NULL, so the
+    profile is taken before numbering, with a stand-in non-NULL column."""
+    flat = _flat_unnumbered(spark, base_dir).select(F.lit(1).cast("bigint").alias("SerialNo"), *FLAT_NAMES[1:])
+    return null_profile(flat)
 
 
 def describe_flat_program_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column catalogue of the flat program table: type, declared width,
     nullability and position, taken from the flat table's schema."""
-    flat = _flat(spark, base_dir)
+    flat = _flat_unnumbered(spark, base_dir).select(F.lit(1).cast("bigint").alias("SerialNo"), *FLAT_NAMES[1:])
     widths = {name: width for name, width, _, _ in FLAT_COLUMNS}
     rows = [(f.name, f.dataType.simpleString(), widths.get(f.name), f.name != "SerialNo", False, i + 1)
             for i, f in enumerate(flat.schema.fields)]
@@ -165,7 +179,7 @@ def movements_of(flat: DataFrame) -> DataFrame:
 def extract_concerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Concert table: distinct concert attributes (with the work's interval
     label) of the flat rows, numbered by those columns."""
-    return concerts_of(_flat(spark, base_dir))
+    return concerts_of(_flat_unnumbered(spark, base_dir))
 
 
 def extract_programs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +189,7 @@ def extract_programs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_works(spark: SparkSession, base_dir: str) -> DataFrame:
     """Work table: distinct work, program, title and composer combinations."""
-    return works_of(_flat(spark, base_dir))
+    return works_of(_flat_unnumbered(spark, base_dir))
 
 
 def extract_soloists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +199,7 @@ def extract_soloists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movement table: distinct movements per work."""
-    return movements_of(_flat(spark, base_dir))
+    return movements_of(_flat_unnumbered(spark, base_dir))
 
 
 # Declared widths of the normalised tables' text columns that can overflow.
@@ -352,3 +366,43 @@ DESCRIBE_FLAT_PROGRAM_COLUMNS_SQL = "SELECT * FROM (VALUES " + ", ".join(
     f"{'false' if name == 'SerialNo' else 'true'}, false, {i + 1})"
     for i, name in enumerate(FLAT_NAMES)) + \
     ") AS t(ColumnName, DataType, MaxLength, IsNullable, IsIdentity, ColumnID)"
+
+
+def _normalize_sql() -> str:
+    concert_cols = ", ".join(CONCERT_COLUMNS)
+    parts = [
+        "SELECT 'Program' AS table_name, 'primary_key' AS \"check\", 'ProgramID' AS column_name, "
+        "ProgramID AS key_value, count(*) AS row_count FROM program GROUP BY ProgramID "
+        "HAVING ProgramID IS NULL OR count(*) > 1",
+        "SELECT 'Work', 'primary_key', 'WorkID', WorkID, count(*) FROM work GROUP BY WorkID "
+        "HAVING WorkID IS NULL OR count(*) > 1",
+        "SELECT 'Soloist', 'primary_key', 'SerialNo|SoloistName', CAST(SerialNo AS VARCHAR) || '|' || SoloistName, "
+        "count(*) FROM soloist GROUP BY SerialNo, SoloistName HAVING count(*) > 1",
+    ]
+    for child, col, parent, pcol in [("work", "ProgramID", "program", "ProgramID"),
+                                     ("soloist", "SerialNo", "concert", "SerialNo"),
+                                     ("soloist", "WorkID", "work", "WorkID"),
+                                     ("movement", "WorkID", "work", "WorkID")]:
+        parts.append(
+            f"SELECT '{child.capitalize()}', 'foreign_key', '{col}', CAST({col} AS VARCHAR), count(*) FROM {child} "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL) "
+            f"GROUP BY {col}")
+    for table, widths in NORMALIZED_WIDTHS.items():
+        for col, width in widths.items():
+            parts.append(f"SELECT '{table}', 'width', '{col}', {col}, count(*) FROM {table.lower()} "
+                         f"WHERE length({col}) > {width} GROUP BY {col}")
+    return "WITH " + FLAT_PROGRAM_ROWS_CTE + f""",
+concert AS (
+    SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " NULLS FIRST" for c in CONCERT_COLUMNS)}) AS BIGINT)
+           AS SerialNo, *
+    FROM (SELECT DISTINCT {concert_cols} FROM flat)
+),
+program AS (SELECT ProgramID, arg_min_null(ConductorName, SerialNo) AS ConductorName FROM flat GROUP BY ProgramID),
+work AS (SELECT DISTINCT WorkID, ProgramID, WorkTitle, ComposerName FROM flat),
+soloist AS (SELECT SerialNo, WorkID, SoloistName, SoloistRoles, SoloistInstrument FROM flat
+            WHERE SoloistName IS NOT NULL),
+movement AS (SELECT DISTINCT WorkID, Movement FROM flat WHERE Movement IS NOT NULL)
+""" + "\nUNION ALL\n".join(parts)
+
+
+NORMALIZE_PROGRAMS_SQL = _normalize_sql()
