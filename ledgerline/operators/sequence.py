@@ -2,9 +2,9 @@
 
 A window partitioned only by a customer sends all of that customer's rows to
 one task. These operators split each key's rows into time buckets (calendar
-months), prefix-sum small per-bucket aggregates, and run the fine-grained
-window per (key, bucket), so a hot key is spread over as many tasks as it has
-buckets.
+days), prefix-sum small per-bucket aggregates (at most one row per key and
+day, so bounded by the calendar), and run the fine-grained window per (key,
+bucket), so a hot key is spread over as many tasks as it has active days.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ def running_totals(df: DataFrame, key: str, time_col: str, tiebreak: str, value:
     """Add ``seq_name`` (1, 2, ... within ``key`` ordered by ``time_col`` then
     ``tiebreak``) and ``total_name`` (running sum of ``value`` up to and including
     the row; NULL values count as 0)."""
-    bucketed = df.withColumn("_bucket", F.date_trunc("month", F.col(time_col)))
+    bucketed = df.withColumn("_bucket", F.date_trunc("day", F.col(time_col)))
     per_bucket = bucketed.groupBy(key, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.coalesce(F.col(value), F.lit(0))).alias("_s"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
