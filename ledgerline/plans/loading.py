@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.checks import union_all
+from ..contracts import WAREHOUSE, conform_schema
 from ..session import new_run_folder
 from ..sources.tables import Feeds
 from .warehouse import conform_orders, sales_fact, write_table
@@ -47,18 +47,20 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
         stats.append((name, read, read - rejected - written, rejected, written))
         return good
 
-    customer = feeds.shoppers
-    customer = finish("customer", customer, customer.withColumn("_reasons", F.array().cast("array<string>")))
-    product = feeds.products
-    product = finish("product", product, product.withColumn("_reasons", F.array().cast("array<string>")))
+    customer_raw = feeds.shoppers
+    customer = finish("customer", customer_raw, conform_schema(customer_raw, WAREHOUSE["customer"])
+                      .withColumn("_reasons", F.array().cast("array<string>")))
+    product_raw = feeds.products
+    product = finish("product", product_raw, conform_schema(product_raw, WAREHOUSE["product"])
+                     .withColumn("_reasons", F.array().cast("array<string>")))
 
-    variant_raw = feeds.variants
+    variant_raw = conform_schema(feeds.variants, WAREHOUSE["variant"])
     v = variant_raw.join(_known(product, "product_id", "_p"), "product_id", "left")
     variant = finish("variant", variant_raw, _reasons(v, [
         ("unknown_product", F.col("product_id").isNotNull() & F.col("_p").isNull())]).drop("_p")
         .select(*variant_raw.columns, "_reasons"))
 
-    price_raw = feeds.price_history
+    price_raw = conform_schema(feeds.price_history, WAREHOUSE["price_history"])
     p = price_raw.join(_known(variant, "variant_id", "_v"), "variant_id", "left")
     finish("price_history", price_raw, _reasons(p, [
         ("unknown_variant", F.col("variant_id").isNotNull() & F.col("_v").isNull())]).drop("_v")
@@ -71,7 +73,7 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
         ("unknown_customer", F.col("customer_id").isNotNull() & F.col("_c").isNull())]).drop("_c")
         .select(*orders.columns, "_reasons"))
 
-    lines_raw = feeds.order_lines
+    lines_raw = conform_schema(feeds.order_lines, WAREHOUSE["order_item"])
     lines = lines_raw.dropDuplicates(["order_item_id"])
     li = (lines.join(_known(order, "order_id", "_o"), "order_id", "left")
           .join(_known(variant, "variant_id", "_v"), "variant_id", "left"))

@@ -48,3 +48,27 @@ def current_documents(docs: DataFrame, id_text=None) -> DataFrame:
         F.struct("received_at", "doc_id")).alias("_latest"))
     return latest.select("id", "_latest.doc_id", "_latest.received_at", "_latest.source_file",
                          "_latest.doc")
+
+
+def read_json_documents(spark, path: str, array_files: bool = False) -> DataFrame:
+    """Program documents from JSON files, in the feed's shape (doc_id,
+    source_file, received_at, body).
+
+    JSON Lines files (one document per line) are split across tasks like any
+    text file, which is the layout to use for large feeds. With
+    ``array_files``, each file holds one JSON array of documents; such a file
+    is necessarily read whole by one task and its elements are expanded.
+    ``received_at`` is the file's modification time; ``doc_id`` is unique
+    within the load.
+    """
+    meta = [F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")]
+    if array_files:
+        files = spark.read.text(path, wholetext=True).select("value", *meta)
+        elements = F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")
+        rows = files.select("source_file", "received_at", F.explode(elements).alias("_doc")).select(
+            "source_file", "received_at", F.to_json("_doc").alias("body"))
+    else:
+        rows = (spark.read.text(path).select(F.col("value").alias("body"), *meta)
+                .where(F.length(F.trim("body")) > 0))
+    return rows.select(F.monotonically_increasing_id().alias("doc_id"), "source_file", "received_at", "body")
