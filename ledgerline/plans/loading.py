@@ -10,10 +10,12 @@ the same tables without touching an earlier run's output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contracts import WAREHOUSE, conform_schema
+from ..operators.checks import union_all
 from ..session import new_run_folder
 from ..sources.tables import Feeds
 from .warehouse import conform_orders, sales_fact, write_table
@@ -34,17 +36,17 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
     sales; write rejected rows with their reasons to ``<table>_rejects``."""
     folder = target or new_run_folder(spark, "load_commerce_warehouse")
     feeds = Feeds(spark, base_dir)
-    stats = []
+    counts = []
 
     def finish(name: str, raw: DataFrame, checked: DataFrame) -> DataFrame:
+        # the checked rows feed two writes; keep them instead of recomputing
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         good = write_table(checked.where(F.size("_reasons") == 0).drop("_reasons"), f"{folder}/{name}")
         bad = write_table(checked.where(F.size("_reasons") > 0)
                           .withColumn("reason", F.array_join("_reasons", ",")).drop("_reasons"),
                           f"{folder}/{name}_rejects")
-        # rejected and written rows partition the de-duplicated rows, so what was
-        # dropped follows without counting the de-duplication separately
-        read, rejected, written = raw.count(), bad.count(), good.count()
-        stats.append((name, read, read - rejected - written, rejected, written))
+        checked.unpersist()
+        counts.append((name, raw, good, bad))
         return good
 
     customer_raw = feeds.shoppers
@@ -88,8 +90,19 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
     sales = sales_fact(order, order_item, variant, price_history)
     finish("sales", order_item, sales.withColumn("_reasons", F.array().cast("array<string>")))
 
-    return spark.createDataFrame(
-        stats, "table_name string, rows_read bigint, rows_dropped bigint, rows_rejected bigint, rows_written bigint")
+    # rejected and written rows partition the de-duplicated rows, so what was
+    # dropped follows from the three counts; all counts run as one job
+    tagged = union_all([
+        frame.select(F.lit(name).alias("table_name"), F.lit(kind).alias("_kind"))
+        for name, raw, good, bad in counts
+        for kind, frame in (("read", raw), ("rejected", bad), ("written", good))])
+    totals = tagged.groupBy("table_name").agg(
+        F.count_if(F.col("_kind") == "read").alias("rows_read"),
+        F.count_if(F.col("_kind") == "rejected").alias("rows_rejected"),
+        F.count_if(F.col("_kind") == "written").alias("rows_written"))
+    return totals.select("table_name", "rows_read",
+                         (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_written")).alias("rows_dropped"),
+                         "rows_rejected", "rows_written")
 
 
 LOAD_COMMERCE_WAREHOUSE_SQL = """

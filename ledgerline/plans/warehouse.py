@@ -29,9 +29,10 @@ SALES_COLUMNS = ["sale_id", "order_item_id", "order_id", "customer_id", "product
 
 
 def write_table(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet to a folder made for this run and read it back."""
+    """Write ``df`` as Parquet to a folder made for this run and read it back
+    (with the known schema, so no footer scan is needed)."""
     df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def conform_orders(headers: DataFrame) -> DataFrame:

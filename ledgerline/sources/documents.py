@@ -15,9 +15,21 @@ from ..functions.json import leaf_text
 from ..functions.text import trim_space
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Parsing costs far more per row than reading, so a feed read in fewer
+    partitions than the cluster has cores (a few small files) is spread
+    round-robin first; a large feed already arrives in many partitions and is
+    left as it is."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed object as a variant, NULL when the body is not
     one JSON object) and ``is_object``."""
+    docs = spread(docs)
     trimmed = trim_space("body")
     wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
     single = (wrapped.isNotNull() & trimmed.startswith("{")
