@@ -46,3 +46,30 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str,
                 .join(F.broadcast(offsets), "_part")
                 .withColumn(name, (F.col("_offset") + local + F.lit(start)).cast("long")))
     return numbered.drop("_part", "_offset", "_row_tag")
+
+
+def running_offsets(df: DataFrame, order: Sequence[Column | str], weight: str, name: str,
+                    partitions: int | None = None) -> DataFrame:
+    """Add column ``name``: the sum of ``weight`` over all rows before this one
+    in ``order`` (an exclusive running total, 0 for the first row).
+
+    Used to number child rows in their parents' order without sorting the
+    children: each parent gets the offset of its first child, and a child's
+    number is its parent's offset plus its position inside the parent. Only the
+    parents are range-partitioned and stored; within each range partition a
+    window adds up the weights, and one total per partition is broadcast.
+    """
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = materialize(df.repartitionByRange(partitions, *order_cols)
+                         .withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+    sizes = ranged.groupBy("_part").agg(F.sum(weight).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_base"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_base") + F.col("_local")).cast("long"))
+            .drop("_part", "_base", "_local"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.json import json_type_name, leaf_array, leaf_string, leaf_text, object_entries
 from ..functions.text import collapse_space, nfc
 from ..operators.checks import union_all
-from ..sources.documents import current_documents, parse_documents
+from ..sources.documents import current_documents, valid_documents
 from ..sources.tables import Feeds
 from .programs import CURRENT_DOCUMENTS_CTE, _WS, _sql_array, _sql_leaf
 
@@ -28,7 +28,7 @@ def dedupe_program_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     the copy kept, the number of copies and of distinct bodies. Bodies are
     compared in a first aggregation per (id, body), so each id's copies are
     combined map-side before any group is formed."""
-    parsed = parse_documents(Feeds(spark, base_dir).program_documents).where(F.col("is_object"))
+    parsed = valid_documents(Feeds(spark, base_dir).program_documents)
     keyed = parsed.select(leaf_string("doc", "id").alias("id"), "doc_id", "received_at", "body")
     per_body = keyed.groupBy("id", "body").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.struct("received_at", "doc_id")).alias("_latest"))
@@ -159,7 +159,7 @@ def program_document_key_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys the declared document layout does not expect, and declared leaves
     holding numbers, booleans, objects or arrays, over every parseable
     document (copies included)."""
-    docs = parse_documents(Feeds(spark, base_dir).program_documents).where(F.col("is_object")).select(
+    docs = valid_documents(Feeds(spark, base_dir).program_documents).select(
         "doc_id", "doc")
     concerts = docs.select("doc_id", F.explode(leaf_array("doc", "concerts")).alias("obj"))
     works = docs.select("doc_id", F.explode(leaf_array("doc", "works")).alias("obj"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions.json import leaf_array, leaf_text
 from ..functions.text import code_points, cut
 from ..operators.checks import union_all
-from ..operators.numbering import number_rows
+from ..operators.numbering import number_rows, running_offsets
 from ..session import new_run_folder
 from ..sources.documents import current_documents, malformed_documents
 from ..sources.tables import Feeds
@@ -56,15 +56,19 @@ def _names(level: str) -> list[str]:
     return [name for name, _, lvl, _ in FLAT_COLUMNS if lvl == level]
 
 
-def flat_rows(docs: DataFrame) -> DataFrame:
-    """Flat rows of the current documents before numbering: one per (concert,
-    work, soloist of that work), leaves cut to width, with the document key and
-    the three positions that order them."""
-    cur = current_documents(docs)
-    prog = cur.select(F.col("id").alias("_doc_key"), *_leaves("doc", "program"),
+def _soloist_counts(works: F.Column) -> F.Column:
+    """Soloist count of every work element (0 when missing or not an array)."""
+    return F.transform(works, lambda w: F.coalesce(F.size(F.try_variant_get(w, "$.soloists", "array<variant>")),
+                                                   F.lit(0)))
+
+
+def _expanded(cur: DataFrame, extra: list[str]) -> DataFrame:
+    """One row per (concert, work, soloist of that work) of each current
+    document, with the leaves cut to width and the three positions."""
+    prog = cur.select(F.col("id").alias("_doc_key"), *extra, *_leaves("doc", "program"),
                       leaf_array("doc", "concerts").alias("_concerts"),
                       leaf_array("doc", "works").alias("_works"))
-    keep = ["_doc_key"] + _names("program")
+    keep = ["_doc_key", *extra] + _names("program")
     works = (prog.select(*keep, "_concerts", F.posexplode("_works").alias("_wpos", "_w"))
              .select(*keep, "_concerts", "_wpos", *_leaves("_w", "work"),
                      leaf_array("_w", "soloists").alias("_soloists")))
@@ -76,11 +80,38 @@ def flat_rows(docs: DataFrame) -> DataFrame:
             .select(*keep, "_cpos", *_leaves("_c", "concert")))
 
 
+def flat_rows(docs: DataFrame) -> DataFrame:
+    """Flat rows of the current documents before numbering: one per (concert,
+    work, soloist of that work), leaves cut to width, with the document key and
+    the three positions that order them."""
+    return _expanded(current_documents(docs), [])
+
+
 def flatten_documents(docs: DataFrame) -> DataFrame:
     """Flat rows numbered 1..N (SerialNo) by document id, then concert, work and
-    soloist position."""
-    numbered = number_rows(flat_rows(docs), ["_doc_key", "_cpos", "_wpos", "_spos"], "SerialNo")
-    return numbered.select(*FLAT_NAMES)
+    soloist position.
+
+    The rows of one document are consecutive in that order, so only documents
+    are ordered: each gets the running total of the row counts of the
+    documents before it, and a row's number is that offset plus its position
+    inside the document (concert x soloists-per-concert + soloists of earlier
+    works + soloist). The flat rows themselves are never sorted or shuffled.
+    """
+    cur = current_documents(docs)
+    sizes = _soloist_counts(leaf_array("doc", "works"))
+    concerts = F.coalesce(F.size(leaf_array("doc", "concerts")), F.lit(0))
+    per_doc = F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, b: a + b), F.lit(0))
+    counted = cur.select(F.col("id").alias("_doc_key"), (concerts * per_doc).cast("long").alias("_rows"))
+    offsets = running_offsets(counted, ["_doc_key"], "_rows", "_offset")
+    prefix = F.transform(sizes, lambda x, i: F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda a, b: a + b))
+    # one document has a NULL id at most; it joins to its offset null-safely
+    keyed = offsets.select(F.col("_doc_key").alias("_oid"), "_offset")
+    docs_with = (cur.join(keyed, cur["id"].eqNullSafe(keyed["_oid"]), "inner").drop("_oid")
+                 .withColumn("_per_concert", per_doc).withColumn("_before_work", prefix))
+    rows = _expanded(docs_with, ["_offset", "_per_concert", "_before_work"])
+    serial = (F.col("_offset") + F.col("_cpos") * F.col("_per_concert")
+              + F.element_at("_before_work", F.col("_wpos") + 1) + F.col("_spos") + 1).cast("long")
+    return rows.withColumn("SerialNo", serial).select(*FLAT_NAMES)
 
 
 def flatten_program_documents(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

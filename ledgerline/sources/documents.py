@@ -8,7 +8,7 @@ second value makes the parse fail or yields a second element.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json import leaf_text
@@ -26,23 +26,44 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def _parse_once(docs: DataFrame) -> DataFrame:
+    """Parse every body once into ``_wrapped`` (the body wrapped in brackets)."""
+    trimmed = trim_space("body")
+    return spread(docs).withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))) \
+        .withColumn("_opens", trimmed.startswith("{"))
+
+
+def _is_object() -> Column:
+    single = (F.col("_wrapped").isNotNull() & F.col("_opens")
+              & F.try_variant_get("_wrapped", "$[1]", "variant").isNull())
+    return F.coalesce(single, F.lit(False))
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed object as a variant, NULL when the body is not
-    one JSON object) and ``is_object``."""
-    docs = spread(docs)
-    trimmed = trim_space("body")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
-    single = (wrapped.isNotNull() & trimmed.startswith("{")
-              & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
-    return (docs.withColumn("_wrapped", wrapped)
-            .withColumn("is_object", F.coalesce(single, F.lit(False)))
-            .withColumn("doc", F.when(F.col("is_object"), F.try_variant_get("_wrapped", "$[0]", "variant")))
-            .drop("_wrapped"))
+    one JSON object) and ``is_object``. Keeps every row."""
+    parsed = _parse_once(docs).withColumn("is_object", _is_object())
+    return (parsed.withColumn("doc", F.when(F.col("is_object"), F.try_variant_get("_wrapped", "$[0]", "variant")))
+            .drop("_wrapped", "_opens"))
+
+
+def _keep(docs: DataFrame, valid: bool) -> DataFrame:
+    # Selecting rows through a generator keeps the parse below it from being
+    # copied into a pushed-down filter, so each body is parsed exactly once.
+    parsed = _parse_once(docs)
+    cond = _is_object() if valid else ~_is_object()
+    chosen = F.when(cond, F.array(F.struct(F.try_variant_get("_wrapped", "$[0]", "variant").alias("doc"))))
+    return parsed.select(*docs.columns, F.inline(chosen))
+
+
+def valid_documents(docs: DataFrame) -> DataFrame:
+    """Rows whose body is one JSON object, with ``doc`` (the parsed object)."""
+    return _keep(docs, True)
 
 
 def malformed_documents(docs: DataFrame) -> DataFrame:
     """Rows whose body is not exactly one JSON object."""
-    return parse_documents(docs).where(~F.col("is_object"))
+    return _keep(docs, False).drop("doc")
 
 
 def current_documents(docs: DataFrame, id_text=None) -> DataFrame:
@@ -53,7 +74,7 @@ def current_documents(docs: DataFrame, id_text=None) -> DataFrame:
     The choice is a ``max_by`` aggregation, so copies (and the whole group of
     documents lacking an id) are combined map-side before the shuffle.
     """
-    parsed = parse_documents(docs).where(F.col("is_object"))
+    parsed = valid_documents(docs)
     keyed = parsed.withColumn("id", id_text if id_text is not None else leaf_text("doc", "id"))
     latest = keyed.groupBy("id").agg(F.max_by(
         F.struct("doc_id", "received_at", "source_file", "doc"),

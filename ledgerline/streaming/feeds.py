@@ -18,7 +18,7 @@ from ..operators.upsert import latest_per_key, upsert_latest
 from ..plans.programs import flatten_documents
 from ..plans.warehouse import ORDER_COLUMNS, conform_orders
 from ..session import new_run_folder
-from ..sources.documents import parse_documents
+from ..sources.documents import valid_documents
 from ..functions.json import leaf_text
 from ..sources.tables import RAW_SCHEMAS
 from . import versions
@@ -183,7 +183,7 @@ def flatten_documents_batch(root: str):
         if versions.is_committed(spark, root, batch_id):
             return
         kept = versions.read_latest(spark, root, "documents", DOCS_SCHEMA)
-        parsed = parse_documents(batch).where(F.col("is_object"))
+        parsed = valid_documents(batch)
         incoming = parsed.select(leaf_text("doc", "id").alias("id"), "doc_id", "source_file", "received_at", "body")
         both = kept.unionByName(incoming).withColumn("_v", F.struct("received_at", "doc_id"))
         newest = latest_per_key(both, "id", "_v", both.columns).drop("_v")

@@ -129,3 +129,13 @@ def test_resent_copy_replaces_document(spark):
     folder = write_tables(spark, program_tables([json.dumps(newer)]))
     flat = programs.flatten_documents(spark.read.parquet(f"{folder}/program_documents.parquet"))
     assert {r.OrchestraName for r in flat.collect() if r.ID == "b"} == {"South"}
+
+
+def test_document_without_id_is_numbered_first(spark):
+    anonymous = json.loads(json.dumps(PROGRAMS[1]))
+    del anonymous["id"]
+    folder = write_tables(spark, program_tables([json.dumps(anonymous)]))
+    rows = programs.flatten_documents(spark.read.parquet(f"{folder}/program_documents.parquet")).orderBy(
+        "SerialNo").collect()
+    assert [r.SerialNo for r in rows] == list(range(1, 11))
+    assert [r.ID for r in rows] == [None, None] + ["a"] * 6 + ["b"] * 2

@@ -146,3 +146,15 @@ def test_text_rules(spark):
     rows = df.select(name_key("n").alias("n"), email_key("e").alias("e")).collect()
     assert rows[0].n == rows[1].n == "José Alba"
     assert rows[0].e == "mail@x.example" and rows[1].e is None
+
+
+def test_running_offsets_match_prefix_sums(spark):
+    from ledgerline.operators.numbering import running_offsets
+    rnd = random.Random(9)
+    rows = [(None if i == 0 else f"k{rnd.randint(0, 10**6):07d}-{i}", rnd.randint(0, 5)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, w long")
+    got = {r.k: r.off for r in running_offsets(df, ["k"], "w", "off", partitions=5).collect()}
+    total = 0
+    for k, w in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "")):
+        assert got[k] == total
+        total += w
