@@ -63,11 +63,17 @@ def counted_lines(lines: DataFrame, orders: DataFrame, variants: DataFrame,
     """Lines of current orders whose variant is in ``variants`` and whose
     product is in ``products``; adds ``product_id`` and ``product_cols``.
 
-    The catalog tables are small and joined last, so Spark broadcasts them
-    (subject to its size threshold) and the line side is never shuffled on
-    ``variant_id``, which a single best-selling variant would skew.
+    Variants are joined to their products first (catalog with catalog), so the
+    lines meet the catalog in a single join. The catalog is small, so Spark
+    broadcasts it (subject to its size threshold) and the line side is never
+    shuffled on ``variant_id``, which a single best-selling variant would skew;
+    past the threshold, adaptive execution splits the skewed partition.
     """
     cur = lines_of_orders(lines, orders, order_cols)
+    return cur.join(sellable_variants(variants, products, product_cols), "variant_id", "inner")
+
+
+def sellable_variants(variants: DataFrame, products: DataFrame, product_cols=()) -> DataFrame:
+    """Variants whose product exists, with ``product_id`` and ``product_cols``."""
     var = variants.select("variant_id", "product_id").where(F.col("product_id").isNotNull())
-    prod = products.select("product_id", *product_cols)
-    return cur.join(var, "variant_id", "inner").join(prod, "product_id", "inner")
+    return var.join(products.select("product_id", *product_cols), "product_id", "inner")

@@ -135,7 +135,8 @@ def top_products_by_variant(spark: SparkSession, base_dir: str, k: int = 5) -> D
     lines = distinct_lines(feeds.order_lines.select("order_item_id", "variant_id", "quantity"))
     variants = feeds.variants.select("variant_id", "product_id", "variant_name")
     products = feeds.products.select("product_id", "product_name")
-    by_name = (lines.join(variants, "variant_id").join(products.select("product_id"), "product_id")
+    catalog = variants.join(products.select("product_id"), "product_id")
+    by_name = (lines.join(catalog, "variant_id")
                .groupBy("product_id", "variant_name")
                .agg(F.sum("quantity").alias("variant_quantity_sold")))
     totals = by_name.groupBy("product_id").agg(F.sum("variant_quantity_sold").alias("_units"))
