@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import epoch
-from ..functions.money import MONEY_SUM
+from ..functions.money import MONEY_SUM, cents_half_even
 from ..operators.upsert import latest_per_key, upsert_latest
 from ..plans.programs import flatten_documents
 from ..plans.warehouse import ORDER_COLUMNS, conform_orders
@@ -100,20 +100,6 @@ def stream_hourly_orders_with_watermark(spark: SparkSession, base_dir: str, fold
 
 # --- table-maintaining streams: versioned micro-batch upserts ----------------
 
-def upsert_orders_batch(root: str):
-    """foreachBatch function: upsert a batch of raw order records into the
-    order table (a later ingested_at replaces, an equal or earlier one is
-    ignored)."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if versions.is_committed(spark, root, batch_id):
-            return
-        table = versions.read_latest(spark, root, "order", ORDER_SCHEMA)
-        merged = upsert_latest(table, conform_orders(batch).select(*ORDER_COLUMNS), "order_id", "ingested_at")
-        versions.commit(spark, root, batch_id, {"order": merged})
-    return apply
-
-
 def daily_revenue_batch(root: str):
     """foreachBatch function: upsert the batch into the order table and
     recompute only the days whose orders changed."""
@@ -139,11 +125,41 @@ def _to_versions(spark: SparkSession, stream: DataFrame, root: str, fn, mode: st
     _run(stream.writeStream.outputMode(mode).foreachBatch(fn), f"{root}/_checkpoint")
 
 
+def current_order_changes(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation holding the current version of every order in the
+    state store; in update mode each micro-batch emits only the orders it
+    touched, typed as the warehouse order table."""
+    latest = stream.groupBy("order_id").agg(
+        F.max_by("customer_id", "ingested_at").alias("customer_id"),
+        F.max_by("order_ts", "ingested_at").alias("order_ts"),
+        F.max_by("total_amount", "ingested_at").alias("total_amount"),
+        F.max("ingested_at").alias("ingested_at"))
+    return latest.select("order_id", "customer_id", F.to_date("order_ts").alias("order_date"),
+                         cents_half_even("total_amount").alias("total_amount"), "ingested_at")
+
+
 def stream_upsert_orders(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep the warehouse order table current from the order feed."""
+    """Keep the warehouse order table current from the order feed.
+
+    The current version of each order lives in the stream's state store; every
+    micro-batch commits only the orders it changed (work per batch grows with
+    the batch, not the table), and the table is the latest committed version
+    of each order across the change sets.
+    """
     root = folder or new_run_folder(spark, "stream_upsert_orders")
-    _to_versions(spark, feed_stream(spark, base_dir, "order_headers"), root, upsert_orders_batch(root))
-    return versions.read_latest(spark, root, "order", ORDER_SCHEMA)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not versions.is_committed(batch.sparkSession, root, batch_id):
+            versions.commit(batch.sparkSession, root, batch_id, {"order_changes": batch})
+    changes = current_order_changes(feed_stream(spark, base_dir, "order_headers"))
+    _to_versions(spark, changes, root, apply, mode="update")
+    return order_table(spark, root)
+
+
+def order_table(spark: SparkSession, root: str) -> DataFrame:
+    """The order table kept by :func:`stream_upsert_orders` in ``root``."""
+    changes = versions.read_all(spark, root, "order_changes", ORDER_SCHEMA)
+    return latest_per_key(changes, "order_id", "ingested_at", ORDER_COLUMNS)
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:

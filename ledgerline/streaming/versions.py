@@ -56,3 +56,16 @@ def read_latest(spark: SparkSession, root: str, name: str, schema: str) -> DataF
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+def read_all(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The union of table ``name`` over every committed batch (for outputs
+    that are kept as one change set per batch)."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return spark.createDataFrame([], schema)
+    paths = [r[0] for r in commits.select(F.col("tables")[name]).where(F.col("tables")[name].isNotNull())
+             .distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
