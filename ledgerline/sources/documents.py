@@ -20,6 +20,8 @@ def spread(docs: DataFrame) -> DataFrame:
     partitions than the cluster has cores (a few small files) is spread
     round-robin first; a large feed already arrives in many partitions and is
     left as it is."""
+    if docs.isStreaming:
+        return docs
     cores = docs.sparkSession.sparkContext.defaultParallelism
     if docs.rdd.getNumPartitions() < cores:
         return docs.repartition(cores)

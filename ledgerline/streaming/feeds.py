@@ -2,9 +2,10 @@
 
 Each job reads a raw table as a file stream (new files dropped into the
 feed folder are picked up as they arrive), keeps its progress in a
-checkpoint folder, and can be stopped and restarted from it. The ``run_*``
-helpers drive a job over everything that has arrived (``availableNow``) and
-return the job's output table.
+checkpoint folder, and can be stopped and restarted from it. The
+``stream_*`` functions drive a job over everything that has arrived
+(``availableNow``) and return the job's output table; pointing one at the
+same folder again resumes it.
 """
 
 from __future__ import annotations
@@ -19,13 +20,11 @@ from ..plans.programs import flatten_documents
 from ..plans.warehouse import ORDER_COLUMNS, conform_orders
 from ..session import new_run_folder
 from ..sources.documents import valid_documents
-from ..functions.json import leaf_text
 from ..sources.tables import RAW_SCHEMAS
 from . import versions
 
 ORDER_SCHEMA = "order_id bigint, customer_id bigint, order_date date, total_amount decimal(10,2), ingested_at timestamp_ntz"
 DAILY_SCHEMA = "order_date date, orders bigint, revenue decimal(38,2)"
-DOCS_SCHEMA = "id string, doc_id bigint, source_file string, received_at timestamp_ntz, body string"
 
 
 def feed_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -191,29 +190,21 @@ def stream_product_units(spark: SparkSession, base_dir: str, folder: str | None
     return versions.read_latest(spark, root, "product_units", "product_id bigint, lines bigint, units bigint")
 
 
-def flatten_documents_batch(root: str):
-    """foreachBatch function: keep the newest copy of every document id and
-    rebuild the flat rows of the kept documents."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if versions.is_committed(spark, root, batch_id):
-            return
-        kept = versions.read_latest(spark, root, "documents", DOCS_SCHEMA)
-        parsed = valid_documents(batch)
-        incoming = parsed.select(leaf_text("doc", "id").alias("id"), "doc_id", "source_file", "received_at", "body")
-        both = kept.unionByName(incoming).withColumn("_v", F.struct("received_at", "doc_id"))
-        newest = latest_per_key(both, "id", "_v", both.columns).drop("_v")
-        flat = flatten_documents(newest.drop("id"))
-        versions.commit(spark, root, batch_id, {"documents": newest, "flat": flat})
-    return apply
-
-
 def stream_flatten_program_documents(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Flat program rows maintained from the document stream; a newer copy of a
-    document replaces its rows."""
+    """Flat program rows from the document stream; a newer copy of a document
+    replaces its rows.
+
+    Each micro-batch only parses its own bodies and appends the valid
+    documents, with their id, to an exactly-once file sink (work per batch
+    grows with the batch). The flat table keeps, per id, the newest copy
+    (greatest received_at, then doc_id) and expands and numbers it.
+    """
     root = folder or new_run_folder(spark, "stream_flatten_program_documents")
-    _to_versions(spark, feed_stream(spark, base_dir, "program_documents"), root, flatten_documents_batch(root))
-    return spark.read.parquet(versions.latest_tables(spark, root)["flat"])
+    docs = valid_documents(feed_stream(spark, base_dir, "program_documents"))
+    kept = docs.select("doc_id", "source_file", "received_at", "body")
+    _run(kept.writeStream.format("parquet").option("path", f"{root}/documents"), f"{root}/checkpoint")
+    stored = spark.read.schema(RAW_SCHEMAS["program_documents"]).parquet(f"{root}/documents")
+    return flatten_documents(stored)
 
 
 # Reference SQL for the final state each stream reaches once the whole feed

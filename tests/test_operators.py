@@ -6,7 +6,6 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgerline.operators.allocation import allocate_budget
 from ledgerline.operators.asof import asof_lookup
