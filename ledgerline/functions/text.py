@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,17 +37,19 @@ def collapse_space(value: Column | str) -> Column:
     return trim_space(F.regexp_replace(_col(value), rf"{WHITESPACE_CLASS}+", " "))
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(values: pd.Series) -> pd.Series:
-    return values.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
-
-
 def nfc(value: Column | str) -> Column:
     """Unicode NFC composition. Spark has no built-in for it, so this is a
-    vectorised (Arrow-batched) pandas function; it is only called on values
-    that are not already plain ASCII, which are NFC by definition."""
+    vectorised (Arrow-batched) pandas function; plain ASCII values, which are
+    NFC already, are passed through untouched."""
+    # defined here so that it travels to the Python workers with the plan
+    @F.pandas_udf(T.StringType())
+    def compose(values: pd.Series) -> pd.Series:
+        import unicodedata
+        return values.map(lambda s: s if not isinstance(s, str) or s.isascii()
+                          else unicodedata.normalize("NFC", s))
+
     col = _col(value)
-    return F.when(col.rlike(r"^[\x00-\x7f]*$"), col).otherwise(_nfc(col))
+    return F.when(col.rlike(r"^[\x00-\x7f]*$"), col).otherwise(compose(col))
 
 
 def email_key(value: Column | str) -> Column:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import epoch
 from ..functions.money import MONEY_SUM, cents_half_even
-from ..operators.upsert import latest_per_key, upsert_latest
+from ..operators.upsert import latest_per_key
 from ..plans.programs import flatten_documents
-from ..plans.warehouse import ORDER_COLUMNS, conform_orders
+from ..plans.warehouse import ORDER_COLUMNS
 from ..session import new_run_folder
 from ..sources.documents import valid_documents
 from ..sources.tables import RAW_SCHEMAS
@@ -99,27 +99,6 @@ def stream_hourly_orders_with_watermark(spark: SparkSession, base_dir: str, fold
 
 # --- table-maintaining streams: versioned micro-batch upserts ----------------
 
-def daily_revenue_batch(root: str):
-    """foreachBatch function: upsert the batch into the order table and
-    recompute only the days whose orders changed."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if versions.is_committed(spark, root, batch_id):
-            return
-        orders = versions.read_latest(spark, root, "order", ORDER_SCHEMA)
-        daily = versions.read_latest(spark, root, "daily", DAILY_SCHEMA)
-        incoming = conform_orders(batch).select(*ORDER_COLUMNS)
-        merged = upsert_latest(orders, incoming, "order_id", "ingested_at")
-        changed = incoming.select("order_id").distinct()
-        days = (orders.join(changed, "order_id", "left_semi").select("order_date")
-                .unionByName(merged.join(changed, "order_id", "left_semi").select("order_date")).distinct())
-        redone = merged.join(days, "order_date", "left_semi").groupBy("order_date").agg(
-            F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY_SUM).alias("revenue"))
-        new_daily = daily.join(days, "order_date", "left_anti").unionByName(redone)
-        versions.commit(spark, root, batch_id, {"order": merged, "daily": new_daily})
-    return apply
-
-
 def _to_versions(spark: SparkSession, stream: DataFrame, root: str, fn, mode: str = "append") -> None:
     _run(stream.writeStream.outputMode(mode).foreachBatch(fn), f"{root}/_checkpoint")
 
@@ -161,11 +140,74 @@ def order_table(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(changes, "order_id", "ingested_at", ORDER_COLUMNS)
 
 
+DELTA_SCHEMA = "order_date date, orders long, revenue decimal(38,2), priced long"
+ORDER_STATE_SCHEMA = "order_date date, amount decimal(10,2), ingested_at timestamp_ntz"
+DAILY_PARTS_SCHEMA = "order_date date, orders long, revenue decimal(38,2), priced long"
+
+
+def daily_deltas(stream: DataFrame) -> DataFrame:
+    """Signed per-day changes (orders, revenue, priced orders) caused by each
+    arriving order version, from per-order state: when a later version
+    arrives, the stored version is retracted from its day and the new one
+    added to its day. The state holds the order's current date, amount and
+    arrival time; resends and older versions change nothing."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # defined here so that it travels to the Python workers with the plan
+    def order_version_deltas(key, frames, state):
+        import pandas as pd
+        latest = None
+        for frame in frames:
+            if len(frame):
+                row = frame.loc[frame["ingested_at"].idxmax()]
+                if latest is None or row["ingested_at"] > latest["ingested_at"]:
+                    latest = row
+        if latest is None:
+            return
+        new_ts = pd.Timestamp(latest["ingested_at"]).to_pydatetime()
+        out = []
+        if state.exists:
+            old_date, old_amount, old_ts = state.get
+            if new_ts <= old_ts:
+                return
+            out.append((old_date, -1, None if old_amount is None else -old_amount,
+                        0 if old_amount is None else -1))
+        amount = latest["amount"]
+        amount = None if amount is None or pd.isna(amount) else amount
+        new_date = pd.Timestamp(latest["order_ts"]).date()
+        out.append((new_date, 1, amount, 0 if amount is None else 1))
+        state.update((new_date, amount, new_ts))
+        yield pd.DataFrame(out, columns=["order_date", "orders", "revenue", "priced"])
+
+    rows = stream.select("order_id", "order_ts", "ingested_at", cents_half_even("total_amount").alias("amount"))
+    return rows.groupBy("order_id").applyInPandasWithState(
+        order_version_deltas, DELTA_SCHEMA, ORDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
 def stream_daily_revenue(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Orders and revenue per order date, corrections replacing earlier amounts."""
+    """Orders and revenue per order date, corrections replacing earlier amounts.
+
+    Each order's current version lives in the stream's state; a later version
+    emits a retraction for its old day and an addition for its new day. Every
+    micro-batch folds its changes into the daily table (one row per day, so
+    bounded by the calendar) and commits the new version.
+    """
     root = folder or new_run_folder(spark, "stream_daily_revenue")
-    _to_versions(spark, feed_stream(spark, base_dir, "order_headers"), root, daily_revenue_batch(root))
-    return versions.read_latest(spark, root, "daily", DAILY_SCHEMA)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        if versions.is_committed(spark_, root, batch_id):
+            return
+        daily = versions.read_latest(spark_, root, "daily_parts", DAILY_PARTS_SCHEMA)
+        merged = (daily.unionByName(batch).groupBy("order_date")
+                  .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+                       F.sum("priced").alias("priced"))
+                  .where(F.col("orders") != 0))
+        versions.commit(spark_, root, batch_id, {"daily_parts": merged})
+    _to_versions(spark, daily_deltas(feed_stream(spark, base_dir, "order_headers")), root, apply)
+    parts = versions.read_latest(spark, root, "daily_parts", DAILY_PARTS_SCHEMA)
+    return parts.select("order_date", F.col("orders").cast("bigint"),
+                        F.when(F.col("priced") > 0, F.col("revenue")).cast(MONEY_SUM).alias("revenue"))
 
 
 def product_units(lines: DataFrame, variants: DataFrame) -> DataFrame:
