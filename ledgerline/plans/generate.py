@@ -19,6 +19,7 @@ from ..functions.draws import cents_between, date_between, integer_between, pick
 from ..operators.allocation import allocate_budget
 from ..operators.checks import key_violations, orphan_references, union_all
 from ..operators.numbering import number_rows
+from ..operators.sampling import pick_uniform
 from ..session import new_run_folder
 from ..sources.tables import Feeds
 from .warehouse import conform_orders, sales_fact, write_table
@@ -137,13 +138,10 @@ def generate_price_history(spark: SparkSession, base_dir: str, seed: int = SEED)
 
 def orders_frame(spark: SparkSession, customers: DataFrame, n: int, seed: int = SEED) -> DataFrame:
     """Orders 1..n for customers drawn uniformly with replacement."""
-    numbered = number_rows(customers.select("customer_id").distinct(), ["customer_id"], "_pick")
-    m = numbered.count()
     o = F.col("order_id")
-    orders = spark.range(1, n + 1).select(
-        F.col("id").alias("order_id"),
-        integer_between(seed, "customer", 1, m, F.col("id")).alias("_pick"))
-    return orders.join(numbered, "_pick").select(
+    ids = spark.range(1, n + 1).select(F.col("id").alias("order_id"))
+    orders = pick_uniform(ids, customers, "customer_id", seed, "customer", o)
+    return orders.select(
         "order_id", "customer_id",
         date_between(seed, "order-date", F.lit(dt.date(2022, 6, 1)), F.lit(dt.date(2024, 6, 1)), o)
         .alias("order_date"),
@@ -164,8 +162,6 @@ def order_items_frame(orders: DataFrame, variants: DataFrame, seed: int = SEED)
     running total stays below the budget, an exact fit ends the order, and the
     first overshooting line is repriced to the remainder over its quantity
     (rounded half-even, so 0.00 can occur)."""
-    numbered = number_rows(variants.select("variant_id").distinct(), ["variant_id"], "_pick")
-    m = numbered.count()
     o = F.col("order_id")
     budget = orders.where(F.col("total_amount") > 0).select("order_id", F.col("total_amount").alias("_budget"))
     cands = budget.select("order_id", "_budget", F.explode(F.sequence(
@@ -173,13 +169,12 @@ def order_items_frame(orders: DataFrame, variants: DataFrame, seed: int = SEED)
     k = F.col("_k")
     drawn = cands.select(
         "order_id", "_budget", "_k",
-        integer_between(seed, "variant", 1, m, o, k).alias("_pick"),
         integer_between(seed, "quantity", 1, 3, o, k).cast("int").alias("quantity"),
         cents_between(seed, "price", 1000, 10000, o, k).alias("_price"))
     kept = allocate_budget(drawn, order="order_id", seq="_k", budget="_budget", quantity="quantity",
                            price="_price")
-    lines = kept.join(numbered, "_pick").select("order_id", "_k", "variant_id", "quantity",
-                                                F.col("_price").alias("price"))
+    lines = pick_uniform(kept, variants, "variant_id", seed, "variant", o, k).select(
+        "order_id", "_k", "variant_id", "quantity", F.col("_price").alias("price"))
     return number_rows(lines, ["order_id", "_k"], "order_item_id").select(
         "order_item_id", "order_id", "variant_id", "quantity", "price")
 
