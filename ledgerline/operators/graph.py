@@ -4,7 +4,7 @@ Each iteration is a join of edges with the current vertex values and an
 aggregation by target vertex; partial aggregation combines the messages to a
 high-degree vertex map-side. The vertex values are checkpointed every
 iteration to keep the lineage (and plan) short, and the loop stops when an
-iteration changes nothing; the driver only ever sees one number per
+iteration changes nothing; Spark's driver only ever sees one number per
 iteration.
 """
 

@@ -1,4 +1,4 @@
-"""Models judged by held-out quality and repeatability; sketches judged
+"""Models checked by held-out quality and repeatability; sketches checked
 against exact answers computed here."""
 
 from __future__ import annotations
