@@ -20,13 +20,18 @@ def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
 
     Returns table_name, key_value, row_count (rows holding the value) and
     distinct_rows (distinct whole rows among them; 1 means exact repeats).
+    Only keys are shuffled to find the offenders; whole rows are compared just
+    for the offending keys, which a semi-join picks out first.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = copies.groupBy(key).agg(F.sum("_copies").alias("row_count"),
-                                      F.count(F.lit(1)).alias("distinct_rows"))
-    bad = per_key.where(F.col(key).isNull() | (F.col("row_count") > 1))
-    return bad.select(F.lit(table_name).alias("table_name"), F.col(key).alias("key_value"),
-                      F.col("row_count").cast("bigint"), F.col("distinct_rows").cast("bigint"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+    bad = counts.where(F.col(key).isNull() | (F.col("row_count") > 1))
+    bad_keys = bad.select(F.col(key).alias("_bad_key"))
+    suspects = df.join(bad_keys, df[key].eqNullSafe(bad_keys["_bad_key"]), "left_semi")
+    copies = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = copies.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    joined = bad.join(distinct, bad[key].eqNullSafe(distinct["_k"]), "inner")
+    return joined.select(F.lit(table_name).alias("table_name"), F.col(key).alias("key_value"),
+                         F.col("row_count").cast("bigint"), F.col("distinct_rows").cast("bigint"))
 
 
 def orphan_references(child: DataFrame, column: str, parent: DataFrame, parent_key: str,

@@ -157,3 +157,11 @@ def test_running_offsets_match_prefix_sums(spark):
     for k, w in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "")):
         assert got[k] == total
         total += w
+
+
+def test_key_violations_with_null_and_repeated_keys(spark):
+    from ledgerline.operators.checks import key_violations
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "e"), (None, "e"), (None, "f")]
+    df = spark.createDataFrame(rows, "k long, v string")
+    got = {(r.key_value, r.row_count, r.distinct_rows) for r in key_violations(df, "k", "t").collect()}
+    assert got == {(1, 2, 1), (2, 2, 2), (None, 3, 2)}
