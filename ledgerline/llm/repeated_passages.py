@@ -32,6 +32,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ AROUND = LENGTH - PREFIX
 PIECE_BYTES = 1 << 20
 RUN_BYTES = 12 << 20
 RUN_SUFFIXES = 150_000
+HASH_BYTES = 6  # texts that share a hash by chance are told apart when suffixes are compared
+SUFFIX_COLUMNS = ["part", "same", "rest", "lefts", "ids", "documents", "owners", "places"]
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -82,14 +85,29 @@ def find_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return places, np.concatenate(hashes)[first]
 
 
-def planes(values: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second bytes and so on, which compresses better."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+def squeeze(values: np.ndarray, width: int = 8) -> bytes:
+    """Compressed numbers: all their first bytes, then all second ones, up to ``width``."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
 
 
-def numbers(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def spread_out(data: bytes, width: int = 8) -> np.ndarray:
+    """The numbers that ``squeeze`` packed."""
+    columns = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
+    table = np.zeros((columns.shape[1], 8), np.uint8)
+    table[:, :width] = columns.T
+    return table.view("<i8").ravel()
+
+
+def squeeze_places(keys: np.ndarray, places: np.ndarray) -> dict[str, list[bytes]]:
+    """Rows' documents and places, packed as steps from the row before."""
+    documents, owners = np.unique(keys, return_inverse=True)
+    return {"documents": [documents.tobytes()], "owners": [squeeze(np.diff(owners, prepend=0))],
+            "places": [squeeze(np.diff(places, prepend=0))]}
+
+
+def read_places(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    owners = np.cumsum(spread_out(row["owners"]))
+    return np.frombuffer(row["documents"], np.int64)[owners], np.cumsum(spread_out(row["places"]))
 
 
 def group_starts(*columns: np.ndarray) -> np.ndarray:
@@ -126,10 +144,10 @@ def anchor_batches(parts: int):
             spread = (keys[chosen].view(np.uint64) if known else hashes[chosen] >> np.uint64(20)) % np.uint64(parts)
             for part, rows in by_part(spread.astype(np.int64)):
                 rows = chosen[rows]
-                documents, owner = np.unique(keys[rows], return_inverse=True)
+                rows = rows[np.lexsort((places[rows], keys[rows]))]
                 yield pa.record_batch({
-                    "part": [part], "known": [known], "hashes": [b"" if known else planes(hashes[rows])],
-                    "documents": [documents.tobytes()], "owners": [planes(owner.astype(np.int32))], "places": [planes(places[rows])]})
+                    "part": [part], "known": [known], "hashes": [b"" if known else squeeze(hashes[rows], HASH_BYTES)],
+                    **squeeze_places(keys[rows], places[rows])})
 
     def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, size = [], 0
@@ -148,28 +166,49 @@ def anchor_batches(parts: int):
     return stage
 
 
-def shared_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Python stage: packed anchors, sorted by part, to the places of shared ones by document."""
-
-    def shared(rows: list[dict]) -> pa.RecordBatch:
-        keys = [np.frombuffer(r["documents"], np.int64)[numbers(r["owners"], np.int32)] for r in rows]
-        places = [numbers(r["places"], np.int64) for r in rows]
-        found = [(k, p) for r, k, p in zip(rows, keys, places) if r["known"]]
-        fresh = [(k, p, numbers(r["hashes"], np.uint64)) for r, k, p in zip(rows, keys, places) if not r["known"]]
-        if fresh:
-            k, p, h = map(np.concatenate, zip(*fresh))
-            order = np.lexsort((k, h))
-            group = np.cumsum(group_starts(h[order])) - 1
-            several = np.bincount(group[group_starts(h[order], k[order])]) > 1
-            found.append((k[order][several[group]], p[order][several[group]]))
-        k, p = map(np.concatenate, zip(*found))
-        order = np.argsort(k, kind="stable")
-        begins = np.flatnonzero(group_starts(k[order]))
-        lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(k)).astype(np.int32)), pa.array(p[order].astype(np.int32)))
-        return pa.record_batch({"key": k[order][begins], "places": lists})
+def shared_batches(parts: int):
+    """Python stage: packed anchors, sorted by part, to the places of shared ones, packed by document."""
+
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in parts_of(batches):
+            found = [read_places(r) for r in rows if r["known"]]
+            fresh = [(*read_places(r), spread_out(r["hashes"], HASH_BYTES)) for r in rows if not r["known"]]
+            if fresh:
+                keys, places, hashes = map(np.concatenate, zip(*fresh))
+                order = np.lexsort((keys, hashes))
+                group = np.cumsum(group_starts(hashes[order])) - 1
+                several = np.bincount(group[group_starts(hashes[order], keys[order])]) > 1
+                found.append((keys[order][several[group]], places[order][several[group]]))
+            keys, places = map(np.concatenate, zip(*found))
+            yield from by_document(parts, keys, places, np.zeros(len(keys), np.int64))
+
+    return stage
+
+
+def by_document(parts: int, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Spans, packed for the part of their document."""
+    for part, rows in by_part((keys.view(np.uint64) % np.uint64(parts)).astype(np.int64)):
+        rows = rows[np.lexsort((starts[rows], keys[rows]))]
+        yield pa.record_batch({"part": [part], **squeeze_places(keys[rows], starts[rows]), "sizes": [squeeze(sizes[rows])]})
+
 
+def span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Python stage: packed spans, sorted by part, to one row for each document. Spans that
+    overlap or touch become one."""
     for rows in parts_of(batches):
-        yield shared(rows)
+        keys, starts = map(np.concatenate, zip(*map(read_places, rows)))
+        ends = starts + np.concatenate([spread_out(r["sizes"]) for r in rows])
+        order = np.lexsort((starts, keys))
+        keys, starts, ends = keys[order], starts[order], ends[order]
+        opens = group_starts(keys)
+        document = np.cumsum(opens)
+        apart = np.int64(1 << 40)  # longer than any text, so that no document's spans reach the next one
+        reach = np.maximum.accumulate(ends + document * apart)
+        fresh = np.append(True, (starts + document * apart)[1:] > reach[:-1])
+        last = np.append(np.flatnonzero(fresh)[1:], len(keys)) - 1
+        counts = np.append(np.flatnonzero(group_starts(keys[fresh])), fresh.sum()).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(counts), pa.array(x.astype(np.int32))) for x in (starts[fresh], reach[last] - document[last] * apart)]
+        yield pa.record_batch({"key": keys[opens], "starts": lists[0], "ends": lists[1]})
 
 
 def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -319,21 +358,21 @@ def suffix_batches(parts: int):
         for part, rows in by_part(spread[order].astype(np.int64)):
             rows = order[rows]
             same, rest = front_code(columns[rows, :LENGTH])
-            yield pa.record_batch({"part": [part], "same": [same], "rest": [rest], "lefts": [columns[rows, LENGTH:].tobytes()],
-                                   "keys": [keys[rows].tobytes()], "ids": [ids[rows].tobytes()], "places": [planes(places[rows])]})
+            documents, owner = np.unique(keys[rows], return_index=True)
+            packed = [zstandard.compress(x) for x in (same, rest, columns[rows, LENGTH:].tobytes())]
+            yield pa.record_batch([[part], *([x] for x in packed), [ids[rows][owner].tobytes()],
+                                   *squeeze_places(keys[rows], places[rows]).values()], names=SUFFIX_COLUMNS)
         settled = np.flatnonzero(settled)
-        for part, rows in by_part((keys[settled].view(np.uint64) % np.uint64(parts)).astype(np.int64)):
-            rows = settled[rows]
-            yield pa.record_batch({"part": [part], "same": [b""], "rest": [b""], "lefts": [b""], "keys": [keys[rows].tobytes()],
-                                   "ids": [planes(places[rows] - before[rows])],
-                                   "places": [planes(places[rows] + PREFIX + follows[rows])]})
+        for batch in by_document(parts, keys[settled], (places - before)[settled], (before + PREFIX + follows)[settled]):
+            part, *spans, sizes = batch.columns
+            yield pa.record_batch([part, *[pa.array([b""])] * 2, sizes, pa.array([b""]), *spans], names=SUFFIX_COLUMNS)
 
     def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, size = [], 0
         for batch in batches:
             for key, doc_id, text, places in zip(batch.column("key").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("places")):
                 text = text.as_buffer().to_pybytes()
-                places = np.unique(np.concatenate([x.values.to_numpy() for x in places])).astype(np.int64)
+                places = places.values.to_numpy().astype(np.int64)
                 padded = np.frombuffer(bytes(AROUND) + text + bytes(LENGTH), np.uint8)
                 for some in np.array_split(places, -(-len(places) // RUN_SUFFIXES)):
                     strings = np.lib.stride_tricks.sliding_window_view(padded, AROUND + LENGTH)[some]
@@ -348,65 +387,65 @@ def suffix_batches(parts: int):
     return stage
 
 
-def removal_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Python stage: front-coded runs, sorted by part, to removed spans by document."""
-    for rows in parts_of(batches):
-        found = [(np.frombuffer(r["keys"], np.int64), numbers(r["ids"], np.int64), numbers(r["places"], np.int64)) for r in rows if not r["same"]]
-        runs = [r for r in rows if r["same"]]
-        if runs:
-            decoded = [front_decode(r["same"], r["rest"]) for r in runs]
-            text = [s.tobytes() for s, _ in decoded]
-            order, shared = merge_runs([([t[i:i + LENGTH] for i in range(0, len(t), LENGTH)], lengths.tolist())
-                                        for t, (_, lengths) in zip(text, decoded)])
-            first = np.cumsum([0] + [len(s) for s, _ in decoded])
-            place = np.array([first[run] + row for run, row in order])
-            column = lambda name, read: np.concatenate([read(r[name]) for r in runs])[place]
-            keys, ids = (column(name, lambda x: np.frombuffer(x, np.int64)) for name in ("keys", "ids"))
-            places = column("places", lambda x: numbers(x, np.int64))
-            lefts = column("lefts", lambda x: np.frombuffer(x, np.uint8).reshape(-1, AROUND + 2))
-            back, on = removed_around(ids, lefts[:, AROUND], lefts[:, AROUND + 1], lefts[:, :AROUND], np.array(shared))
-            gone = on > 0
-            found.append((keys[gone], (places - back)[gone], (places + on)[gone]))
-        keys, starts, ends = map(np.concatenate, zip(*found))
-        order = np.lexsort((starts, keys))
-        begins = np.flatnonzero(group_starts(keys[order]))
-        offsets = pa.array(np.append(begins, len(keys)).astype(np.int32))
-        yield pa.record_batch({"key": keys[order][begins], "starts": pa.ListArray.from_arrays(offsets, pa.array(starts[order].astype(np.int32))),
-                               "ends": pa.ListArray.from_arrays(offsets, pa.array(ends[order].astype(np.int32)))})
+def removal_batches(parts: int):
+    """Python stage: front-coded runs, sorted by part, to removed spans, packed by document."""
+
+    def merged(runs: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        decoded = [front_decode(*map(zstandard.decompress, (r["same"], r["rest"]))) for r in runs]
+        text = [s.tobytes() for s, _ in decoded]
+        order, shared = merge_runs([([t[i:i + LENGTH] for i in range(0, len(t), LENGTH)], lengths.tolist())
+                                    for t, (_, lengths) in zip(text, decoded)])
+        first = np.cumsum([0] + [len(s) for s, _ in decoded])
+        place = np.array([first[run] + row for run, row in order])
+        keys, places = (np.concatenate(x)[place] for x in zip(*map(read_places, runs)))
+        ids = np.concatenate([np.frombuffer(r["ids"], np.int64)[np.cumsum(spread_out(r["owners"]))] for r in runs])[place]
+        lefts = np.frombuffer(b"".join(zstandard.decompress(r["lefts"]) for r in runs), np.uint8).reshape(-1, AROUND + 2)[place]
+        back, on = removed_around(ids, lefts[:, AROUND], lefts[:, AROUND + 1], lefts[:, :AROUND], np.array(shared))
+        gone = on > 0
+        return keys[gone], (places - back)[gone], (back + on)[gone]
+
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in parts_of(batches):
+            found = [(*read_places(r), spread_out(r["lefts"])) for r in rows if not r["same"]]
+            if runs := [r for r in rows if r["same"]]:
+                found.append(merged(runs))
+            yield from by_document(parts, *map(np.concatenate, zip(*found)))
+
+    return stage
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``key``, ``starts``, ``ends``: byte spans to remove, which may overlap, for ``docs``
-    with a ``key`` for each row, ``doc_id`` and ``text`` as bytes."""
+    """``key``, ``starts``, ``ends``: the byte spans to remove, in order and apart, for
+    ``docs`` with a ``key`` for each row, ``doc_id`` and ``text`` as bytes."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = "part long, documents binary, owners binary, places binary, sizes binary"
+
+    def exchanged(rows: DataFrame) -> DataFrame:
+        return rows.repartition(parts, "part").sortWithinPartitions("part")
+
+    def by_row(packed: DataFrame) -> DataFrame:
+        return exchanged(packed).mapInArrow(span_batches, "key long, starts array<int>, ends array<int>")
+
     anchors = docs.select("key", "text").mapInArrow(
         anchor_batches(parts), "part long, known boolean, hashes binary, documents binary, owners binary, places binary")
-    shared = (anchors.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(shared_batches, "key long, places array<int>")
-              .groupBy("key").agg(F.collect_list("places").alias("places")))
-    runs = docs.join(shared, "key").select("key", "doc_id", "text", "places").mapInArrow(
-        suffix_batches(parts), "part long, same binary, rest binary, lefts binary, keys binary, ids binary, places binary")
-    return (runs.repartition(parts, "part").sortWithinPartitions("part")
-            .mapInArrow(removal_batches, "key long, starts array<int>, ends array<int>"))
+    shared = by_row(exchanged(anchors).mapInArrow(shared_batches(parts), spans))
+    runs = docs.join(shared.select("key", F.col("starts").alias("places")), "key").select("key", "doc_id", "text", "places").mapInArrow(
+        suffix_batches(parts), ", ".join(f"{name} {'long' if name == 'part' else 'binary'}" for name in SUFFIX_COLUMNS))
+    return by_row(exchanged(runs).mapInArrow(removal_batches(parts), spans))
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``."""
     text = whole_text()
     keyed = docs.select(F.xxhash64("doc_id", text).alias("key"), "doc_id", text.cast("binary").alias("text"))
-    spans = repeated_spans(keyed).groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
+    spans = repeated_spans(keyed)
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
         for text, begin, end in zip(texts, starts, ends):
-            if begin is None:
-                rows.append((text, 0, 0))
-                continue
-            order = np.argsort(begin)
-            begin, reach = begin[order], np.maximum.accumulate(end[order])
-            opens = np.append(True, begin[1:] > reach[:-1])
-            begin, end = begin[opens], reach[np.append(opens[1:], True)]
-            kept = b"".join(text[a:b] for a, b in zip(np.append(0, end), np.append(begin, len(text))))
+            begin, end = ([], []) if begin is None else (begin, end)
+            kept = b"".join(text[a:b] for a, b in zip([0, *end], [*begin, len(text)]))
             rows.append((kept, len(text) - len(kept), len(begin)))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
