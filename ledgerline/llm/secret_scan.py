@@ -87,7 +87,8 @@ def trigram_condition(pattern: str) -> Condition:
 
     def close() -> None:
         if all(len(s) >= 3 for s in strings):
-            groups.append({frozenset(s[i:i + 3] for i in range(len(s) - 2)) for s in strings})
+            choices = {frozenset(s[i:i + 3] for i in range(len(s) - 2)) for s in strings}
+            groups.append({c for c in choices if not any(other < c for other in choices)})
 
     for node in regex.parse(pattern):
         more = literal_strings(node)

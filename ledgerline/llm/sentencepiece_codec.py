@@ -23,6 +23,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
+from operator import add
 
 import pandas as pd
 import sentencepiece
@@ -47,36 +48,42 @@ class MergeEncoder:
         self.bytes = {int(self.library.id_to_piece(i)[3:5], 16): i for i in pieces if self.library.is_byte(i)}
         self.ids = {self.library.id_to_piece(i): i for i in pieces
                     if not (self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i))}
-        self.costs = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
+        scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
+        place = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.ranks = {piece: place[score] for piece, score in scores.items()}
+        self.joined = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
         self.splits = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.recent: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
+        self.stretches: dict[str, tuple[int, ...]] = {}
         self.corrected: set[str] = set()
 
     def merge(self, word: str) -> tuple[int, ...]:
-        """Ids of a word by the agenda alone."""
-        costs = self.costs
-        parts: list[str | None] = list(word)
-        after = list(range(1, len(parts) + 1))
-        before = list(range(-1, len(parts) - 1))
-        agenda = [(costs[pair], i, pair) for i, pair in enumerate(map(str.__add__, word, word[1:])) if pair in costs]
+        """Ids of a word by the agenda alone. Its entries are a pair's rank and place in one
+        number, and one is void if the pair at that place has changed since."""
+        ranks = self.ranks
+        parts = list(word)
+        count = len(parts)
+        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+        agenda = [ranks[pair] << 32 | i for i, pair in enumerate(map(add, word, word[1:])) if pair in ranks]
         heapq.heapify(agenda)
         while agenda:
-            _, left, pair = heapq.heappop(agenda)
+            entry = heapq.heappop(agenda)
+            left = entry & 0xFFFFFFFF
             right = after[left]
-            if parts[left] is None or right == len(parts) or len(parts[left]) + len(parts[right]) != len(pair) or parts[left] + parts[right] != pair:
-                continue  # one of the two has been merged since
-            parts[left], parts[right] = pair, None
+            if right == count or not parts[left] or ranks.get(pair := parts[left] + parts[right]) != entry >> 32:
+                continue
+            parts[left], parts[right] = pair, ""
             follows = after[left] = after[right]
-            if follows < len(parts):
+            if follows < count:
                 before[follows] = left
-                if (joined := pair + parts[follows]) in costs:
-                    heapq.heappush(agenda, (costs[joined], left, joined))
-            if (leads := before[left]) >= 0 and (joined := parts[leads] + pair) in costs:
-                heapq.heappush(agenda, (costs[joined], leads, joined))
+                if (rank := ranks.get(pair + parts[follows])) is not None:
+                    heapq.heappush(agenda, rank << 32 | left)
+            if (leads := before[left]) >= 0 and (rank := ranks.get(parts[leads] + pair)) is not None:
+                heapq.heappush(agenda, rank << 32 | leads)
         found: list[int] = []
         for part in parts:
-            if part is None:
+            if not part:
                 continue
             if part in self.ids:
                 found.append(self.ids[part])
@@ -86,6 +93,21 @@ class MergeEncoder:
                 found.append(self.library.unk_id())
         return tuple(found)
 
+    def merge_stretches(self, word: str) -> tuple[int, ...]:
+        """The same, for each stretch between characters that no piece has side by side. Words
+        that differ only in such marks at their ends then share the work."""
+        cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
+        if not cuts:
+            return self.merge(word)
+        found: list[int] = []
+        for a, b in zip([0, *cuts], [*cuts, len(word)]):
+            stretch = word[a:b]
+            ids = self.recent.get(stretch) or self.stretches.get(stretch)
+            if ids is None:
+                ids = self.stretches[stretch] = self.merge(stretch)
+            found.extend(ids)
+        return tuple(found)
+
     def words(self, text: str) -> list[str]:
         normal = self.library.normalize(text) if text else ""
         return WORD.findall(normal) if self.splits else [normal] * bool(normal)
@@ -94,6 +116,7 @@ class MergeEncoder:
         """Encode the words that aren't known yet, and check them with the library."""
         if len(self.recent) > WORDS_KEPT:
             self.older, self.recent = self.recent, {}
+            self.stretches.clear()
             self.corrected &= self.older.keys()
         recent, older = self.recent, self.older
         new = []
@@ -105,7 +128,7 @@ class MergeEncoder:
         # The library puts one space mark before a text, which these words have already.
         expected = self.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1) if new else []
         for word, ids in zip(new, expected, strict=True):
-            recent[word] = merged = self.merge(word)
+            recent[word] = merged = self.merge_stretches(word)
             if word[0] == SPACE and len(word) > 1 and list(merged) != ids:
                 recent[word] = tuple(ids)
                 self.corrected.add(word)
