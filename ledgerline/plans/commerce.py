@@ -22,9 +22,10 @@ from ..sources.tables import Feeds
 from .common_sql import COUNTED_LINES_CTE, CURRENT_ORDERS_CTE
 
 
-def _known_customer_orders(feeds: Feeds) -> DataFrame:
-    orders = current_orders(feeds.order_headers)
-    return orders.join(feeds.shoppers.select("customer_id"), "customer_id", "left_semi")
+def _of_known_customers(feeds: Feeds, per_customer: DataFrame) -> DataFrame:
+    """Drop unknown customers from rows that are aggregated already, so that a customer
+    with very many orders brings only a few rows to the join."""
+    return per_customer.join(feeds.shoppers.select("customer_id"), "customer_id", "left_semi")
 
 
 def _counted(feeds: Feeds, order_cols, product_cols=("product_category",)) -> DataFrame:
@@ -38,12 +39,12 @@ def customer_recency_frequency_spend(spark: SparkSession, base_dir: str,
     """Recency (days since last order), frequency (orders) and monetary value
     (sum of amounts) per known customer, over current orders before ``as_of``."""
     feeds = Feeds(spark, base_dir)
-    orders = _known_customer_orders(feeds).where(F.col("order_date") < F.lit(as_of))
+    orders = current_orders(feeds.order_headers).where(F.col("order_date") < F.lit(as_of))
     per = orders.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("monetary"))
-    return per.select("customer_id", "first_order_date", "last_order_date",
+    return _of_known_customers(feeds, per).select("customer_id", "first_order_date", "last_order_date",
                       F.datediff(F.lit(as_of), F.col("last_order_date")).cast("int").alias("recency_days"),
                       "frequency", "monetary")
 
@@ -61,8 +62,8 @@ GROUP BY o.customer_id
 def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each first-order-month cohort that orders again N months later."""
     feeds = Feeds(spark, base_dir)
-    active = (_known_customer_orders(feeds)
-              .select("customer_id", F.trunc("order_date", "month").alias("month")).distinct())
+    active = _of_known_customers(feeds, current_orders(feeds.order_headers).select(
+        "customer_id", F.trunc("order_date", "month").alias("month")).distinct())
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     months_since = F.months_between("month", "cohort_month").cast("int")
@@ -328,12 +329,12 @@ def customer_year_over_year_spend(spark: SparkSession, base_dir: str, year: int
     years' spend, the change and the relative change."""
     feeds = Feeds(spark, base_dir)
     y = F.year("order_date")
-    orders = _known_customer_orders(feeds).where(y.isin(year - 1, year))
+    orders = current_orders(feeds.order_headers).where(y.isin(year - 1, year))
     per = orders.groupBy("customer_id").agg(
         F.coalesce(F.sum(F.when(y == year - 1, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("spend_prev"),
         F.coalesce(F.sum(F.when(y == year, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("spend_cur"))
     change = (F.col("spend_cur") - F.col("spend_prev")).cast(MONEY_SUM)
-    return per.select(
+    return _of_known_customers(feeds, per).select(
         "customer_id", F.col("spend_prev").alias(f"spend_{year - 1}"), F.col("spend_cur").alias(f"spend_{year}"),
         change.alias("change"),
         F.when(F.col("spend_prev") != 0, change.cast("double") / F.col("spend_prev").cast("double"))

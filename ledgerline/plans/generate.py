@@ -195,7 +195,7 @@ def generate_commerce_warehouse(spark: SparkSession, base_dir: str, seed: int =
     the load before anything is written for that table). Sizes follow the
     real tables: as many customers as shoppers, the real catalog's products,
     and as many orders as the order feed. Returns rows written per table."""
-    folder = target or new_run_folder(spark, "generate_commerce_warehouse")
+    folder = new_run_folder(spark, "generate_commerce_warehouse", target)
     feeds = Feeds(spark, base_dir)
     written: dict[str, DataFrame] = {}
 
@@ -223,7 +223,9 @@ def generate_commerce_warehouse(spark: SparkSession, base_dir: str, seed: int =
     load("order_item", order_items_frame(written["order"], written["variant"], seed), "order_item_id",
          [("order_id", "order", "order_id"), ("variant_id", "variant", "variant_id")])
     sales = sales_fact(written["order"], written["order_item"], written["variant"], written["price_history"])
-    load("sales", sales, "sale_id", [("order_id", "order", "order_id"), ("variant_id", "variant", "variant_id")])
+    load("sales", sales, "sale_id",
+         [(f"{parent}_id" if parent != "price_history" else "price_id", parent, "price_id" if parent == "price_history" else f"{parent}_id")
+          for parent in ("order", "customer", "product", "variant", "price_history")])
     counts = [written[t].groupBy().agg(F.count(F.lit(1)).alias("rows_written"))
               .select(F.lit(t).alias("table_name"), "rows_written") for t in written]
     return union_all(counts)

@@ -34,7 +34,7 @@ def _known(parent: DataFrame, key: str, flag: str) -> DataFrame:
 def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load customer, product, variant, price_history, order, order_item and
     sales; write rejected rows with their reasons to ``<table>_rejects``."""
-    folder = target or new_run_folder(spark, "load_commerce_warehouse")
+    folder = new_run_folder(spark, "load_commerce_warehouse", target)
     feeds = Feeds(spark, base_dir)
     counts = []
 

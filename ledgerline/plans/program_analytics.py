@@ -19,8 +19,8 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_documents(Feeds(spark, base_dir).program_documents)
 
 
-def _work_elements(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "doc", F.explode(leaf_array("doc", "works")).alias("work"))
+def _work_elements(docs: DataFrame, expand=F.explode) -> DataFrame:
+    return docs.select("doc_id", "doc", expand(leaf_array("doc", "works")).alias("work"))
 
 
 def dedupe_program_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,8 +138,9 @@ FROM cur GROUP BY 1, 2
 def approx_distinct_works_per_orchestra(spark: SparkSession, base_dir: str,
                                         relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct work ids per orchestra (HyperLogLog++ sketches,
-    merged map-side, so a dominant orchestra costs one small sketch per task)."""
-    works = _work_elements(_current(spark, base_dir)).select(
+    merged map-side, so a dominant orchestra costs one small sketch per task).
+    An orchestra whose programs list no works has 0."""
+    works = _work_elements(_current(spark, base_dir), F.explode_outer).select(
         leaf_string("doc", "orchestra").alias("orchestra"), leaf_string("work", "ID").alias("_work"))
     return (works.where(F.col("orchestra").isNotNull()).groupBy("orchestra")
             .agg(F.approx_count_distinct("_work", relative_error).cast("bigint").alias("approx_works")))

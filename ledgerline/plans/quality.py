@@ -239,7 +239,7 @@ def shopper_contact_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(missing_email, F.lit("missing_email")),
         F.when(bad_email, F.lit("bad_email")),
         F.when(F.col("contact_number").isNull(), F.lit("missing_phone")),
-        F.when(F.col("contact_number").isNotNull() & ~F.col("contact_number").rlike("^[0-9]{10}$"),
+        F.when(F.col("contact_number").isNotNull() & ~F.col("contact_number").rlike(r"^[0-9]{10}\z"),
                F.lit("bad_phone")),
         F.when(code_points("shipping_address") > 255, F.lit("address_too_long"))))
     return sh.select("customer_id", F.explode(problems).alias("problem"))

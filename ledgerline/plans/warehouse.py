@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,7 +185,7 @@ def merge_order_updates(spark: SparkSession, base_dir: str, t1: dt.datetime = ME
     """Build the order table from arrivals up to ``t1``, then upsert the
     arrivals in (t1, t2]: a later version replaces the stored row, a new order
     is inserted, nothing is deleted. Re-applying the batch changes nothing."""
-    folder = target or new_run_folder(spark, "merge_order_updates")
+    folder = new_run_folder(spark, "merge_order_updates", target)
     headers = Feeds(spark, base_dir).order_headers
     start = write_table(conform_orders(headers.where(F.col("ingested_at") <= wall_clock(t1))),
                         f"{folder}/order_v0")
@@ -216,8 +217,10 @@ def _latest_mark(spark: SparkSession, state: str):
     """The last committed refresh of a state folder, or None."""
     try:
         marks = spark.read.parquet(f"{state}/{_MARKS}")
-    except Exception:  # no commit yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no commit yet
     rows = marks.orderBy(F.col("high_water_mark").desc(), F.col("committed_at").desc()).limit(1).collect()
     return rows[0] if rows else None
 

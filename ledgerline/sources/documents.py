@@ -2,8 +2,9 @@
 
 Bodies are parsed once into Spark's variant type. A body counts as a
 document only when, after surrounding white space is removed, it is exactly
-one JSON object: it is parsed wrapped in brackets, so trailing text or a
-second value makes the parse fail or yields a second element.
+one JSON object: it is parsed as the first element of an array whose second is a
+hash of the body. Closing brackets, trailing text or a second value in the body
+would keep the hash from being the second element.
 """
 
 from __future__ import annotations
@@ -15,29 +16,20 @@ from ..functions.json import leaf_text
 from ..functions.text import trim_space
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Parsing costs far more per row than reading, so a feed read in fewer
-    partitions than the cluster has cores (a few small files) is spread
-    round-robin first; a large feed already arrives in many partitions and is
-    left as it is."""
-    if docs.isStreaming:
-        return docs
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
-
-
 def _parse_once(docs: DataFrame) -> DataFrame:
-    """Parse every body once into ``_wrapped`` (the body wrapped in brackets)."""
+    """Parse every body once into ``_wrapped``, an array of the body and its hash."""
     trimmed = trim_space("body")
-    return spread(docs).withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))) \
-        .withColumn("_opens", trimmed.startswith("{"))
+    wrapped = F.concat(F.lit("["), trimmed, F.lit(',"'), _mark(), F.lit('"]'))
+    return docs.withColumn("_wrapped", F.try_parse_json(wrapped)).withColumn("_opens", trimmed.startswith("{"))
+
+
+def _mark() -> Column:
+    return F.hex(F.xxhash64("body"))
 
 
 def _is_object() -> Column:
     single = (F.col("_wrapped").isNotNull() & F.col("_opens")
-              & F.try_variant_get("_wrapped", "$[1]", "variant").isNull())
+              & (F.try_variant_get("_wrapped", "$[1]", "string") == _mark()))
     return F.coalesce(single, F.lit(False))
 
 
@@ -100,7 +92,8 @@ def read_json_documents(spark, path: str, array_files: bool = False) -> DataFram
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")]
     if array_files:
         files = spark.read.text(path, wholetext=True).select("value", *meta)
-        elements = F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")
+        # a file that is malformed or too large for one value stops the load
+        elements = F.variant_get(F.parse_json("value"), "$", "array<variant>")
         rows = files.select("source_file", "received_at", F.explode(elements).alias("_doc")).select(
             "source_file", "received_at", F.to_json("_doc").alias("body"))
     else:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from ..functions.dates import epoch
 from ..functions.money import MONEY_SUM, cents_half_even
 from ..operators.upsert import latest_per_key
-from ..plans.programs import flatten_documents
+from ..plans.programs import placed_rows
 from ..plans.warehouse import ORDER_COLUMNS
 from ..session import new_run_folder
-from ..sources.documents import valid_documents
+from ..sources.documents import parse_documents
 from ..sources.tables import RAW_SCHEMAS
 from . import versions
 
@@ -27,11 +27,14 @@ ORDER_SCHEMA = "order_id bigint, customer_id bigint, order_date date, total_amou
 DAILY_SCHEMA = "order_date date, orders bigint, revenue decimal(38,2)"
 
 
-def feed_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A raw table read as a stream of Parquet files named ``<name>*.parquet``
-    in ``base_dir``."""
-    return (spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir))
+def feed_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A raw table read as a stream from ``<name>*.parquet`` in ``base_dir``, each a
+    single file or a folder of part files. A micro-batch takes all files that have
+    arrived, or at most ``files_per_trigger``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -233,20 +236,19 @@ def stream_product_units(spark: SparkSession, base_dir: str, folder: str | None
 
 
 def stream_flatten_program_documents(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Flat program rows from the document stream; a newer copy of a document
-    replaces its rows.
+    """Flat program rows from the document stream, placed by their positions in the
+    document; a newer copy of a document replaces its rows.
 
-    Each micro-batch only parses its own bodies and appends the valid
-    documents, with their id, to an exactly-once file sink (work per batch
-    grows with the batch). The flat table keeps, per id, the newest copy
-    (greatest received_at, then doc_id) and expands and numbers it.
+    Each micro-batch appends its documents to an exactly-once file sink, malformed
+    ones apart (``is_object=false``), where they stay for inspection. The flat table
+    expands the newest copy of each id (greatest received_at, then doc_id).
     """
     root = folder or new_run_folder(spark, "stream_flatten_program_documents")
-    docs = valid_documents(feed_stream(spark, base_dir, "program_documents"))
-    kept = docs.select("doc_id", "source_file", "received_at", "body")
-    _run(kept.writeStream.format("parquet").option("path", f"{root}/documents"), f"{root}/checkpoint")
-    stored = spark.read.schema(RAW_SCHEMAS["program_documents"]).parquet(f"{root}/documents")
-    return flatten_documents(stored)
+    docs = parse_documents(feed_stream(spark, base_dir, "program_documents")).drop("doc")
+    _run(docs.writeStream.format("parquet").partitionBy("is_object").option("path", f"{root}/documents"),
+         f"{root}/checkpoint")
+    stored = spark.read.parquet(f"{root}/documents").where("is_object = 'true'").drop("is_object")
+    return placed_rows(stored)
 
 
 # Reference SQL for the final state each stream reaches once the whole feed

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,10 @@ _COMMIT_SCHEMA = "batch_id long, tables map<string,string>"
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/_commits")
-    except Exception:  # no commit yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no commit yet
 
 
 def latest_tables(spark: SparkSession, root: str) -> dict[str, str]:

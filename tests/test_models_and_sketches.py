@@ -16,7 +16,7 @@ from ledgerline.sources.tables import Feeds
 
 def test_churn_scores_rank_customers(spark, sf01):
     scores = learning.churn_propensity_model(spark, sf01)
-    orders = learning._known_orders(Feeds(spark, sf01))
+    orders = current_orders(Feeds(spark, sf01).order_headers)
     labels = learning.churn_labels(orders, scores.select("customer_id"), dt.date(2025, 1, 1), dt.date(2025, 7, 1))
     joined = scores.join(labels, "customer_id")
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_score", labelCol="churned",
@@ -49,12 +49,13 @@ def test_forecast_trend_matches_least_squares(spark, sf001):
                           feeds.variants, feeds.products, ["order_date"]).where(F.col("quantity").isNotNull())
     weekly = lines.groupBy("variant_id", F.date_trunc("week", "order_date").cast("date").alias("week")).agg(
         F.sum("quantity").alias("u")).collect()
-    last = max(r.week for r in weekly)
+    last_day = lines.agg(F.max("order_date")).first()[0]
+    last = max(r.week for r in weekly if r.week + dt.timedelta(days=6) <= last_day)
     first = last - dt.timedelta(weeks=25)
     top = max({r.variant_id for r in weekly}, key=lambda v: sum(r.u for r in weekly if r.variant_id == v))
     y = np.zeros(26)
     for r in weekly:
-        if r.variant_id == top and r.week >= first:
+        if r.variant_id == top and first <= r.week <= last:
             y[(r.week - first).days // 7] += r.u
     slope, intercept = np.polyfit(np.arange(26), y, 1)
     got = {r.weeks_ahead: r.forecast_units for r in fc.where(F.col("variant_id") == top).collect()}

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans import interchange, programs, warehouse
+from ledgerline.sources.documents import malformed_documents, valid_documents
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import feeds as streams
 
@@ -97,7 +98,23 @@ def test_flatten_stream_matches_batch(spark, sf001):
     streams.stream_flatten_program_documents(spark, feed, folder=root)
     _arrive(files, 3)
     got = streams.stream_flatten_program_documents(spark, feed, folder=root)
-    assert _same(got, programs.flatten_documents(read_table(spark, sf001, "program_documents")))
+    assert got.select("ID", "concert_pos", "work_pos", "soloist_pos").distinct().count() == got.count()
+    flat = programs.flatten_documents(read_table(spark, sf001, "program_documents")).drop("SerialNo")
+    assert _same(got.select(*flat.columns), flat)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    feed = tempfile.mkdtemp(prefix="feed-")
+    headers = read_table(spark, sf001, "order_headers")
+    headers.repartition(3).write.parquet(f"{feed}/order_headers.parquet")
+    assert _same(streams.stream_dedupe_order_feed(spark, feed, folder=tempfile.mkdtemp(prefix="stream-")), headers.distinct())
+
+
+def test_bodies_with_anything_after_the_object_are_malformed(spark):
+    bodies = ['{"id":"a"}', ' {"id":"b"} ', '{"id":"c"}]', '{"id":"d"}] tail', '{"id":"e"},{"id":"f"}', '{"id":"g"} {}', "[]", None]
+    docs = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r["body"] for r in valid_documents(docs).collect()} == set(bodies[:2])
+    assert malformed_documents(docs).count() == 6
 
 
 def test_database_round_trip_and_sliced_read(spark, sf001):
