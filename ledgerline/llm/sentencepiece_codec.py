@@ -34,7 +34,9 @@ from .common import packed, read_corpus, whole_text
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-WORDS_KEPT = 200_000
+WORDS_KEPT = 500_000
+SHORT_WORD = 48
+NO_PIECE = 1 << 40
 TEXTS_AT_ONCE = 256
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -55,12 +57,40 @@ class MergeEncoder:
         self.splits = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.recent: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
-        self.stretches: dict[str, tuple[int, ...]] = {}
+        self.stems: dict[str, tuple[int, ...]] = {}
         self.corrected: set[str] = set()
 
     def merge(self, word: str) -> tuple[int, ...]:
-        """Ids of a word by the agenda alone. Its entries are a pair's rank and place in one
-        number, and one is void if the pair at that place has changed since."""
+        """Ids of a word by the agenda alone."""
+        found: list[int] = []
+        for part in self.merge_few(word) if len(word) <= SHORT_WORD else self.merge_many(word):
+            if part in self.ids:
+                found.append(self.ids[part])
+            elif self.bytes:
+                found.extend(self.bytes[b] for b in part.encode())
+            else:
+                found.append(self.library.unk_id())
+        return tuple(found)
+
+    def merge_few(self, word: str) -> list[str]:
+        """Pieces of a short word. Its agenda is a plain list of each pair's rank, which is
+        faster to search than a heap is to keep."""
+        rank = self.ranks.get
+        parts = list(word)
+        agenda = [rank(pair, NO_PIECE) for pair in map(add, word, word[1:])]
+        while agenda and (best := min(agenda)) < NO_PIECE:
+            at = agenda.index(best)
+            parts[at] = pair = parts[at] + parts[at + 1]
+            del parts[at + 1], agenda[at]
+            if at:
+                agenda[at - 1] = rank(parts[at - 1] + pair, NO_PIECE)
+            if at < len(agenda):
+                agenda[at] = rank(pair + parts[at + 1], NO_PIECE)
+        return parts
+
+    def merge_many(self, word: str) -> list[str]:
+        """Pieces of a word of any length. The agenda is a heap whose entries are a pair's
+        rank and place in one number; one is void if the pair there has changed since."""
         ranks = self.ranks
         parts = list(word)
         count = len(parts)
@@ -81,32 +111,23 @@ class MergeEncoder:
                     heapq.heappush(agenda, rank << 32 | left)
             if (leads := before[left]) >= 0 and (rank := ranks.get(parts[leads] + pair)) is not None:
                 heapq.heappush(agenda, rank << 32 | leads)
-        found: list[int] = []
-        for part in parts:
-            if not part:
-                continue
-            if part in self.ids:
-                found.append(self.ids[part])
-            elif self.bytes:
-                found.extend(self.bytes[b] for b in part.encode())
-            else:
-                found.append(self.library.unk_id())
-        return tuple(found)
-
-    def merge_stretches(self, word: str) -> tuple[int, ...]:
-        """The same, for each stretch between characters that no piece has side by side. Words
-        that differ only in such marks at their ends then share the work."""
-        cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
-        if not cuts:
+        return [part for part in parts if part]
+
+    def merge_stem(self, word: str) -> tuple[int, ...]:
+        """The same, with marks at the word's end that no piece joins to what stands before
+        them encoded apart, so that words that differ only there share the work."""
+        end = len(word)
+        while end > 1 and (word[end - 2], word[end - 1]) not in self.joined:
+            end -= 1
+        if end == len(word):
             return self.merge(word)
-        found: list[int] = []
-        for a, b in zip([0, *cuts], [*cuts, len(word)]):
-            stretch = word[a:b]
-            ids = self.recent.get(stretch) or self.stretches.get(stretch)
-            if ids is None:
-                ids = self.stretches[stretch] = self.merge(stretch)
-            found.extend(ids)
-        return tuple(found)
+        ids: tuple[int, ...] = ()
+        for part in (word[:end], *word[end:]):
+            known = self.recent.get(part) or self.stems.get(part)
+            if known is None:
+                known = self.stems[part] = self.merge(part)
+            ids += known
+        return ids
 
     def words(self, text: str) -> list[str]:
         normal = self.library.normalize(text) if text else ""
@@ -116,7 +137,7 @@ class MergeEncoder:
         """Encode the words that aren't known yet, and check them with the library."""
         if len(self.recent) > WORDS_KEPT:
             self.older, self.recent = self.recent, {}
-            self.stretches.clear()
+            self.stems.clear()
             self.corrected &= self.older.keys()
         recent, older = self.recent, self.older
         new = []
@@ -128,7 +149,7 @@ class MergeEncoder:
         # The library puts one space mark before a text, which these words have already.
         expected = self.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1) if new else []
         for word, ids in zip(new, expected, strict=True):
-            recent[word] = merged = self.merge_stretches(word)
+            recent[word] = merged = self.merge_stem(word)
             if word[0] == SPACE and len(word) > 1 and list(merged) != ids:
                 recent[word] = tuple(ids)
                 self.corrected.add(word)
