@@ -57,6 +57,14 @@ def over_width(df: DataFrame, key: str, widths: dict[str, int], table_name: str)
     return union_all(parts)
 
 
+def missing_values(df: DataFrame, key: str, columns: Sequence[str], table_name: str) -> DataFrame:
+    """Keys of the rows that are NULL in one of ``columns``, with their number, in one scan."""
+    lacking = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    return (df.select(F.explode(lacking).alias("column_name"), F.col(key).alias("key_value"))
+            .groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(table_name).alias("table_name"), "column_name", "key_value", "row_count"))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:

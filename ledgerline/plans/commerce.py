@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY_SUM, line_amount
 from ..operators.asof import asof_lookup
-from ..operators.current import counted_lines, current_orders
+from ..operators.current import counted_lines, current_orders, lines_of_orders
 from ..operators.sequence import running_totals
 from ..sources.tables import Feeds
-from .common_sql import COUNTED_LINES_CTE, CURRENT_ORDERS_CTE
+from .common_sql import COUNTED_LINES_CTE, CURRENT_ORDERS_CTE, DISTINCT_LINES_CTE
 
 
 def _of_known_customers(feeds: Feeds, per_customer: DataFrame) -> DataFrame:
@@ -324,6 +324,49 @@ FROM m WHERE rn = 1 AND list_price IS NOT NULL GROUP BY product_id
 """
 
 
+def price_change_sales_effect(spark: SparkSession, base_dir: str, days: int = 28) -> DataFrame:
+    """Units of a variant sold in the ``days`` before and after each change of its list price.
+
+    Lines are added up by variant and day before they meet the price changes, so a
+    best-selling variant brings at most one row for each day.
+    """
+    feeds = Feeds(spark, base_dir)
+    periods = feeds.price_history.groupBy("variant_id", "start_date").agg(
+        F.max("price_id").alias("price_id"), F.max_by("price", "price_id").alias("price"))
+    before = Window.partitionBy("variant_id").orderBy("start_date")
+    changes = periods.withColumn("previous_price", F.lag("price").over(before)).where("price <> previous_price")
+    orders = current_orders(feeds.order_headers).select("order_id", "order_date")
+    daily = (lines_of_orders(feeds.order_lines.select("order_item_id", "order_id", "variant_id", "quantity"), orders, ["order_date"])
+             .groupBy("variant_id", "order_date").agg(F.sum("quantity").alias("units")))
+    units = lambda when: F.coalesce(F.sum(F.when(when, F.col("units"))), F.lit(0)).cast("bigint")
+    return (changes.join(daily.withColumnRenamed("variant_id", "sold_variant"),
+                         (F.col("variant_id") == F.col("sold_variant"))
+                         & F.col("order_date").between(F.date_sub("start_date", days), F.date_add("start_date", days - 1)), "left")
+            .groupBy("price_id", "variant_id", "start_date", "previous_price", "price")
+            .agg(units(F.col("order_date") < F.col("start_date")).alias("units_before"),
+                 units(F.col("order_date") >= F.col("start_date")).alias("units_after")))
+
+
+PRICE_CHANGE_SALES_EFFECT_SQL = "WITH " + CURRENT_ORDERS_CTE + "," + DISTINCT_LINES_CTE + """,
+sold AS (
+    SELECT l.variant_id, l.quantity, o.order_date
+    FROM distinct_lines l JOIN current_orders o ON o.order_id = l.order_id
+),
+changes AS (
+    SELECT *, lag(price) OVER (PARTITION BY variant_id ORDER BY start_date) AS previous_price
+    FROM (SELECT * FROM price_history
+          QUALIFY row_number() OVER (PARTITION BY variant_id, start_date ORDER BY price_id DESC) = 1)
+    QUALIFY price <> previous_price
+)
+SELECT price_id, variant_id, start_date, previous_price, price,
+       coalesce((SELECT sum(quantity) FROM sold s WHERE s.variant_id = c.variant_id
+                 AND s.order_date >= c.start_date - 28 AND s.order_date < c.start_date), 0) AS units_before,
+       coalesce((SELECT sum(quantity) FROM sold s WHERE s.variant_id = c.variant_id
+                 AND s.order_date >= c.start_date AND s.order_date < c.start_date + 28), 0) AS units_after
+FROM changes c
+"""
+
+
 def customer_year_over_year_spend(spark: SparkSession, base_dir: str, year: int = 2025) -> DataFrame:
     """Each known customer with orders in ``year`` or the year before: both
     years' spend, the change and the relative change."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY_SUM, line_amount
 from ..functions.text import WHITESPACE_CLASS, code_points, email_key, name_key, trim_space
-from ..operators.checks import key_violations, orphan_references, over_width, union_all
+from ..operators.checks import key_violations, missing_values, orphan_references, over_width, union_all
 from ..operators.current import current_orders, distinct_lines, lines_of_orders
 from ..session import new_run_folder
 from ..sources.tables import RAW_SCHEMAS, Feeds
@@ -89,6 +89,31 @@ CHECK_COLUMN_WIDTHS_SQL = "\nUNION ALL\n".join(
     for t, cols in COLUMN_WIDTHS.items() for c, w in cols.items())
 
 
+# Columns that the warehouse load or its reports can't do without.
+REQUIRED_COLUMNS = {
+    "products": ["product_id"],
+    "variants": ["variant_id", "product_id"],
+    "price_history": ["price_id", "variant_id", "price", "start_date"],
+    "shoppers": ["customer_id"],
+    "order_headers": ["order_id", "customer_id", "order_ts", "total_amount"],
+    "order_lines": ["order_item_id", "order_id", "variant_id", "quantity", "price"],
+}
+
+
+def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows that lack a value the warehouse load or its reports need. A row that
+    lacks two values appears under both columns."""
+    feeds = Feeds(spark, base_dir)
+    return union_all([missing_values(getattr(feeds, t), PRIMARY_KEYS[t], columns, t)
+                      for t, columns in REQUIRED_COLUMNS.items()])
+
+
+CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {PRIMARY_KEYS[t]} AS key_value, count(*) AS row_count "
+    f"FROM {t} WHERE {c} IS NULL GROUP BY {PRIMARY_KEYS[t]}"
+    for t, columns in REQUIRED_COLUMNS.items() for c in columns)
+
+
 def price_period_chain_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price periods that break the chain of consecutive periods of a variant."""
     ph = Feeds(spark, base_dir).price_history

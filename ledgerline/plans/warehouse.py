@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import wall_clock
-from ..functions.money import MONEY
+from ..functions.money import MONEY, cents_half_even
 from ..operators.asof import asof_lookup
 from ..operators.current import current_orders, distinct_lines, lines_of_orders
 from ..operators.numbering import number_rows
@@ -208,6 +208,44 @@ SELECT * FROM current_orders
 """
 
 
+def order_history(headers: DataFrame) -> DataFrame:
+    """Every version of every order with the period in which it was the current one.
+
+    The versions of an order are its distinct ``ingested_at``; rows equal in both are
+    copies. One shuffle on ``order_id`` serves the de-duplication and the numbering.
+    """
+    versions = headers.repartition("order_id").dropDuplicates(["order_id", "ingested_at"])
+    order = Window.partitionBy("order_id").orderBy("ingested_at")
+    amount = cents_half_even("total_amount").cast(MONEY)
+    typed = versions.select("order_id", "customer_id", F.to_date("order_ts").alias("order_date"),
+                            amount.alias("total_amount"), "ingested_at")
+    return typed.select(
+        "order_id", F.row_number().over(order).alias("version"), "customer_id", "order_date", "total_amount",
+        (F.col("total_amount") - F.lag("total_amount").over(order)).cast("decimal(11,2)").alias("amount_change"),
+        F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(order).alias("valid_to"))
+
+
+def order_version_history(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the history of the order feed: for any time, the versions valid then are
+    the order table as it stood."""
+    folder = target or new_run_folder(spark, "order_version_history")
+    return write_table(order_history(Feeds(spark, base_dir).order_headers), f"{folder}/order_history")
+
+
+ORDER_VERSION_HISTORY_SQL = """
+WITH v AS (
+    SELECT DISTINCT order_id, customer_id, CAST(order_ts AS DATE) AS order_date,
+           CAST(round_even(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38,18)), 2)
+                AS DECIMAL(10,2)) AS total_amount, ingested_at
+    FROM order_headers
+)
+SELECT order_id, CAST(row_number() OVER w AS INTEGER) AS version, customer_id, order_date, total_amount,
+       total_amount - lag(total_amount) OVER w AS amount_change,
+       ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at)
+"""
+
+
 REFRESH_T1 = dt.datetime(2025, 1, 1)
 REFRESH_T2 = dt.datetime(2025, 7, 1)
 _MARKS = "marks"
