@@ -69,12 +69,16 @@ def sales_fact(orders: DataFrame, lines: DataFrame, variants: DataFrame,
     sold = lines_of_orders(
         lines.select("order_item_id", "order_id", "variant_id", "quantity"), cur,
         ["customer_id", "sale_date"])
+    numbered = number_rows(sold, ["order_item_id"], "sale_id")
+    return with_product_and_price(numbered, variants, price_history).select(*SALES_COLUMNS)
+
+
+def with_product_and_price(sold: DataFrame, variants: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Sold lines with their product and the price period in effect on ``sale_date``."""
     with_product = sold.join(variants.select("variant_id", "product_id"), "variant_id", "left")
-    priced = asof_lookup(with_product, price_history.select("variant_id", "start_date", "price_id"),
-                         by="variant_id", left_time="sale_date", right_time="start_date",
-                         tiebreak="price_id", payload=["price_id"])
-    numbered = number_rows(priced, ["order_item_id"], "sale_id")
-    return numbered.select(*SALES_COLUMNS)
+    return asof_lookup(with_product, price_history.select("variant_id", "start_date", "price_id"),
+                       by="variant_id", left_time="sale_date", right_time="start_date",
+                       tiebreak="price_id", payload=["price_id"])
 
 
 def build_sales_fact(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -17,14 +17,17 @@ from ..functions.dates import epoch
 from ..functions.money import MONEY_SUM, cents_half_even
 from ..operators.upsert import latest_per_key
 from ..plans.programs import placed_rows
-from ..plans.warehouse import ORDER_COLUMNS
+from ..plans.warehouse import BUILD_SALES_FACT_SQL, ORDER_COLUMNS, SALES_COLUMNS, with_product_and_price
 from ..session import new_run_folder
 from ..sources.documents import parse_documents
-from ..sources.tables import RAW_SCHEMAS
+from ..sources.tables import RAW_SCHEMAS, read_table
 from . import versions
 
 ORDER_SCHEMA = "order_id bigint, customer_id bigint, order_date date, total_amount decimal(10,2), ingested_at timestamp_ntz"
 DAILY_SCHEMA = "order_date date, orders bigint, revenue decimal(38,2)"
+ORDER_DAYS_SCHEMA = "order_id bigint, order_date date, counts boolean, amount decimal(10,2), ingested_at timestamp_ntz"
+SALES_SCHEMA = ("order_item_id bigint, order_id bigint, customer_id bigint, product_id bigint, variant_id bigint, "
+                "price_id bigint, quantity int, sale_date date, ingested_at timestamp_ntz")
 
 
 def feed_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -119,19 +122,22 @@ def current_order_changes(stream: DataFrame) -> DataFrame:
                          cents_half_even("total_amount").alias("total_amount"), "ingested_at")
 
 
+def latest_orders(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes, "order_id", "ingested_at", ORDER_COLUMNS)
+
+
 def stream_upsert_orders(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the warehouse order table current from the order feed.
 
     The current version of each order lives in the stream's state store; every
     micro-batch commits only the orders it changed (work per batch grows with
-    the batch, not the table), and the table is the latest committed version
-    of each order across the change sets.
+    the batch, not the table). The change sets are merged from time to time, and
+    the table is the latest committed version of each order.
     """
     root = folder or new_run_folder(spark, "stream_upsert_orders")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not versions.is_committed(batch.sparkSession, root, batch_id):
-            versions.commit(batch.sparkSession, root, batch_id, {"order_changes": batch})
+        versions.commit_changes(root, batch_id, "order_changes", batch, latest_orders)
     changes = current_order_changes(feed_stream(spark, base_dir, "order_headers"))
     _to_versions(spark, changes, root, apply, mode="update")
     return order_table(spark, root)
@@ -139,78 +145,90 @@ def stream_upsert_orders(spark: SparkSession, base_dir: str, folder: str | None
 
 def order_table(spark: SparkSession, root: str) -> DataFrame:
     """The order table kept by :func:`stream_upsert_orders` in ``root``."""
-    changes = versions.read_all(spark, root, "order_changes", ORDER_SCHEMA)
-    return latest_per_key(changes, "order_id", "ingested_at", ORDER_COLUMNS)
-
-
-DELTA_SCHEMA = "order_date date, orders long, revenue decimal(38,2), priced long"
-ORDER_STATE_SCHEMA = "order_date date, amount decimal(10,2), ingested_at timestamp_ntz"
-DAILY_PARTS_SCHEMA = "order_date date, orders long, revenue decimal(38,2), priced long"
-
-
-def daily_deltas(stream: DataFrame) -> DataFrame:
-    """Signed per-day changes (orders, revenue, priced orders) caused by each
-    arriving order version, from per-order state: when a later version
-    arrives, the stored version is retracted from its day and the new one
-    added to its day. The state holds the order's current date, amount and
-    arrival time; resends and older versions change nothing."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # defined here so that it travels to the Python workers with the plan
-    def order_version_deltas(key, frames, state):
-        import pandas as pd
-        latest = None
-        for frame in frames:
-            if len(frame):
-                row = frame.loc[frame["ingested_at"].idxmax()]
-                if latest is None or row["ingested_at"] > latest["ingested_at"]:
-                    latest = row
-        if latest is None:
-            return
-        new_ts = pd.Timestamp(latest["ingested_at"]).to_pydatetime()
-        out = []
-        if state.exists:
-            old_date, old_amount, old_ts = state.get
-            if new_ts <= old_ts:
-                return
-            out.append((old_date, -1, None if old_amount is None else -old_amount,
-                        0 if old_amount is None else -1))
-        amount = latest["amount"]
-        amount = None if amount is None or pd.isna(amount) else amount
-        new_date = pd.Timestamp(latest["order_ts"]).date()
-        out.append((new_date, 1, amount, 0 if amount is None else 1))
-        state.update((new_date, amount, new_ts))
-        yield pd.DataFrame(out, columns=["order_date", "orders", "revenue", "priced"])
-
-    rows = stream.select("order_id", "order_ts", "ingested_at", cents_half_even("total_amount").alias("amount"))
-    return rows.groupBy("order_id").applyInPandasWithState(
-        order_version_deltas, DELTA_SCHEMA, ORDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return latest_orders(versions.read_changes(spark, root, "order_changes", ORDER_SCHEMA))
+
+
+def order_days(stream: DataFrame) -> DataFrame:
+    """For each order that a micro-batch touches, one row for every day that one of its
+    versions has named: ``amount`` and ``counts`` (true) on its current day, ``counts``
+    false on the days it has left. The state holds an order's current version and days."""
+    orders = stream.groupBy("order_id").agg(
+        F.max_by(F.struct(F.to_date("order_ts").alias("day"), cents_half_even("total_amount").alias("amount")),
+                 "ingested_at").alias("now"),
+        F.max("ingested_at").alias("ingested_at"), F.collect_set(F.to_date("order_ts")).alias("days"))
+    return (orders.select("order_id", "now", "ingested_at", F.explode("days").alias("order_date"))
+            .select("order_id", "order_date", (F.col("order_date") == F.col("now.day")).alias("counts"),
+                    "now.amount", "ingested_at"))
+
+
+def latest_order_days(changes: DataFrame) -> DataFrame:
+    """The last word on each order and day."""
+    return changes.groupBy("order_id", "order_date").agg(
+        F.max_by("counts", "ingested_at").alias("counts"), F.max_by("amount", "ingested_at").alias("amount"),
+        F.max("ingested_at").alias("ingested_at"))
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Orders and revenue per order date, corrections replacing earlier amounts.
 
-    Each order's current version lives in the stream's state; a later version
-    emits a retraction for its old day and an addition for its new day. Every
-    micro-batch folds its changes into the daily table (one row per day, so
-    bounded by the calendar) and commits the new version.
+    Every micro-batch commits what it changes by order and day, sorted by day, and then
+    works out the touched days anew, the days that orders have left included. The daily
+    table has one row for each day, so the calendar bounds it.
     """
     root = folder or new_run_folder(spark, "stream_daily_revenue")
+    changed, daily = f"{root}/changes", f"{root}/daily"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        if versions.is_committed(spark_, root, batch_id):
+        session = batch.sparkSession
+        versions.commit_changes(changed, batch_id, "order_days", batch.repartition("order_date").sortWithinPartitions("order_date"),
+                                latest_order_days)
+        if versions.is_committed(session, daily, batch_id):
             return
-        daily = versions.read_latest(spark_, root, "daily_parts", DAILY_PARTS_SCHEMA)
-        merged = (daily.unionByName(batch).groupBy("order_date")
-                  .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-                       F.sum("priced").alias("priced"))
-                  .where(F.col("orders") != 0))
-        versions.commit(spark_, root, batch_id, {"daily_parts": merged})
-    _to_versions(spark, daily_deltas(feed_stream(spark, base_dir, "order_headers")), root, apply)
-    parts = versions.read_latest(spark, root, "daily_parts", DAILY_PARTS_SCHEMA)
-    return parts.select("order_date", F.col("orders").cast("bigint"),
-                        F.when(F.col("priced") > 0, F.col("revenue")).cast(MONEY_SUM).alias("revenue"))
+        days = [r[0] for r in versions.read_changes(session, changed, "order_days", ORDER_DAYS_SCHEMA, since=batch_id)
+                .select("order_date").distinct().collect()]
+        known = versions.read_changes(session, changed, "order_days", ORDER_DAYS_SCHEMA).where(F.col("order_date").isin(days))
+        anew = (latest_order_days(known).where("counts").groupBy("order_date")
+                .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(MONEY_SUM).alias("revenue")))
+        kept = versions.read_latest(session, daily, "daily", DAILY_SCHEMA).where(~F.col("order_date").isin(days))
+        versions.commit(session, daily, batch_id, {"daily": kept.unionByName(anew)})
+    _to_versions(spark, order_days(feed_stream(spark, base_dir, "order_headers")), root, apply, mode="update")
+    return versions.read_latest(spark, daily, "daily", DAILY_SCHEMA)
+
+
+def orders_with_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Streaming aggregation that brings orders and their lines together, whichever
+    arrives first: each micro-batch emits the orders it touches with all lines known so
+    far, one row for each line. Lines without an order wait in the state. An order's
+    lines are held together there, as many as one basket has."""
+    order = headers.select("order_id", F.struct("customer_id", F.to_date("order_ts").alias("sale_date")).alias("order"),
+                           "ingested_at")
+    line = lines.select("order_id", F.struct("order_item_id", "variant_id", "quantity").alias("line"))
+    return (order.unionByName(line, allowMissingColumns=True).where("order_id IS NOT NULL").groupBy("order_id")
+            .agg(F.max_by("order", "ingested_at").alias("order"), F.max("ingested_at").alias("ingested_at"),
+                 F.collect_set("line").alias("lines"))
+            .where("ingested_at IS NOT NULL")
+            .select("order_id", "order.*", "ingested_at", F.inline("lines")))
+
+
+def stream_sales_fact(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep the sales fact, without its running number, current from the order and line feeds.
+
+    A later version of an order updates the rows of all its lines. Each micro-batch
+    looks up product and price period for the lines it touches only.
+    """
+    root = folder or new_run_folder(spark, "stream_sales_fact")
+    variants = read_table(spark, base_dir, "variants")
+    prices = read_table(spark, base_dir, "price_history")
+
+    def latest(changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, "order_item_id", "ingested_at", [*SALES_COLUMNS[1:], "ingested_at"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sales = with_product_and_price(batch, variants, prices).select(*SALES_COLUMNS[1:], "ingested_at")
+        versions.commit_changes(root, batch_id, "sales_changes", sales, latest)
+    stream = orders_with_lines(feed_stream(spark, base_dir, "order_headers"), feed_stream(spark, base_dir, "order_lines"))
+    _to_versions(spark, stream, root, apply, mode="update")
+    return latest(versions.read_changes(spark, root, "sales_changes", SALES_SCHEMA)).drop("ingested_at")
 
 
 def product_units(lines: DataFrame, variants: DataFrame) -> DataFrame:
@@ -224,7 +242,6 @@ def product_units(lines: DataFrame, variants: DataFrame) -> DataFrame:
 def stream_product_units(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Per-product line and unit counts from the order-line stream (the result
     is bounded by the catalog, so each batch rewrites it whole)."""
-    from ..sources.tables import read_table
     root = folder or new_run_folder(spark, "stream_product_units")
     agg = product_units(feed_stream(spark, base_dir, "order_lines"), read_table(spark, base_dir, "variants"))
 
@@ -276,3 +293,5 @@ SELECT v.product_id, count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units
 FROM (SELECT DISTINCT * FROM order_lines) l JOIN variants v ON v.variant_id = l.variant_id
 GROUP BY v.product_id
 """
+
+STREAM_SALES_FACT_SQL = f"SELECT * EXCLUDE (sale_id) FROM ({BUILD_SALES_FACT_SQL})"

@@ -10,11 +10,14 @@ interrupted attempt leaves only an unreferenced folder behind.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+MERGE_EVERY = 20
 _COMMIT_SCHEMA = "batch_id long, tables map<string,string>"
 
 
@@ -61,14 +64,39 @@ def read_latest(spark: SparkSession, root: str, name: str, schema: str) -> DataF
     return spark.read.parquet(path)
 
 
-def read_all(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """The union of table ``name`` over every committed batch (for outputs
-    that are kept as one change set per batch)."""
+def commit_changes(root: str, batch_id: int, name: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame],
+                   merge_every: int = MERGE_EVERY) -> None:
+    """Commit one change set of table ``name``, once for each batch id. Every
+    ``merge_every`` batches, all change sets so far are merged into one copy, which
+    readers then start from."""
+    spark = changes.sparkSession
+    if is_committed(spark, root, batch_id):
+        return
+    tables = {name: changes}
+    if (batch_id + 1) % merge_every == 0:
+        tables[_merged(name)] = merge(read_changes(spark, root, name, changes.schema).unionByName(changes))
+    commit(spark, root, batch_id, tables)
+
+
+def _merged(name: str) -> str:
+    return f"{name}_merged"
+
+
+def read_changes(spark: SparkSession, root: str, name: str, schema: str | StructType,
+                 since: int | None = None) -> DataFrame:
+    """All of table ``name``: its latest merged copy and the change sets committed after
+    that. With ``since``, only the change sets from that batch on."""
     commits = _commits(spark, root)
     if commits is None:
         return spark.createDataFrame([], schema)
-    paths = [r[0] for r in commits.select(F.col("tables")[name]).where(F.col("tables")[name].isNotNull())
-             .distinct().collect()]
+    change, merged = F.col("tables")[name], F.col("tables")[_merged(name)]
+    start = None
+    if since is None:
+        start = commits.where(merged.isNotNull()).agg(
+            F.max_by(F.struct("batch_id", merged.alias("path")), "batch_id")).first()[0]
+        since = start["batch_id"] + 1 if start else 0
+    later = commits.where(change.isNotNull() & (F.col("batch_id") >= since))
+    paths = [row[0] for row in later.select(change).distinct().collect()] + ([start["path"]] if start else [])
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

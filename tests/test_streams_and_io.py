@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from ledgerline.plans import interchange, programs, warehouse
 from ledgerline.sources.documents import malformed_documents, valid_documents
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import feeds as streams
+from ledgerline.streaming import versions
 
 
 def _pieces(spark, source: str, name: str, parts: int) -> tuple[str, list]:
@@ -67,6 +69,43 @@ def test_daily_revenue_stream_applies_corrections_once(spark, sf001):
     assert _same(got, expected)
 
 
+def test_sales_stream_joins_feeds_that_arrive_in_pieces(spark, sf001):
+    feed, lines = _pieces(spark, sf001, "order_lines", 3)
+    other, headers = _pieces(spark, sf001, "order_headers", 3)
+    for name in ("variants", "price_history"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(feed, f"{name}.parquet"))
+    headers = [(source, path.replace(other, feed)) for source, path in headers]
+    root = tempfile.mkdtemp(prefix="stream-")
+    for upto_lines, upto_headers in ((2, 1), (2, 2), (3, 3)):  # some lines come before their order, some after
+        _arrive(lines, upto_lines)
+        _arrive(headers, upto_headers)
+        got = streams.stream_sales_fact(spark, feed, folder=root)
+    assert _same(got, warehouse.build_sales_fact(spark, sf001).drop("sale_id"))
+
+
+def test_change_sets_are_merged_and_repeated_batches_ignored(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    total = lambda rows: rows.groupBy("key").agg(F.max("value").alias("value"))
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        changes = spark.createDataFrame([(1, batch_id), (10 + batch_id, 0)], "key long, value long")
+        versions.commit_changes(root, batch_id, "t", changes, total, merge_every=2)
+    rows = versions.read_changes(spark, root, "t", "key long, value long")
+    assert rows.count() == 7  # five keys after the fourth batch, and one change set of two
+    assert {tuple(r) for r in total(rows).collect()} == {(1, 4), *((10 + i, 0) for i in range(5))}
+
+
+def test_an_unreadable_commit_record_stops_the_reader(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    versions.commit(spark, root, 0, {"t": spark.range(3)})
+    for name in os.listdir(f"{root}/_commits"):
+        if name.endswith(".json"):
+            os.chmod(f"{root}/_commits/{name}", 0o600)
+            with open(f"{root}/_commits/{name}", "w") as file:
+                file.write("made-up damage")
+    with pytest.raises(Exception):
+        versions.read_latest(spark, root, "t", "id long").collect()
+
+
 def test_dedupe_and_alert_streams_emit_each_record_once(spark, sf001):
     feed, files = _pieces(spark, sf001, "order_headers", 3)
     root = tempfile.mkdtemp(prefix="stream-")
