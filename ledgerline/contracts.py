@@ -116,6 +116,12 @@ PROGRAM_TABLES: dict[str, TableContract] = {
         _c("WorkID", "string", 20), _c("Movement", "string", 200)), (), (("WorkID", "work", "WorkID"),)),
 }
 
+# Programs loaded from JSON files, one row for each document of a file.
+PROGRAM_FILE_ROWS = TableContract("program_file_rows", (
+    _c("program_no", "bigint"), _c("source_file", "string"), _c("file_pos", "int"), _c("Season", "string", 8),
+    _c("OrchestraName", "string", 50), _c("ProgramID", "string", 6), _c("ID", "string", 100), _c("concerts", "int"),
+    _c("works", "int")), ("program_no",), identity="program_no")
+
 
 def create_table(spark: SparkSession, contract: TableContract, path: str) -> DataFrame:
     """Create an empty Parquet table with the contract's schema at ``path``."""

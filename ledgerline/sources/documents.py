@@ -9,7 +9,7 @@ would keep the hash from being the second element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import leaf_text
@@ -100,3 +100,20 @@ def read_json_documents(spark, path: str, array_files: bool = False) -> DataFram
         rows = (spark.read.text(path).select(F.col("value").alias("body"), *meta)
                 .where(F.length(F.trim("body")) > 0))
     return rows.select(F.monotonically_increasing_id().alias("doc_id"), "source_file", "received_at", "body")
+
+
+def read_array_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents of JSON files that hold one array each, with every element on a line of
+    its own: ``source_file``, ``doc`` (the parsed element) and ``file_order``, which
+    sorts a file's elements as they stand in it.
+
+    Files are stored as ``<root>/source_file=<name>/<any name>``. A line is read by itself,
+    so a file of any size is split across tasks. A line that isn't one element stops the load.
+    """
+    lines = spark.read.schema("value string, source_file string").text(root)
+    # A task reads a block of a file from top to bottom, so its row ids rise with the lines.
+    placed = lines.select("source_file", F.trim("value").alias("line"), F.struct(
+        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("file_order"))
+    element = F.regexp_replace("line", r"^\[|,$|\]$", "")
+    return (placed.where(~F.col("line").isin("[", "]", "[]", ""))
+            .select("source_file", "file_order", F.parse_json(element).alias("doc")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.contracts import (PROGRAM_TABLES, WAREHOUSE, check_columns, conform_schema, create_table,
                                   describe_columns)
 from ledgerline.plans import programs
+from ledgerline.plans.program_loading import append_program_files
 from ledgerline.sources.documents import read_json_documents
 from ledgerline.sources.tables import read_table
 from tests.fixtures import PROGRAMS
@@ -64,3 +65,24 @@ def test_json_array_file(spark):
     loaded = read_json_documents(spark, folder, array_files=True)
     assert loaded.count() == 3
     assert programs.flatten_documents(loaded).count() == 8
+
+
+def test_program_files_append_once_with_continuing_numbers(spark, tmp_path):
+    """The programs are made up for the test."""
+    files, table = tmp_path / "files", str(tmp_path / "programs")
+
+    def arrive(name: str, *lines: str) -> None:
+        folder = files / f"source_file={name}"
+        folder.mkdir(parents=True)
+        (folder / "part.json").write_text("\n".join(lines), encoding="utf-8")
+
+    arrive("b.json", '[{"id":"b0","season":"2001-02 and on","works":[1,2]},', '{"id":7,"concerts":{}}]')
+    arrive("empty.json", "[]")
+    assert [r.ID for r in append_program_files(spark, str(files), table).orderBy("program_no").collect()] == ["b0", "7"]
+    arrive("a.json", "[", *(f'{{"id":"a{i}"}},' for i in range(50)), '{"id":"last]"}', "]")
+    append_program_files(spark, str(files), table)
+    rows = append_program_files(spark, str(files), table).orderBy("program_no").collect()
+    assert [r.program_no for r in rows] == list(range(1, 54))
+    assert [r.file_pos for r in rows] == [0, 1, *range(51)]
+    assert [r.ID for r in rows] == ["b0", "7", *(f"a{i}" for i in range(50)), "last]"]
+    assert (rows[0].Season, rows[0].works, rows[0].concerts, rows[1].concerts) == ("2001-02 ", 2, 0, 0)

@@ -160,8 +160,10 @@ def test_database_round_trip_and_sliced_read(spark, sf001):
     url = "jdbc:derby:memory:roundtrip;create=true"
     written = interchange.export_orders_to_database(spark, sf001, url=url)
     expected = warehouse.conform_orders(read_table(spark, sf001, "order_headers")).select(*interchange.EXPORT_COLUMNS)
-    assert _same(written, expected)
-    sliced = interchange.import_orders_from_database(spark, sf001, url=url, slices=5)
+    assert written.rdd.getNumPartitions() >= 4 and _same(written, expected)
+    with pytest.raises(Exception, match="(?i)absent"):
+        interchange.import_orders_from_database(spark, url=url, table="absent")
+    sliced = interchange.import_orders_from_database(spark, url=url, slices=5)
     assert sliced.rdd.getNumPartitions() >= 4
     assert _same(sliced, expected)
     assert dict(sliced.dtypes) == {"order_id": "bigint", "customer_id": "bigint", "order_date": "date",
