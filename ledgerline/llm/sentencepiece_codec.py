@@ -30,7 +30,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import packed, read_corpus, whole_text
+from .common import no_cycle_search, packed, read_corpus, whole_text
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -154,12 +154,12 @@ class MergeEncoder:
                 recent[word] = tuple(ids)
                 self.corrected.add(word)
 
-
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[list[int], int]]:
         """Each text's ids, with the end id, and how many of its words were corrected."""
         waiting = iter(texts)
         while some := [self.words(t) for t in islice(waiting, TEXTS_AT_ONCE)]:
-            self.learn(some)
+            with no_cycle_search():
+                self.learn(some)
             for words in some:
                 ids = list(chain.from_iterable(map(self.recent.__getitem__, words)))
                 ids.append(self.library.eos_id())
