@@ -20,8 +20,9 @@ from ..operators.allocation import allocate_budget
 from ..operators.checks import key_violations, orphan_references, union_all
 from ..operators.numbering import number_rows
 from ..operators.sampling import pick_uniform
-from ..session import new_run_folder
+from ..session import job_folder, new_run_folder
 from ..sources.tables import Feeds
+from ..streaming import versions
 from .warehouse import conform_orders, sales_fact, write_table
 
 SEED = 42
@@ -194,7 +195,8 @@ def generate_commerce_warehouse(spark: SparkSession, base_dir: str, seed: int =
     checking primary and foreign keys before each write (a failed check stops
     the load before anything is written for that table). Sizes follow the
     real tables: as many customers as shoppers, the real catalog's products,
-    and as many orders as the order feed. Returns rows written per table."""
+    and as many orders as the order feed. The complete set replaces the one before.
+    Returns rows written per table."""
     folder = new_run_folder(spark, "generate_commerce_warehouse", target)
     feeds = Feeds(spark, base_dir)
     written: dict[str, DataFrame] = {}
@@ -224,8 +226,9 @@ def generate_commerce_warehouse(spark: SparkSession, base_dir: str, seed: int =
          [("order_id", "order", "order_id"), ("variant_id", "variant", "variant_id")])
     sales = sales_fact(written["order"], written["order_item"], written["variant"], written["price_history"])
     load("sales", sales, "sale_id",
-         [(f"{parent}_id" if parent != "price_history" else "price_id", parent, "price_id" if parent == "price_history" else f"{parent}_id")
-          for parent in ("order", "customer", "product", "variant", "price_history")])
+         [("order_id", "order", "order_id"), ("customer_id", "customer", "customer_id"), ("product_id", "product", "product_id"),
+          ("variant_id", "variant", "variant_id"), ("price_id", "price_history", "price_id")])
+    versions.publish(spark, job_folder(spark, "generate_commerce_warehouse", target), {name: f"{folder}/{name}" for name in written})
     counts = [written[t].groupBy().agg(F.count(F.lit(1)).alias("rows_written"))
               .select(F.lit(t).alias("table_name"), "rows_written") for t in written]
     return union_all(counts)

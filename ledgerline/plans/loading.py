@@ -4,8 +4,8 @@ written.
 
 Parents load first; each child is checked against the rows its parent
 actually wrote, so a line of a rejected order is rejected too. Every run
-writes into a fresh folder, so a rerun (or a restart after a stop) produces
-the same tables without touching an earlier run's output.
+writes into a fresh folder and becomes the current version when it is complete,
+so a rerun, or a restart after a stop, ends with the same tables.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..contracts import WAREHOUSE, conform_schema
 from ..operators.checks import union_all
-from ..session import new_run_folder
+from ..session import job_folder, new_run_folder
 from ..sources.tables import Feeds
+from ..streaming import versions
 from .warehouse import conform_orders, sales_fact, write_table
 
 
@@ -33,7 +34,8 @@ def _known(parent: DataFrame, key: str, flag: str) -> DataFrame:
 
 def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load customer, product, variant, price_history, order, order_item and
-    sales; write rejected rows with their reasons to ``<table>_rejects``."""
+    sales; write rejected rows with their reasons to ``<table>_rejects``. Once all are
+    written they replace the tables of the last load, see ``loaded_tables``."""
     folder = new_run_folder(spark, "load_commerce_warehouse", target)
     feeds = Feeds(spark, base_dir)
     counts = []
@@ -89,6 +91,7 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
     price_history = spark.read.parquet(f"{folder}/price_history")
     sales = sales_fact(order, order_item, variant, price_history)
     finish("sales", order_item, sales.withColumn("_reasons", F.array().cast("array<string>")))
+    versions.publish(spark, job_folder(spark, "load_commerce_warehouse", target), {name: f"{folder}/{name}" for name, *_ in counts})
 
     # rejected and written rows partition the de-duplicated rows, so what was
     # dropped follows from the three counts; all counts run as one job
@@ -105,6 +108,12 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
                          "rows_rejected", "rows_written")
 
 
+def loaded_tables(spark: SparkSession, target: str | None = None) -> dict[str, DataFrame]:
+    """The warehouse tables of the latest complete load into ``target``."""
+    paths = versions.latest_tables(spark, job_folder(spark, "load_commerce_warehouse", target))
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 LOAD_COMMERCE_WAREHOUSE_SQL = """
 WITH lv AS (
     SELECT * FROM variants WHERE product_id IS NULL OR product_id IN (SELECT product_id FROM products)

@@ -20,8 +20,9 @@ from ..operators.asof import asof_lookup
 from ..operators.current import current_orders, distinct_lines, lines_of_orders
 from ..operators.numbering import number_rows
 from ..operators.upsert import upsert_latest
-from ..session import new_run_folder
+from ..session import job_folder, new_run_folder
 from ..sources.tables import Feeds
+from ..streaming import versions
 from .common_sql import CURRENT_ORDERS_CTE, DISTINCT_LINES_CTE
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "ingested_at"]
@@ -188,15 +189,22 @@ def merge_order_updates(spark: SparkSession, base_dir: str, t1: dt.datetime = ME
                         t2: dt.datetime = MERGE_T2, target: str | None = None) -> DataFrame:
     """Build the order table from arrivals up to ``t1``, then upsert the
     arrivals in (t1, t2]: a later version replaces the stored row, a new order
-    is inserted, nothing is deleted. Re-applying the batch changes nothing."""
+    is inserted, nothing is deleted. Re-applying the batch changes nothing.
+
+    A ``target`` that holds the order table of an earlier run is merged into; without
+    ``target`` every run starts afresh."""
     folder = new_run_folder(spark, "merge_order_updates", target)
+    root = job_folder(spark, "merge_order_updates", target)
     headers = Feeds(spark, base_dir).order_headers
-    start = write_table(conform_orders(headers.where(F.col("ingested_at") <= wall_clock(t1))),
-                        f"{folder}/order_v0")
+    stored = versions.latest_tables(spark, root).get("order") if target else None
+    start = spark.read.parquet(stored) if stored else write_table(
+        conform_orders(headers.where(F.col("ingested_at") <= wall_clock(t1))), f"{folder}/order_v0")
     batch = conform_orders(headers.where((F.col("ingested_at") > wall_clock(t1))
                                          & (F.col("ingested_at") <= wall_clock(t2))))
     merged = upsert_latest(start, batch, "order_id", "ingested_at")
-    return write_table(merged.select(*ORDER_COLUMNS), f"{folder}/order_v1")
+    table = write_table(merged.select(*ORDER_COLUMNS), f"{folder}/order_v1")
+    versions.publish(spark, root, {"order": f"{folder}/order_v1"})
+    return table
 
 
 MERGE_ORDER_UPDATES_SQL = """

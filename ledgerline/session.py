@@ -71,6 +71,11 @@ def table_root(spark: SparkSession, root: str | None = None) -> str:
     return root.rstrip("/")
 
 
+def job_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """The folder that holds all runs of ``job``, and the record of which is the latest."""
+    return f"{table_root(spark, root)}/ledgerline/{job}"
+
+
 def new_run_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A fresh folder for one run of ``job``."""
-    return f"{table_root(spark, root)}/ledgerline/{job}/run-{uuid.uuid4().hex[:12]}"
+    return f"{job_folder(spark, job, root)}/run-{uuid.uuid4().hex[:12]}"

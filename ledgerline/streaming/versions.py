@@ -51,11 +51,22 @@ def commit(spark: SparkSession, root: str, batch_id: int, tables: dict[str, Data
     for name, df in tables.items():
         paths[name] = f"{attempt}/{name}"
         df.write.mode("errorifexists").parquet(paths[name])
-    spark.createDataFrame([(batch_id, paths)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{root}/_commits")
+    _record(spark, root, batch_id, paths)
     return paths
 
 
+def _record(spark: SparkSession, root: str, batch_id: int, paths: dict[str, str]) -> None:
+    spark.createDataFrame([(batch_id, paths)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_commits")
+
+
+def publish(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make finished tables the latest version of ``root``, replacing the version before
+    for every reader at once. Until then a stopped load leaves that one in force."""
+    commits = _commits(spark, root)
+    last = commits.agg(F.max("batch_id")).first()[0] if commits is not None else None
+    _record(spark, root, 0 if last is None else last + 1, paths)
+
+
 def read_latest(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """The latest committed version of table ``name`` (empty before any commit)."""
     path = latest_tables(spark, root).get(name)

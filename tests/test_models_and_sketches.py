@@ -43,7 +43,7 @@ def test_recommendations_are_ten_known_products(spark, sf001):
 
 
 def test_forecast_trend_matches_least_squares(spark, sf001):
-    fc = learning.variant_demand_forecast(spark, sf001, horizon=8, history_weeks=26)
+    fc = learning.variant_demand_forecast(spark, sf001, horizon=8, half_life=10.0)
     feeds = Feeds(spark, sf001)
     lines = counted_lines(feeds.order_lines, current_orders(feeds.order_headers).select("order_id", "order_date"),
                           feeds.variants, feeds.products, ["order_date"]).where(F.col("quantity").isNotNull())
@@ -51,16 +51,17 @@ def test_forecast_trend_matches_least_squares(spark, sf001):
         F.sum("quantity").alias("u")).collect()
     last_day = lines.agg(F.max("order_date")).first()[0]
     last = max(r.week for r in weekly if r.week + dt.timedelta(days=6) <= last_day)
-    first = last - dt.timedelta(weeks=25)
+    first = min(r.week for r in weekly)
+    weeks = (last - first).days // 7 + 1
     top = max({r.variant_id for r in weekly}, key=lambda v: sum(r.u for r in weekly if r.variant_id == v))
-    y = np.zeros(26)
+    y = np.zeros(weeks)
     for r in weekly:
         if r.variant_id == top and first <= r.week <= last:
             y[(r.week - first).days // 7] += r.u
-    slope, intercept = np.polyfit(np.arange(26), y, 1)
+    slope, intercept = np.polyfit(np.arange(weeks), y, 1, w=0.5 ** (np.arange(weeks)[::-1] / 20))  # polyfit squares the weights
     got = {r.weeks_ahead: r.forecast_units for r in fc.where(F.col("variant_id") == top).collect()}
     for h in range(1, 9):
-        assert abs(got[h] - max(0.0, intercept + slope * (25 + h))) < 1e-6
+        assert abs(got[h] - max(0.0, intercept + slope * (weeks - 1 + h))) < 1e-6
 
 
 def test_distinct_customer_estimates_are_close(spark, sf01):

@@ -3,6 +3,7 @@ database round trip."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import interchange, programs, warehouse
 from ledgerline.sources.documents import malformed_documents, valid_documents
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import RAW_SCHEMAS, read_table
 from ledgerline.streaming import feeds as streams
 from ledgerline.streaming import versions
 
@@ -106,6 +107,23 @@ def test_an_unreadable_commit_record_stops_the_reader(spark):
         versions.read_latest(spark, root, "t", "id long").collect()
 
 
+def test_hourly_counts_close_with_the_watermark(spark, tmp_path):
+    """The orders are made up for the test."""
+    feed = tmp_path / "feed"
+
+    def arrive(number: int, *orders: tuple[int, str]) -> None:
+        rows = [(order_id, 1, dt.datetime.fromisoformat(at), 1.0, dt.datetime(2024, 1, 9)) for order_id, at in orders]
+        spark.createDataFrame(rows, RAW_SCHEMAS["order_headers"]).coalesce(1).write.parquet(f"{feed}/order_headers-{number}.parquet")
+
+    arrive(1, (1, "2024-01-01T10:05"), (1, "2024-01-01T10:05"), (2, "2024-01-01T10:55"))
+    streams.stream_hourly_orders_with_watermark(spark, str(feed), folder=str(tmp_path / "run"))
+    arrive(2, (3, "2024-01-03T09:00"))  # closes the first hour
+    streams.stream_hourly_orders_with_watermark(spark, str(feed), folder=str(tmp_path / "run"))
+    arrive(3, (4, "2024-01-01T10:10"), (5, "2024-01-05T09:00"))  # order 4 is too late
+    got = streams.stream_hourly_orders_with_watermark(spark, str(feed), folder=str(tmp_path / "run")).collect()
+    assert {(r.hour_start.isoformat(), r.orders) for r in got} == {("2024-01-01T10:00:00", 2), ("2024-01-03T09:00:00", 1)}
+
+
 def test_dedupe_and_alert_streams_emit_each_record_once(spark, sf001):
     feed, files = _pieces(spark, sf001, "order_headers", 3)
     root = tempfile.mkdtemp(prefix="stream-")
