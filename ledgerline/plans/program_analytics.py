@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions.json import json_type_name, leaf_array, leaf_string, leaf_text, object_entries
 from ..functions.text import collapse_space, nfc
-from ..operators.checks import union_all
 from ..sources.documents import current_documents, valid_documents
 from ..sources.tables import Feeds
 from .programs import CURRENT_DOCUMENTS_CTE, _WS, _sql_array, _sql_leaf
@@ -156,20 +155,22 @@ DECLARED_KEYS = {
 DECLARED_ARRAYS = {"document": ["concerts", "works"], "work": ["soloists"]}
 
 
+def _at_level(level: str, objects: F.Column) -> F.Column:
+    return F.transform(objects, lambda obj: F.struct(F.lit(level).alias("level"), obj.alias("obj")))
+
+
 def program_document_key_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys the declared document layout does not expect, and declared leaves
     holding numbers, booleans, objects or arrays, over every parseable
     document (copies included)."""
-    docs = valid_documents(Feeds(spark, base_dir).program_documents).select(
-        "doc_id", "doc")
-    concerts = docs.select("doc_id", F.explode(leaf_array("doc", "concerts")).alias("obj"))
-    works = docs.select("doc_id", F.explode(leaf_array("doc", "works")).alias("obj"))
-    soloists = works.select("doc_id", F.explode(leaf_array("obj", "soloists")).alias("obj"))
-    levels = {"document": docs.select("doc_id", F.col("doc").alias("obj")), "concert": concerts,
-              "work": works, "soloist": soloists}
-    entries = union_all([
-        frame.select("doc_id", F.lit(level).alias("level"), F.explode(object_entries("obj")).alias("key", "value"))
-        for level, frame in levels.items()])
+    docs = valid_documents(Feeds(spark, base_dir).program_documents)
+    works = leaf_array("doc", "works")
+    levels = {"document": F.array("doc"), "concert": leaf_array("doc", "concerts"), "work": works,
+              "soloist": F.flatten(F.array_compact(F.transform(works, lambda work: leaf_array(work, "soloists"))))}
+    # The objects of all levels come from one row, so that a body is parsed once.
+    objects = F.flatten(F.array_compact(F.array(*[_at_level(level, found) for level, found in levels.items()])))
+    entries = docs.select("doc_id", F.inline(objects)).select(
+        "doc_id", "level", F.explode(object_entries("obj")).alias("key", "value"))
     declared = F.lit(False)
     as_array = F.lit(False)
     for level, keys in DECLARED_KEYS.items():

@@ -18,8 +18,8 @@ from ..functions.json import leaf_array, leaf_text
 from ..functions.text import code_points, cut
 from ..operators.checks import union_all
 from ..operators.numbering import number_rows, running_offsets
-from ..session import new_run_folder
-from ..sources.documents import current_documents, malformed_documents
+from ..session import materialize, new_run_folder
+from ..sources.documents import current_documents, malformed_documents, newest_copies, parse_documents
 from ..sources.tables import Feeds
 from .warehouse import write_table
 
@@ -95,7 +95,12 @@ def placed_rows(docs: DataFrame) -> DataFrame:
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:
-    """Flat rows numbered 1..N (SerialNo) by document id, then concert, work and
+    """Numbered flat rows of the current documents. They are parsed once and stored."""
+    return numbered_rows(materialize(current_documents(docs)))
+
+
+def numbered_rows(cur: DataFrame) -> DataFrame:
+    """Flat rows of parsed documents with distinct ``id``, numbered 1..N (SerialNo) by document id, then concert, work and
     soloist position.
 
     The rows of one document are consecutive in that order, so only documents
@@ -104,7 +109,6 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     inside the document (concert x soloists-per-concert + soloists of earlier
     works + soloist). The flat rows themselves are never sorted or shuffled.
     """
-    cur = current_documents(docs)
     sizes = _soloist_counts(leaf_array("doc", "works"))
     concerts = F.coalesce(F.size(leaf_array("doc", "concerts")), F.lit(0))
     per_doc = F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, b: a + b), F.lit(0))
@@ -127,13 +131,21 @@ def flatten_program_documents(spark: SparkSession, base_dir: str, target: str |
     table of the same run."""
     folder = target or new_run_folder(spark, "flatten_program_documents")
     docs = Feeds(spark, base_dir).program_documents
-    write_table(_quarantine_rows(docs), f"{folder}/program_document_quarantine")
-    return write_table(flatten_documents(docs), f"{folder}/program_organization")
+    # Parsed and stored once, for the quarantine, the offsets and the rows.
+    parsed = materialize(parse_documents(docs.withColumn("body_length", _body_length())).drop("body"))
+    write_table(parsed.where("NOT is_object").select(*QUARANTINE_COLUMNS), f"{folder}/program_document_quarantine")
+    return write_table(numbered_rows(newest_copies(parsed.where("is_object"))), f"{folder}/program_organization")
+
+
+QUARANTINE_COLUMNS = ["doc_id", "source_file", "received_at", "body_length"]
+
+
+def _body_length() -> F.Column:
+    return code_points("body").cast("int")
 
 
 def _quarantine_rows(docs: DataFrame) -> DataFrame:
-    return malformed_documents(docs).select(
-        "doc_id", "source_file", "received_at", code_points("body").cast("int").alias("body_length"))
+    return malformed_documents(docs).withColumn("body_length", _body_length()).select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_malformed_program_documents(spark: SparkSession, base_dir: str,

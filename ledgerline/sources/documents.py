@@ -60,16 +60,20 @@ def malformed_documents(docs: DataFrame) -> DataFrame:
     return _keep(docs, False).drop("doc")
 
 
-def current_documents(docs: DataFrame, id_text=None) -> DataFrame:
-    """Parseable documents, one per document id: the copy with the greatest
+def current_documents(docs: DataFrame) -> DataFrame:
+    """Parseable documents, one per document id, see ``newest_copies``."""
+    return newest_copies(valid_documents(docs))
+
+
+def newest_copies(parsed: DataFrame) -> DataFrame:
+    """Of parsed documents, one per document id: the copy with the greatest
     received_at, then the greatest doc_id. Documents without an id form one
     group. Adds ``id``.
 
     The choice is a ``max_by`` aggregation, so copies (and the whole group of
     documents lacking an id) are combined map-side before the shuffle.
     """
-    parsed = valid_documents(docs)
-    keyed = parsed.withColumn("id", id_text if id_text is not None else leaf_text("doc", "id"))
+    keyed = parsed.withColumn("id", leaf_text("doc", "id"))
     latest = keyed.groupBy("id").agg(F.max_by(
         F.struct("doc_id", "received_at", "source_file", "doc"),
         F.struct("received_at", "doc_id")).alias("_latest"))
