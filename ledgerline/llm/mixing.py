@@ -63,9 +63,9 @@ def pfair_frame(slots: Mapping[str, int], frame: int) -> list[tuple[str, int, in
 
 
 def text_volumes(docs: DataFrame) -> DataFrame:
-    """Characters of each source, by part: a hash of the document's id and length.
-    Every row counts one more, so that empty texts take room too."""
-    return (docs.select("source", part_of("doc_id"), chars_of("text"))
+    """Characters of each source, by part. Every row counts one more, so that empty
+    texts take room too."""
+    return (docs.select("source", part_of(F.xxhash64("doc_id")), chars_of("text"))
             .groupBy("source", "part").agg(F.sum("chars").alias("chars")))
 
 
@@ -73,9 +73,11 @@ def chars_of(text: str) -> Column:
     return (F.length(whole_text(text)) + 1).cast("long").alias("chars")
 
 
-def part_of(doc_id: str) -> Column:
+def part_of(draw: Column) -> Column:
+    """Ranges of the hash that orders a source's rows. As parts follow each other in that
+    order, their number doesn't change any row's place."""
     parts = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(doc_id), F.lit(parts)).alias("part")
+    return F.floor((draw / 2.0 ** 64 + 0.5) * parts).alias("part")
 
 
 def flattened_weights(volumes: DataFrame, power: float = FLATTENING, most: int = MOST_SOURCES) -> dict[str, float]:
@@ -121,14 +123,14 @@ def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None, keep:
 
     # Running lengths within parts of a source, so that a large source isn't one task.
     rows = classed(docs.select(F.struct(*keep).alias("row"), F.col("source"), F.col("doc_id").alias("id"),
-                               part_of("doc_id"), chars_of("text")))
-    before = Window.partitionBy("known", "part").orderBy("id", "chars").rowsBetween(Window.unboundedPreceding, -1)
-    running = rows.withColumn("place", F.coalesce(F.sum("chars").over(before), F.lit(0)))
-    lengths = classed(volumes).groupBy("known", "part").agg(F.ceil(F.sum("chars") / block_chars).alias("blocks"))
+                               F.xxhash64("doc_id").alias("draw"), chars_of("text")).withColumn("part", part_of(F.col("draw"))))
+    before = Window.partitionBy("known", "part").orderBy("draw", "id", "chars").rowsBetween(Window.unboundedPreceding, -1)
+    running = rows.withColumn("within", F.coalesce(F.sum("chars").over(before), F.lit(0)))
+    lengths = classed(volumes).groupBy("known", "part").agg(F.sum("chars").alias("chars"))
     earlier = Window.partitionBy("known").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    first = lengths.select("known", "part", F.coalesce(F.sum("blocks").over(earlier), F.lit(0)).alias("first"))
-    blocks = running.join(first, ["known", "part"]).withColumn(
-        "block", F.col("first") + F.floor(F.col("place") / block_chars))
+    first = lengths.select("known", "part", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("first"))
+    blocks = (running.join(first, ["known", "part"]).withColumn("place", F.col("first") + F.col("within"))
+              .withColumn("block", F.floor(F.col("place") / block_chars)))
 
     share, block = F.col("share"), F.col("block")
     return (blocks.join(shares, "known").withColumn("turn", block % share).join(taken, ["known", "turn"])

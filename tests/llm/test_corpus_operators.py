@@ -113,6 +113,31 @@ def test_the_mix_keeps_every_row(table, odd_rows):
     assert mixing.mix_sources(table([])).count() == 0
 
 
+@pytest.fixture
+def shuffle_partitions(spark):
+    """Sets the number of shuffle partitions until the test ends."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    yield lambda number: spark.conf.set(key, number)
+    spark.conf.set(key, before)
+
+
+def test_shares_hold_in_characters(table, shuffle_partitions):
+    docs = table([(i, "x" * (20 + i % 60)) for i in range(1500)], source=lambda i: "small" if i % 10 == 0 else "large")
+    plans = []
+    for number in (3, 40):
+        shuffle_partitions(number)
+        planned = mixing.schedule(docs, {"small": 1, "large": 1}, ("doc_id", "source", "text"), block_chars=1000, frame=60)
+        plans.append(sorted((r["slot"], r["place"], r["row"]["doc_id"], r["row"]["source"], len(r["row"]["text"]) + 1) for r in planned.collect()))
+    assert plans[0] == plans[1]
+    last = max(slot for slot, _, _, source, _ in plans[0] if source == "small")
+    share = mixing.slots_per_frame({"small": 1, "large": 1, "rest": 1}, 60)["small"] / 60
+    for source in ("small", "large"):
+        for now in range(last):
+            done = sum(chars for slot, _, _, name, chars in plans[0] if name == source and slot <= now)
+            assert abs(done - (now + 1) * share * 1000) < 1000 + 80
+
+
 def test_empty_tables(table):
     empty = table([])
     assert repeated_passages.cut_repeats(empty).count() == 0
