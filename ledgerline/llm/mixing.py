@@ -12,9 +12,15 @@ by arithmetic and one small join. Nothing is simulated over the data. Once a
 source has run out, its slots stay empty and the others keep their proportions.
 A document longer than a block takes the slots of all the blocks it fills.
 
+Sources too small for whole slots share one class, whose weight is the sum of theirs.
+Inside it a source's text is stretched by the class's weight over its own, so that it
+comes up at its own pace, within about one document of its exact share. As its first
+document's place is drawn from its name, small sources don't all begin at once. This
+takes a join for any number of sources.
+
 Every row is kept, once. Null texts count as empty, null sources are a source of
-their own, and equal rows take neighbouring places. Sources without a weight share
-the frame's remaining class. An empty table gives an empty result.
+their own, and equal rows take neighbouring places. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -30,7 +36,7 @@ from .common import read_corpus, unpacked, whole_text
 
 BLOCK_CHARS = 100_000
 FRAME_SLOTS = 4096
-MOST_SOURCES = 256
+LEAST_SLOTS = 16
 FLATTENING = 0.5
 
 
@@ -62,11 +68,16 @@ def pfair_frame(slots: Mapping[str, int], frame: int) -> list[tuple[str, int, in
     return taken
 
 
+def name_of(source: Column) -> Column:
+    """A key for each source, null among them."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("null"))
+
+
 def text_volumes(docs: DataFrame) -> DataFrame:
     """Characters of each source, by part. Every row counts one more, so that empty
     texts take room too."""
-    return (docs.select("source", part_of(F.xxhash64("doc_id")), chars_of("text"))
-            .groupBy("source", "part").agg(F.sum("chars").alias("chars")))
+    return (docs.select(name_of(F.col("source")).alias("name"), part_of(F.xxhash64("doc_id")), chars_of("text"))
+            .groupBy("name", "part").agg(F.sum("chars").alias("chars")))
 
 
 def chars_of(text: str) -> Column:
@@ -80,12 +91,10 @@ def part_of(draw: Column) -> Column:
     return F.floor((draw / 2.0 ** 64 + 0.5) * parts).alias("part")
 
 
-def flattened_weights(volumes: DataFrame, power: float = FLATTENING, most: int = MOST_SOURCES) -> dict[str, float]:
-    """A weight for each of the ``most`` largest sources: its volume to the given
-    power, which lifts small sources and holds back a dominant one."""
-    largest = (volumes.where("source IS NOT NULL").groupBy("source").agg(F.sum("chars").alias("chars"))
-               .orderBy(F.desc("chars"), "source").limit(most).collect())
-    return {row["source"]: row["chars"] ** power for row in largest}
+def flattened_weights(volumes: DataFrame, power: float = FLATTENING) -> DataFrame:
+    """A weight for each source: its volume to the given power, which lifts small
+    sources and holds back a dominant one."""
+    return volumes.groupBy("name").agg(F.pow(F.sum("chars"), F.lit(power)).alias("weight"))
 
 
 def lookup(spark: SparkSession, **columns: list) -> DataFrame:
@@ -95,41 +104,52 @@ def lookup(spark: SparkSession, **columns: list) -> DataFrame:
     return F.broadcast(spark.range(rows).select(*(F.element_at(F.lit(v), place).alias(k) for k, v in columns.items())))
 
 
-def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None, keep: Sequence[str] = ("*",),
+def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None, keep: Sequence[str] = ("*",),
              block_chars: int = BLOCK_CHARS, frame: int = FRAME_SLOTS) -> DataFrame:
     """The rows (their columns ``keep`` as the struct ``row``) with their ``block``
     within the source, its ``release`` and ``deadline``, the ``slot`` it takes, and
-    their ``place`` within the source.
+    their ``place`` within the source. For the small sources that share a class, block
+    and place are those within the class.
 
-    ``weights`` maps fewer sources than the frame has slots to positive numbers; by
-    default they come from ``flattened_weights``. All other sources, null among them,
-    share one class whose weight is the smallest one given.
+    ``weights`` maps fewer sources than the frame has slots to positive numbers, and all
+    other sources share a class whose weight is the smallest one given. By default every
+    source has its weight from ``flattened_weights``, and those that come to fewer than
+    ``LEAST_SLOTS`` slots share the class.
     """
     spark = docs.sparkSession
     volumes = materialize(text_volumes(docs))
-    weights = dict(weights if weights is not None else flattened_weights(volumes))
-    if any(w <= 0 for w in weights.values()) or len(weights) >= frame:
+    flat = flattened_weights(volumes)
+    if weights is None:
+        total = flat.agg(F.sum("weight")).first()[0] or 0.0
+        own = {row["name"]: row["weight"] for row in flat.where(F.col("weight") * frame >= LEAST_SLOTS * total).collect()}
+    else:
+        own = {"null" if source is None else f"={source}": w for source, w in weights.items()}
+    if any(w <= 0 for w in own.values()) or len(own) >= frame:
         raise ValueError("weights must be positive and fewer than the frame's slots")
-    classes = {f"={source}": w for source, w in weights.items()} | {"rest": min(weights.values(), default=1.0)}
+    shared = flat.where(~F.col("name").isin(list(own))).agg(F.sum("weight")).first()[0] or 0.0
+    least = min(own.values(), default=1.0)
+    classes = own | {"rest": shared or least if weights is None else least}
     slots = slots_per_frame(classes, frame)
     names, turns, slot_numbers = (list(x) for x in zip(*pfair_frame(slots, frame)))
     shares = lookup(spark, known=list(slots), share=list(slots.values()))
     taken = lookup(spark, known=names, turn=turns, at=slot_numbers)
-
-    def classed(rows: DataFrame) -> DataFrame:
-        named = F.concat(F.lit("="), F.col("source").cast("string"))
-        return (rows.join(shares.select(F.col("known").alias("name")), named == F.col("name"), "left")
-                .withColumn("known", F.coalesce("name", F.lit("rest"))).drop("name", "source"))
+    # The class has whole slots; the stretch makes up for what rounding gave or took.
+    rounding = slots["rest"] * sum(classes.values()) / (frame * classes["rest"])
 
     # Running lengths within parts of a source, so that a large source isn't one task.
-    rows = classed(docs.select(F.struct(*keep).alias("row"), F.col("source"), F.col("doc_id").alias("id"),
-                               F.xxhash64("doc_id").alias("draw"), chars_of("text")).withColumn("part", part_of(F.col("draw"))))
-    before = Window.partitionBy("known", "part").orderBy("draw", "id", "chars").rowsBetween(Window.unboundedPreceding, -1)
+    rows = docs.select(F.struct(*keep).alias("row"), name_of(F.col("source")).alias("name"), F.col("doc_id").alias("id"),
+                       F.xxhash64("doc_id").alias("draw"), chars_of("text")).withColumn("part", part_of(F.col("draw")))
+    before = Window.partitionBy("name", "part").orderBy("draw", "id", "chars").rowsBetween(Window.unboundedPreceding, -1)
     running = rows.withColumn("within", F.coalesce(F.sum("chars").over(before), F.lit(0)))
-    lengths = classed(volumes).groupBy("known", "part").agg(F.sum("chars").alias("chars"))
-    earlier = Window.partitionBy("known").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    first = lengths.select("known", "part", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("first"))
-    blocks = (running.join(first, ["known", "part"]).withColumn("place", F.col("first") + F.col("within"))
+    earlier = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = (volumes.select("name", "part", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("first"))
+             .join(flat, "name").join(shares.select(F.col("known").alias("name"), "known"), "name", "left")
+             .select("name", "part", "first", F.coalesce("known", F.lit("rest")).alias("known"),
+                     F.when(F.col("known").isNull(), shared * rounding / F.col("weight")).alias("stretch")))
+    place = F.col("first") + F.col("within")
+    start = F.xxhash64("name") / 2.0 ** 64 + 0.5
+    blocks = (running.join(first, ["name", "part"])
+              .withColumn("place", F.coalesce(F.floor((place + start * F.col("chars")) * F.col("stretch")), place))
               .withColumn("block", F.floor(F.col("place") / block_chars)))
 
     share, block = F.col("share"), F.col("block")
@@ -139,9 +159,9 @@ def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None, keep:
                     (F.floor(block / share) * frame + F.col("at")).alias("slot"), "place"))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """All rows with their own columns, in the order of the mix."""
-    return unpacked(schedule(docs, weights).orderBy("slot", "place"))
+    return unpacked(schedule(docs, weights).orderBy("slot", "place", "row.doc_id"))
 
 
 def source_schedule(spark: SparkSession, base_dir: str) -> DataFrame:

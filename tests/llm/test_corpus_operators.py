@@ -138,6 +138,22 @@ def test_shares_hold_in_characters(table, shuffle_partitions):
             assert abs(done - (now + 1) * share * 1000) < 1000 + 80
 
 
+def test_every_source_has_its_own_weight(table):
+    source = lambda i: [None, "large", f"site{i % 400}"][i % 3]
+    docs = table([(i, "x" * 50) for i in range(3000)], source=source)
+    planned = mixing.schedule(docs, keep=("source",), block_chars=100).collect()
+    volumes = Counter(source(i) for i in range(3000))
+    total = sum((51 * n) ** 0.5 for n in volumes.values())
+    slots = {name: sorted(r["slot"] for r in planned if r["row"]["source"] == name) for name in volumes}
+    for name, count in volumes.items():
+        share = (51 * count) ** 0.5 / total
+        for now in range(0, min(500, int(51 * count / share / 100)), 20):
+            done = 51 * sum(slot <= now for slot in slots[name])
+            assert abs(done - (now + 1) * share * 100) < 100 + 51
+    small = 51 * sum(slot < 250 for name in volumes if name not in (None, "large") for slot in slots[name])
+    assert abs(small / 25_000 - (1 - 2 * 51_000 ** 0.5 / total)) < 0.05
+
+
 def test_empty_tables(table):
     empty = table([])
     assert repeated_passages.cut_repeats(empty).count() == 0
