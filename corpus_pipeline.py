@@ -1,7 +1,8 @@
 """From raw documents to token ids, in five stages.
 
 Toxic documents go, then exact copies, then near copies. What stays is interleaved so
-that every stretch keeps the sources' target weights, and is encoded in that order.
+that every stretch keeps the sources' target weights, and is encoded in that order. Sorting
+the result by ``position`` and ``doc_id`` restores it, however the files are read.
 Each stage's result is stored before the next one reads it, so a lost executor never
 costs more than one stage.
 """
@@ -30,12 +31,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return mixing.mix_sources(docs)
+    return mixing.mix_with_positions(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    coded = sentencepiece_codec.encode_texts(docs.select("doc_id", "source", "text"), sentencepiece_codec.read_model())
-    return coded.select("row.doc_id", "row.source", "ids")
+    texts = docs.select("doc_id", "source", "position", "text")
+    coded = sentencepiece_codec.encode_texts(texts, sentencepiece_codec.read_model())
+    return coded.select("row.doc_id", "row.source", "row.position", "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [

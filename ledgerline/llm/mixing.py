@@ -164,6 +164,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     return unpacked(schedule(docs, weights).orderBy("slot", "place", "row.doc_id"))
 
 
+def mix_with_positions(docs: DataFrame) -> DataFrame:
+    """The same with a column ``position``. Stored files may be read in any order; sorting
+    by position and document id restores the mix."""
+    mixed = schedule(docs).orderBy("slot", "place", "row.doc_id")
+    return mixed.select("row.*", F.struct("slot", "place").alias("position"))
+
+
 def source_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each stored document's block comes up in the mix."""
     planned = schedule(read_corpus(spark, base_dir), keep=("doc_id", "source"))

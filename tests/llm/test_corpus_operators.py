@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm import exact_dedup, mixing, near_duplicates, repeated_passages
 
 
@@ -154,6 +155,14 @@ def test_every_source_has_its_own_weight(table):
     assert abs(small / 25_000 - (1 - 2 * 51_000 ** 0.5 / total)) < 0.05
 
 
+def test_encoded_documents_keep_their_place_in_the_mix(spark, table):
+    docs = table([(i, "some text " * 40) for i in range(400)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
+    encoded = corpus_pipeline.encode(spark, mixed.repartition(7, "doc_id"), "")
+    restored = [r["doc_id"] for r in encoded.orderBy("position", "doc_id").collect()]
+    assert restored == [r["doc_id"] for r in mixed.collect()] == [r["doc_id"] for r in mixing.mix_sources(docs).collect()]
+
+
 def test_empty_tables(table):
     empty = table([])
     assert repeated_passages.cut_repeats(empty).count() == 0
