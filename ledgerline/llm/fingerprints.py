@@ -48,9 +48,8 @@ def units_of(sentence: Column) -> Column:
 
 def ends_piece(units: Column, at: Column) -> Column:
     """Whether the hash of the three units up to this place makes it a cut."""
-    seen = F.least(at, F.lit(3))
     one_in = F.when(F.length(F.get(units, at - 1)) == 1, CHARS_A_PIECE).otherwise(WORDS_A_PIECE)
-    return (at == F.size(units)) | (F.pmod(F.xxhash64(F.slice(units, at - seen + 1, seen)), one_in) == 0)
+    return (at == F.size(units)) | (F.pmod(F.xxhash64(*(F.get(units, at - back) for back in (3, 2, 1))), one_in) == 0)
 
 
 def piece_hashes(units: Column) -> Column:
