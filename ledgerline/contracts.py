@@ -3,8 +3,7 @@
 A contract is a Spark schema plus what Spark's Parquet tables do not
 enforce themselves: declared text widths, required columns, the primary
 key, references to parent tables and an identity column. Jobs use contracts
-to create empty tables, conform loaded rows to the warehouse types, check
-rows against the declared rules and describe tables as data.
+to create empty tables and conform loaded rows to the warehouse types.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .functions.money import cents_half_even
-from .functions.text import code_points
-from .operators.checks import union_all
 
 
 @dataclass(frozen=True)
@@ -149,31 +146,3 @@ def conform_schema(df: DataFrame, contract: TableContract) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(fld.dataType).alias(spec.name))
     return df.select(*cols)
-
-
-def check_columns(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Rows breaking a column rule: a required column that is NULL, or text
-    longer (in code points) than its width. One row per (column, issue, value)
-    with the number of rows holding it."""
-    parts = []
-    for spec in contract.columns:
-        if spec.required:
-            parts.append(df.where(F.col(spec.name).isNull()).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
-                         .where(F.col("row_count") > 0).select(
-                F.lit(contract.name).alias("table_name"), F.lit(spec.name).alias("column_name"),
-                F.lit("null").alias("issue"), F.lit(None).cast("string").alias("value"), "row_count"))
-        if spec.width:
-            parts.append(df.where(code_points(spec.name) > spec.width).groupBy(spec.name).agg(
-                F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(contract.name).alias("table_name"), F.lit(spec.name).alias("column_name"),
-                F.lit("too_long").alias("issue"), F.col(spec.name).cast("string").alias("value"), "row_count"))
-    return union_all(parts)
-
-
-def describe_columns(spark: SparkSession, contract: TableContract) -> DataFrame:
-    """The contract as rows: ColumnName, DataType, MaxLength, IsNullable,
-    IsIdentity, ColumnID."""
-    rows = [(c.name, c.type, c.width, not c.required, c.name == contract.identity, i + 1)
-            for i, c in enumerate(contract.columns)]
-    return spark.createDataFrame(rows, "ColumnName string, DataType string, MaxLength int, IsNullable boolean, "
-                                       "IsIdentity boolean, ColumnID int")

@@ -23,12 +23,11 @@ def _work_elements(docs: DataFrame, expand=F.explode) -> DataFrame:
 
 
 def dedupe_program_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per document id (string ids only; others form the NULL group):
-    the copy kept, the number of copies and of distinct bodies. Bodies are
+    """One row per document id (those without one form the NULL group): the copy kept, the number of copies and of distinct bodies. Bodies are
     compared in a first aggregation per (id, body), so each id's copies are
     combined map-side before any group is formed."""
     parsed = valid_documents(Feeds(spark, base_dir).program_documents)
-    keyed = parsed.select(leaf_string("doc", "id").alias("id"), "doc_id", "received_at", "body")
+    keyed = parsed.select(leaf_text("doc", "id").alias("id"), "doc_id", "received_at", "body")
     per_body = keyed.groupBy("id", "body").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.struct("received_at", "doc_id")).alias("_latest"))
     per_id = per_body.groupBy("id").agg(
@@ -45,8 +44,8 @@ parseable AS (
     WHERE json_type(t) = 'OBJECT'
 )"""
 
-DEDUPE_PROGRAM_DOCUMENTS_SQL = "WITH " + _PARSEABLE_CTE + """
-SELECT CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN json_extract_string(j, '$.id') END AS id,
+DEDUPE_PROGRAM_DOCUMENTS_SQL = "WITH " + _PARSEABLE_CTE + f"""
+SELECT {_sql_leaf('j', 'id')} AS id,
        arg_max(doc_id, (received_at, doc_id)) AS kept_doc_id, count(*) AS copies,
        count(DISTINCT body) AS distinct_bodies
 FROM parseable GROUP BY 1

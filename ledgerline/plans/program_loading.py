@@ -15,9 +15,10 @@ from ..functions.text import cut
 from ..operators.checks import union_all
 from ..operators.numbering import number_rows
 from ..session import materialize, new_run_folder
-from ..sources.documents import current_documents, read_array_lines
+from ..sources.documents import current_documents, parse_elements
+from ..sources.json_arrays import read_json_arrays
 from ..sources.tables import Feeds
-from .programs import CURRENT_DOCUMENTS_CTE, _sql_array, _sql_leaf
+from .programs import CURRENT_DOCUMENTS_CTE, _sql_array, _sql_leaf, soloist_counts
 from .warehouse import write_table
 
 
@@ -31,30 +32,44 @@ def open_or_create(spark: SparkSession, path: str) -> DataFrame:
         return create_table(spark, PROGRAM_FILE_ROWS, path)
 
 
+def _size(key: str) -> F.Column:
+    return F.coalesce(F.size(leaf_array("doc", key)), F.lit(0)).alias(key)
+
+
 def append_program_files(spark: SparkSession, files: str, table: str, only: DataFrame | None = None) -> DataFrame:
-    """Append the documents of JSON files (see ``read_array_lines``) to ``table`` and return it.
+    """Append the documents of JSON files (see ``read_json_arrays``) to ``table`` and return it.
 
     Files that the table holds already are skipped, so loading the same folder again
     changes nothing. New rows are numbered by file name and place in the file, from the
     table's highest number on. ``only`` limits the load to its ``source_file`` values.
     """
     loaded = open_or_create(spark, table)
-    docs = read_array_lines(spark, files).join(loaded.select("source_file").distinct(), "source_file", "left_anti")
+    docs = read_json_arrays(spark, files).join(loaded.select("source_file").distinct(), "source_file", "left_anti")
     if only is not None:
         docs = docs.join(only, "source_file", "left_semi")
-    size = lambda key: F.coalesce(F.size(leaf_array("doc", key)), F.lit(0)).alias(key)
-    rows = docs.select(
-        "source_file", "file_order", cut(leaf_text("doc", "season"), 8).alias("Season"),
+    rows = parse_elements(docs, "element").select(
+        "source_file", "file", "position", cut(leaf_text("doc", "season"), 8).alias("Season"),
         cut(leaf_text("doc", "orchestra"), 50).alias("OrchestraName"), cut(leaf_text("doc", "programID"), 6).alias("ProgramID"),
-        cut(leaf_text("doc", "id"), 100).alias("ID"), size("concerts"), size("works"))
+        cut(leaf_text("doc", "id"), 100).alias("ID"), _size("concerts"), _size("works"))
     last = loaded.agg(F.coalesce(F.max("program_no"), F.lit(0))).first()[0]
-    numbered = number_rows(rows, ["source_file", "file_order"], "program_no", start=last + 1)
+    numbered = number_rows(rows, ["source_file", "file", "position"], "program_no", start=last + 1)
     first = numbered.groupBy("source_file").agg(F.min("program_no").alias("first_no"))
     placed = numbered.join(first, "source_file").withColumn("file_pos", (F.col("program_no") - F.col("first_no")).cast("int"))
     placed.select(*PROGRAM_FILE_ROWS.schema.names).write.mode("append").parquet(table)
     return spark.read.schema(PROGRAM_FILE_ROWS.schema).parquet(table)
 
 
+def read_program_archives(spark: SparkSession, files: str) -> DataFrame:
+    """The programs in JSON files of any size and layout (see ``read_json_arrays``), one row
+    each: where it stands, its leaves at full length, and how many concerts, works and
+    soloists it lists."""
+    docs = parse_elements(read_json_arrays(spark, files), "element")
+    soloists = F.aggregate(soloist_counts(leaf_array("doc", "works")), F.lit(0), lambda total, count: total + count)
+    leaves = {"season": "season", "orchestra": "orchestra", "program_id": "programID", "id": "id"}
+    return docs.select("source_file", "position", *[leaf_text("doc", key).alias(name) for name, key in leaves.items()],
+                       _size("concerts"), _size("works"), F.coalesce(soloists, F.lit(0)).alias("soloists"))
+
+
 # Key columns of each table, and its references: (columns, parent table).
 CONCERT_WAREHOUSE_KEYS = {
     "program": (["program_key"], []),

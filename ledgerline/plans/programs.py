@@ -1,5 +1,5 @@
 """Concert-program documents: flatten nested JSON into one wide table,
-profile and describe it, and normalise it into Concert, Program, Work,
+profile it, and normalise it into Concert, Program, Work,
 Soloist and Movement tables with their constraint violations.
 
 Documents are parsed once into variants and expanded with ``posexplode``
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.json import leaf_array, leaf_text
 from ..functions.text import code_points, cut
@@ -56,7 +55,7 @@ def _names(level: str) -> list[str]:
     return [name for name, _, lvl, _ in FLAT_COLUMNS if lvl == level]
 
 
-def _soloist_counts(works: F.Column) -> F.Column:
+def soloist_counts(works: F.Column) -> F.Column:
     """Soloist count of every work element (0 when missing or not an array)."""
     return F.transform(works, lambda w: F.coalesce(F.size(F.try_variant_get(w, "$.soloists", "array<variant>")),
                                                    F.lit(0)))
@@ -109,7 +108,7 @@ def numbered_rows(cur: DataFrame) -> DataFrame:
     inside the document (concert x soloists-per-concert + soloists of earlier
     works + soloist). The flat rows themselves are never sorted or shuffled.
     """
-    sizes = _soloist_counts(leaf_array("doc", "works"))
+    sizes = soloist_counts(leaf_array("doc", "works"))
     concerts = F.coalesce(F.size(leaf_array("doc", "concerts")), F.lit(0))
     per_doc = F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, b: a + b), F.lit(0))
     counted = cur.select(F.col("id").alias("_doc_key"), (concerts * per_doc).cast("long").alias("_rows"))
@@ -185,20 +184,6 @@ def profile_flat_program_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     return null_profile(flat)
 
 
-def describe_flat_program_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Column catalogue of the flat program table: type, declared width,
-    nullability and position, taken from the flat table's schema."""
-    flat = _flat_unnumbered(spark, base_dir).select(F.lit(1).cast("bigint").alias("SerialNo"), *FLAT_NAMES[1:])
-    widths = {name: width for name, width, _, _ in FLAT_COLUMNS}
-    rows = [(f.name, f.dataType.simpleString(), widths.get(f.name), f.name != "SerialNo", False, i + 1)
-            for i, f in enumerate(flat.schema.fields)]
-    schema = T.StructType([
-        T.StructField("ColumnName", T.StringType()), T.StructField("DataType", T.StringType()),
-        T.StructField("MaxLength", T.IntegerType()), T.StructField("IsNullable", T.BooleanType()),
-        T.StructField("IsIdentity", T.BooleanType()), T.StructField("ColumnID", T.IntegerType())])
-    return spark.createDataFrame(rows, schema)
-
-
 CONCERT_COLUMNS = ["Season", "OrchestraName", "ConcertDate", "ConcertEventType", "ConcertVenue",
                    "ConcertLocation", "ConcertTime", "IntervalOrNot"]
 
@@ -410,14 +395,6 @@ WHERE coalesce(json_type(t), '') <> 'OBJECT'
 
 """
 
-DESCRIBE_FLAT_PROGRAM_COLUMNS_SQL = "SELECT * FROM (VALUES " + ", ".join(
-    f"('{name}', '{'bigint' if name == 'SerialNo' else 'string'}', "
-    f"{'CAST(NULL AS INTEGER)' if name == 'SerialNo' else dict((c[0], c[1]) for c in FLAT_COLUMNS)[name]}, "
-    f"{'false' if name == 'SerialNo' else 'true'}, false, {i + 1})"
-    for i, name in enumerate(FLAT_NAMES)) + \
-    ") AS t(ColumnName, DataType, MaxLength, IsNullable, IsIdentity, ColumnID)"
-
-
 def _normalize_sql() -> str:
     concert_cols = ", ".join(CONCERT_COLUMNS)
     parts = [

@@ -9,10 +9,10 @@ would keep the hash from being the second element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import leaf_text
+from ..functions.json import leaf_text, with_parsed
 from ..functions.text import trim_space
 
 
@@ -20,7 +20,7 @@ def _parse_once(docs: DataFrame) -> DataFrame:
     """Parse every body once into ``_wrapped``, an array of the body and its hash."""
     trimmed = trim_space("body")
     wrapped = F.concat(F.lit("["), trimmed, F.lit(',"'), _mark(), F.lit('"]'))
-    return docs.withColumn("_wrapped", F.try_parse_json(wrapped)).withColumn("_opens", trimmed.startswith("{"))
+    return with_parsed(docs, "_wrapped", wrapped).withColumn("_opens", trimmed.startswith("{"))
 
 
 def _mark() -> Column:
@@ -81,43 +81,8 @@ def newest_copies(parsed: DataFrame) -> DataFrame:
                          "_latest.doc")
 
 
-def read_json_documents(spark, path: str, array_files: bool = False) -> DataFrame:
-    """Program documents from JSON files, in the feed's shape (doc_id,
-    source_file, received_at, body).
-
-    JSON Lines files (one document per line) are split across tasks like any
-    text file, which is the layout to use for large feeds. With
-    ``array_files``, each file holds one JSON array of documents; such a file
-    is necessarily read whole by one task and its elements are expanded.
-    ``received_at`` is the file's modification time; ``doc_id`` is unique
-    within the load.
-    """
-    meta = [F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")]
-    if array_files:
-        files = spark.read.text(path, wholetext=True).select("value", *meta)
-        # a file that is malformed or too large for one value stops the load
-        elements = F.variant_get(F.parse_json("value"), "$", "array<variant>")
-        rows = files.select("source_file", "received_at", F.explode(elements).alias("_doc")).select(
-            "source_file", "received_at", F.to_json("_doc").alias("body"))
-    else:
-        rows = (spark.read.text(path).select(F.col("value").alias("body"), *meta)
-                .where(F.length(F.trim("body")) > 0))
-    return rows.select(F.monotonically_increasing_id().alias("doc_id"), "source_file", "received_at", "body")
-
-
-def read_array_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Documents of JSON files that hold one array each, with every element on a line of
-    its own: ``source_file``, ``doc`` (the parsed element) and ``file_order``, which
-    sorts a file's elements as they stand in it.
-
-    Files are stored as ``<root>/source_file=<name>/<any name>``. A line is read by itself,
-    so a file of any size is split across tasks. A line that isn't one element stops the load.
-    """
-    lines = spark.read.schema("value string, source_file string").text(root)
-    # A task reads a block of a file from top to bottom, so its row ids rise with the lines.
-    placed = lines.select("source_file", F.trim("value").alias("line"), F.struct(
-        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("file_order"))
-    element = F.regexp_replace("line", r"^\[|,$|\]$", "")
-    return (placed.where(~F.col("line").isin("[", "]", "[]", ""))
-            .select("source_file", "file_order", F.parse_json(element).alias("doc")))
+def parse_elements(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with ``doc``, the parsed object in column ``text``. Malformed text stops the job."""
+    parsed = with_parsed(rows, "doc", F.col(text))
+    return parsed.withColumn("doc", F.when(F.col("doc").isNotNull(), F.col("doc")).otherwise(
+        F.raise_error(F.concat(F.lit("malformed JSON: "), F.left(text, F.lit(100))))))

@@ -1,4 +1,4 @@
-"""Table contracts and the JSON file source."""
+"""Table contracts and loads of JSON program files."""
 
 from __future__ import annotations
 
@@ -7,14 +7,8 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
-from ledgerline.contracts import (PROGRAM_TABLES, WAREHOUSE, check_columns, conform_schema, create_table,
-                                  describe_columns)
-from ledgerline.plans import programs
-from ledgerline.plans.program_loading import append_program_files
-from ledgerline.sources.documents import read_json_documents
-from ledgerline.sources.tables import read_table
+from ledgerline.contracts import WAREHOUSE, conform_schema, create_table
+from ledgerline.plans.program_loading import append_program_files, read_program_archives
 from tests.fixtures import PROGRAMS
 
 
@@ -33,40 +27,6 @@ def test_conform_schema_rounds_and_keeps_dates(spark):
     assert row.order_date == dt.date(2024, 5, 1) and str(row.total_amount) == "2.68"
 
 
-def test_check_columns_finds_nulls_and_long_text(spark):
-    # made-up values: a missing key and an over-long category
-    df = spark.createDataFrame([(None, "x" * 101, "P"), (2, "Books", "P2")],
-                               "product_id long, product_category string, product_name string")
-    found = {(r.column_name, r.issue): r.row_count for r in check_columns(df, WAREHOUSE["product"]).collect()}
-    assert found == {("product_id", "null"): 1, ("product_category", "too_long"): 1}
-
-
-def test_describe_columns(spark):
-    rows = describe_columns(spark, PROGRAM_TABLES["concert"]).collect()
-    assert rows[0].ColumnName == "SerialNo" and rows[0].IsIdentity and not rows[0].IsNullable
-    assert [r.ColumnID for r in rows] == list(range(1, 10))
-
-
-def test_json_lines_round_trip(spark, sf001):
-    docs = read_table(spark, sf001, "program_documents")
-    folder = tempfile.mkdtemp(prefix="jsonl-")
-    docs.select(F.col("body").alias("value")).repartition(3).write.text(os.path.join(folder, "feed"))
-    loaded = read_json_documents(spark, os.path.join(folder, "feed"))
-    assert loaded.count() == docs.where(F.length(F.trim("body")) > 0).count()
-    a = programs.flatten_documents(docs).drop("SerialNo")
-    b = programs.flatten_documents(loaded).drop("SerialNo")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_json_array_file(spark):
-    folder = tempfile.mkdtemp(prefix="jsonarr-")
-    with open(os.path.join(folder, "programs.json"), "w") as fh:
-        json.dump(PROGRAMS, fh, indent=2)
-    loaded = read_json_documents(spark, folder, array_files=True)
-    assert loaded.count() == 3
-    assert programs.flatten_documents(loaded).count() == 8
-
-
 def test_program_files_append_once_with_continuing_numbers(spark, tmp_path):
     """The programs are made up for the test."""
     files, table = tmp_path / "files", str(tmp_path / "programs")
@@ -86,3 +46,15 @@ def test_program_files_append_once_with_continuing_numbers(spark, tmp_path):
     assert [r.file_pos for r in rows] == [0, 1, *range(51)]
     assert [r.ID for r in rows] == ["b0", "7", *(f"a{i}" for i in range(50)), "last]"]
     assert (rows[0].Season, rows[0].works, rows[0].concerts, rows[1].concerts) == ("2001-02 ", 2, 0, 0)
+
+
+def test_archives_in_any_layout_give_the_same_programs(spark, tmp_path):
+    for name, layout in {"compact": {"separators": (",", ":")}, "indented": {"indent": 2}}.items():
+        (tmp_path / f"source_file={name}").mkdir()
+        (tmp_path / f"source_file={name}" / "part.json").write_text(json.dumps(PROGRAMS, **layout), encoding="utf-8")
+    rows = read_program_archives(spark, str(tmp_path)).orderBy("source_file", "position").collect()
+    assert [r[1:] for r in rows[:len(PROGRAMS)]] == [r[1:] for r in rows[len(PROGRAMS):]]
+    for row, program in zip(rows, PROGRAMS):
+        works = program.get("works", [])
+        assert (row.id, row.season, row.concerts, row.works) == (program.get("id"), program.get("season"), len(program.get("concerts", [])), len(works))
+        assert row.soloists == sum(len(work.get("soloists", [])) for work in works)
