@@ -20,9 +20,9 @@ from ..operators.allocation import allocate_budget
 from ..operators.checks import key_violations, orphan_references, union_all
 from ..operators.numbering import number_rows
 from ..operators.sampling import pick_uniform
-from ..session import job_folder, new_run_folder
+from ..session import new_run_folder
+from ..sources.catalog import point_tables
 from ..sources.tables import Feeds
-from ..streaming import versions
 from .warehouse import conform_orders, sales_fact, write_table
 
 SEED = 42
@@ -190,14 +190,15 @@ def generate_order_items(spark: SparkSession, base_dir: str, seed: int = SEED) -
 
 
 def generate_commerce_warehouse(spark: SparkSession, base_dir: str, seed: int = SEED,
-                                target: str | None = None) -> DataFrame:
+                                database: str = "stand_in_commerce") -> DataFrame:
     """Fill all seven stand-in tables in dependency order into a fresh folder,
     checking primary and foreign keys before each write (a failed check stops
     the load before anything is written for that table). Sizes follow the
     real tables: as many customers as shoppers, the real catalog's products,
-    and as many orders as the order feed. The complete set replaces the one before.
+    and as many orders as the order feed. The names in ``database`` then stand for
+    the complete set.
     Returns rows written per table."""
-    folder = new_run_folder(spark, "generate_commerce_warehouse", target)
+    folder = new_run_folder(spark, "generate_commerce_warehouse")
     feeds = Feeds(spark, base_dir)
     written: dict[str, DataFrame] = {}
 
@@ -228,7 +229,7 @@ def generate_commerce_warehouse(spark: SparkSession, base_dir: str, seed: int =
     load("sales", sales, "sale_id",
          [("order_id", "order", "order_id"), ("customer_id", "customer", "customer_id"), ("product_id", "product", "product_id"),
           ("variant_id", "variant", "variant_id"), ("price_id", "price_history", "price_id")])
-    versions.publish(spark, job_folder(spark, "generate_commerce_warehouse", target), {name: f"{folder}/{name}" for name in written})
+    point_tables(spark, {f"{database}.`{name}`": f"{folder}/{name}" for name in written})
     counts = [written[t].groupBy().agg(F.count(F.lit(1)).alias("rows_written"))
               .select(F.lit(t).alias("table_name"), "rows_written") for t in written]
     return union_all(counts)

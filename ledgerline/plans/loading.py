@@ -4,8 +4,8 @@ written.
 
 Parents load first; each child is checked against the rows its parent
 actually wrote, so a line of a rejected order is rejected too. Every run
-writes into a fresh folder and becomes the current version when it is complete,
-so a rerun, or a restart after a stop, ends with the same tables.
+writes into a fresh folder, to which the tables' names point once it is complete.
+So a rerun, or a restart after a stop, ends with the same tables.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from ..contracts import WAREHOUSE, conform_schema
 from ..operators.checks import union_all
-from ..session import job_folder, new_run_folder
+from ..session import materialize, new_run_folder
+from ..sources.catalog import insert_columns, point_tables
 from ..sources.tables import Feeds
-from ..streaming import versions
-from .warehouse import conform_orders, sales_fact, write_table
+from ..operators.numbering import number_rows
+from .warehouse import BUILD_SALES_FACT_SQL, build_sales, conform_orders, sales_fact, write_table
 
 
 def _reasons(df: DataFrame, checks: list[tuple[str, F.Column]]) -> DataFrame:
@@ -32,11 +33,11 @@ def _known(parent: DataFrame, key: str, flag: str) -> DataFrame:
     return parent.select(key).distinct().withColumn(flag, F.lit(True))
 
 
-def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+def load_commerce_warehouse(spark: SparkSession, base_dir: str, database: str = "commerce") -> DataFrame:
     """Load customer, product, variant, price_history, order, order_item and
     sales; write rejected rows with their reasons to ``<table>_rejects``. Once all are
-    written they replace the tables of the last load, see ``loaded_tables``."""
-    folder = new_run_folder(spark, "load_commerce_warehouse", target)
+    written, the names in ``database`` stand for them instead of those of the last load."""
+    folder = new_run_folder(spark, "load_commerce_warehouse")
     feeds = Feeds(spark, base_dir)
     counts = []
 
@@ -91,7 +92,7 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
     price_history = spark.read.parquet(f"{folder}/price_history")
     sales = sales_fact(order, order_item, variant, price_history)
     finish("sales", order_item, sales.withColumn("_reasons", F.array().cast("array<string>")))
-    versions.publish(spark, job_folder(spark, "load_commerce_warehouse", target), {name: f"{folder}/{name}" for name, *_ in counts})
+    point_tables(spark, {f"{database}.`{name}`": f"{folder}/{name}" for name, *_ in counts})
 
     # rejected and written rows partition the de-duplicated rows, so what was
     # dropped follows from the three counts; all counts run as one job
@@ -108,10 +109,35 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, target: str | No
                          "rows_rejected", "rows_written")
 
 
-def loaded_tables(spark: SparkSession, target: str | None = None) -> dict[str, DataFrame]:
-    """The warehouse tables of the latest complete load into ``target``."""
-    paths = versions.latest_tables(spark, job_folder(spark, "load_commerce_warehouse", target))
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+def append_purchases(table: str, purchases: DataFrame) -> None:
+    """Append store purchases to a sales table, filling only the columns they have. Those that
+    it holds already are skipped. Numbers continue by ``purchase_id``."""
+    sales = purchases.sparkSession.table(table)
+    held = sales.where("purchase_id IS NOT NULL").select("purchase_id")
+    new = purchases.join(held, "purchase_id", "left_anti").select(
+        "purchase_id", "customer_id", "product_id", F.col("bought_on").alias("sale_date"))
+    last = sales.agg(F.coalesce(F.max("sale_id"), F.lit(0))).first()[0]
+    # Stored before the table changes, which the rows depend on.
+    insert_columns(table, materialize(number_rows(new, ["purchase_id"], "sale_id", start=last + 1)))
+
+
+def load_all_channel_sales(spark: SparkSession, base_dir: str, table: str = "commerce.all_channel_sales") -> DataFrame:
+    """All sales under one name: the sales fact of the online orders, then the purchases in stores."""
+    folder = new_run_folder(spark, "load_all_channel_sales")
+    feeds = Feeds(spark, base_dir)
+    write_table(build_sales(feeds).withColumn("purchase_id", F.lit(None).cast("bigint")), f"{folder}/sales")
+    point_tables(spark, {table: f"{folder}/sales"})
+    append_purchases(table, feeds.store_purchases)
+    return spark.table(table)
+
+
+LOAD_ALL_CHANNEL_SALES_SQL = f"""
+WITH online AS ({BUILD_SALES_FACT_SQL})
+SELECT *, CAST(NULL AS BIGINT) AS purchase_id FROM online
+UNION ALL BY NAME
+SELECT (SELECT count(*) FROM online) + row_number() OVER (ORDER BY purchase_id) AS sale_id, customer_id, product_id,
+       bought_on AS sale_date, purchase_id FROM store_purchases
+"""
 
 
 LOAD_COMMERCE_WAREHOUSE_SQL = """

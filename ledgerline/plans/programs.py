@@ -86,11 +86,11 @@ def flat_rows(docs: DataFrame) -> DataFrame:
     return _expanded(current_documents(docs), [])
 
 
-def placed_rows(docs: DataFrame) -> DataFrame:
-    """Flat rows of the current documents with the 0-based positions of their
-    concert, work and soloist instead of a serial number."""
+def placed_rows(parsed: DataFrame) -> DataFrame:
+    """Flat rows of parsed documents (``id``, ``doc_id`` and ``doc``) with their ``doc_id``
+    and the 0-based positions of their concert, work and soloist instead of a serial number."""
     positions = [F.col(f"_{level[0]}pos").alias(f"{level}_pos") for level in ("concert", "work", "soloist")]
-    return flat_rows(docs).select("ID", *positions, *[name for name, *_ in FLAT_COLUMNS if name != "ID"])
+    return _expanded(parsed, ["doc_id"]).select("doc_id", "ID", *positions, *[name for name, *_ in FLAT_COLUMNS if name != "ID"])
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:

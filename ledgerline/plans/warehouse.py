@@ -9,8 +9,8 @@ the product, an as-of lookup for the price period and a gap-free numbering.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +20,9 @@ from ..operators.asof import asof_lookup
 from ..operators.current import current_orders, distinct_lines, lines_of_orders
 from ..operators.numbering import number_rows
 from ..operators.upsert import upsert_latest
-from ..session import job_folder, new_run_folder
+from ..session import new_run_folder
+from ..sources.catalog import point_tables, stored_table
 from ..sources.tables import Feeds
-from ..streaming import versions
 from .common_sql import CURRENT_ORDERS_CTE, DISTINCT_LINES_CTE
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "ingested_at"]
@@ -82,13 +82,15 @@ def with_product_and_price(sold: DataFrame, variants: DataFrame, price_history:
                        tiebreak="price_id", payload=["price_id"])
 
 
+def build_sales(feeds: Feeds) -> DataFrame:
+    """The sales fact of the feeds as they are now."""
+    return sales_fact(current_orders(feeds.order_headers), feeds.order_lines, feeds.variants, feeds.price_history)
+
+
 def build_sales_fact(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Build the sales fact from the feeds and write the sales table."""
     folder = target or new_run_folder(spark, "build_sales_fact")
-    feeds = Feeds(spark, base_dir)
-    sales = sales_fact(current_orders(feeds.order_headers), feeds.order_lines,
-                       feeds.variants, feeds.price_history)
-    return write_table(sales, f"{folder}/sales")
+    return write_table(build_sales(Feeds(spark, base_dir)), f"{folder}/sales")
 
 
 BUILD_SALES_FACT_SQL = "WITH " + CURRENT_ORDERS_CTE + "," + DISTINCT_LINES_CTE + """,
@@ -186,25 +188,25 @@ MERGE_T2 = dt.datetime(2025, 4, 1)
 
 
 def merge_order_updates(spark: SparkSession, base_dir: str, t1: dt.datetime = MERGE_T1,
-                        t2: dt.datetime = MERGE_T2, target: str | None = None) -> DataFrame:
+                        t2: dt.datetime = MERGE_T2, table: str | None = None) -> DataFrame:
     """Build the order table from arrivals up to ``t1``, then upsert the
     arrivals in (t1, t2]: a later version replaces the stored row, a new order
     is inserted, nothing is deleted. Re-applying the batch changes nothing.
 
-    A ``target`` that holds the order table of an earlier run is merged into; without
-    ``target`` every run starts afresh."""
-    folder = new_run_folder(spark, "merge_order_updates", target)
-    root = job_folder(spark, "merge_order_updates", target)
+    With ``table``, a name in the catalog, the batch is merged into that table if it
+    exists, and the name then stands for the result."""
+    folder = new_run_folder(spark, "merge_order_updates")
     headers = Feeds(spark, base_dir).order_headers
-    stored = versions.latest_tables(spark, root).get("order") if target else None
-    start = spark.read.parquet(stored) if stored else write_table(
-        conform_orders(headers.where(F.col("ingested_at") <= wall_clock(t1))), f"{folder}/order_v0")
+    start = stored_table(spark, table) if table else None
+    if start is None:
+        start = write_table(conform_orders(headers.where(F.col("ingested_at") <= wall_clock(t1))), f"{folder}/order_v0")
     batch = conform_orders(headers.where((F.col("ingested_at") > wall_clock(t1))
                                          & (F.col("ingested_at") <= wall_clock(t2))))
     merged = upsert_latest(start, batch, "order_id", "ingested_at")
-    table = write_table(merged.select(*ORDER_COLUMNS), f"{folder}/order_v1")
-    versions.publish(spark, root, {"order": f"{folder}/order_v1"})
-    return table
+    result = write_table(merged.select(*ORDER_COLUMNS), f"{folder}/order_v1")
+    if table:
+        point_tables(spark, {table: f"{folder}/order_v1"})
+    return result
 
 
 MERGE_ORDER_UPDATES_SQL = """
@@ -260,88 +262,51 @@ FROM v WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at)
 
 REFRESH_T1 = dt.datetime(2025, 1, 1)
 REFRESH_T2 = dt.datetime(2025, 7, 1)
-_MARKS = "marks"
-
-
-def _latest_mark(spark: SparkSession, state: str):
-    """The last committed refresh of a state folder, or None."""
-    try:
-        marks = spark.read.parquet(f"{state}/{_MARKS}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None  # no commit yet
-    rows = marks.orderBy(F.col("high_water_mark").desc(), F.col("committed_at").desc()).limit(1).collect()
-    return rows[0] if rows else None
-
-
-def _commit_mark(spark: SparkSession, state: str, mark: dt.datetime, orders_path: str,
-                 sales_path: str) -> None:
-    """Record a finished refresh; until this one-row append lands, readers and
-    restarts keep using the previous commit."""
-    row = [(mark, orders_path, sales_path, dt.datetime.now())]
-    spark.createDataFrame(row, "high_water_mark timestamp_ntz, orders_path string, "
-                               "sales_path string, committed_at timestamp_ntz") \
-        .coalesce(1).write.mode("append").parquet(f"{state}/{_MARKS}")
-
-
-def start_sales_state(spark: SparkSession, base_dir: str, state: str, t1: dt.datetime) -> None:
-    """Initial load of a refresh state: orders that arrived up to ``t1`` and the
-    sales fact over them and all lines."""
-    feeds = Feeds(spark, base_dir)
-    attempt = f"{state}/versions/{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    orders = write_table(conform_orders(feeds.order_headers.where(F.col("ingested_at") <= wall_clock(t1))),
-                         f"{attempt}/order")
-    sales = write_table(sales_fact(orders, feeds.order_lines, feeds.variants, feeds.price_history),
-                        f"{attempt}/sales")
-    del sales
-    _commit_mark(spark, state, t1, f"{attempt}/order", f"{attempt}/sales")
-
-
-def refresh_sales(spark: SparkSession, base_dir: str, state: str, t2: dt.datetime) -> DataFrame:
-    """Advance a refresh state to ``t2``.
-
-    Reads the high-water mark, upserts the order records that arrived after it,
-    recomputes only the sales rows of the orders in that batch, keeps the other
-    rows, renumbers, writes new table versions into a fresh folder and commits
-    the new mark last. A stop before the commit leaves the previous version in
-    force, so a restart redoes the same work; a repeated run is a no-op.
+
+
+def refresh_sales(spark: SparkSession, base_dir: str, orders: str, sales: str, until: dt.datetime) -> DataFrame:
+    """Bring the catalog tables ``orders`` and ``sales`` up to the records that arrived by ``until``.
+
+    The latest arrival in the order table is the high-water mark. Records that came later
+    are merged in, and only the sales rows of their orders are worked out anew. Without an
+    order table, all records are new. The name of the order table is moved last, so a
+    restart after a stop does the same work again, and a repeated run changes nothing.
     """
-    last = _latest_mark(spark, state)
-    if last is None:
-        raise RuntimeError(f"no committed state in {state}; run start_sales_state first")
-    orders_old = spark.read.parquet(last.orders_path)
-    sales_old = spark.read.parquet(last.sales_path)
-    if last.high_water_mark >= t2:
-        return sales_old
     feeds = Feeds(spark, base_dir)
-    arrived = feeds.order_headers.where((F.col("ingested_at") > wall_clock(last.high_water_mark))
-                                        & (F.col("ingested_at") <= wall_clock(t2)))
+    held = stored_table(spark, orders)
+    mark = held.agg(F.max("ingested_at")).first()[0] if held is not None else None
+    arrived = feeds.order_headers.where(F.col("ingested_at") <= wall_clock(until))
+    if mark is not None:
+        arrived = arrived.where(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
+        if arrived.isEmpty():
+            return spark.table(sales)
+    folder = new_run_folder(spark, "incremental_sales_refresh")
     batch = conform_orders(arrived)
-    orders_new = upsert_latest(orders_old, batch, "order_id", "ingested_at").select(*ORDER_COLUMNS)
-    changed = batch.select("order_id").distinct()
-    kept = sales_old.join(changed, "order_id", "left_anti").drop("sale_id")
-    touched_orders = orders_new.join(changed, "order_id", "left_semi")
-    touched_lines = feeds.order_lines.join(changed, "order_id", "left_semi")
-    redone = sales_fact(touched_orders, touched_lines, feeds.variants,
-                        feeds.price_history).drop("sale_id")
-    sales_new = number_rows(kept.unionByName(redone), ["order_item_id"], "sale_id").select(*SALES_COLUMNS)
-    attempt = f"{state}/versions/{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    write_table(orders_new, f"{attempt}/order")
-    result = write_table(sales_new, f"{attempt}/sales")
-    _commit_mark(spark, state, t2, f"{attempt}/order", f"{attempt}/sales")
-    return result
+    if mark is None:
+        merged = write_table(batch, f"{folder}/order")
+        rows = sales_fact(merged, feeds.order_lines, feeds.variants, feeds.price_history)
+    else:
+        merged = write_table(upsert_latest(held, batch, "order_id", "ingested_at").select(*ORDER_COLUMNS), f"{folder}/order")
+        changed = batch.select("order_id").distinct()
+        redone = sales_fact(merged.join(changed, "order_id", "left_semi"), feeds.order_lines.join(changed, "order_id", "left_semi"),
+                            feeds.variants, feeds.price_history)
+        kept = spark.table(sales).join(changed, "order_id", "left_anti")
+        rows = number_rows(kept.unionByName(redone).drop("sale_id"), ["order_item_id"], "sale_id").select(*SALES_COLUMNS)
+    write_table(rows, f"{folder}/sales")
+    point_tables(spark, {sales: f"{folder}/sales"})
+    point_tables(spark, {orders: f"{folder}/order"})
+    return spark.table(sales)
 
 
 def incremental_sales_refresh(spark: SparkSession, base_dir: str, t1: dt.datetime = REFRESH_T1,
-                              t2: dt.datetime = REFRESH_T2, state: str | None = None) -> DataFrame:
-    """Refresh order and sales tables from the records that arrived after the
-    last run's high-water mark ``t1`` up to ``t2``. A new state folder starts
-    with the load up to ``t1``; an existing one resumes from its last commit."""
-    state = state or new_run_folder(spark, "incremental_sales_refresh")
-    if _latest_mark(spark, state) is None:
-        start_sales_state(spark, base_dir, state, t1)
-    return refresh_sales(spark, base_dir, state, t2)
+                              t2: dt.datetime = REFRESH_T2, database: str | None = None) -> DataFrame:
+    """Load order and sales tables with the records up to ``t1``, then refresh them with those
+    up to ``t2``. Tables that ``database`` holds already are only refreshed; without one,
+    the run makes a new database."""
+    database = database or f"refresh_{uuid.uuid4().hex[:12]}"
+    tables = f"{database}.refreshed_order", f"{database}.refreshed_sales"
+    refresh_sales(spark, base_dir, *tables, until=t1)
+    return refresh_sales(spark, base_dir, *tables, until=t2)
 
 
 INCREMENTAL_SALES_REFRESH_SQL = BUILD_SALES_FACT_SQL.replace(

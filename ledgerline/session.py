@@ -60,22 +60,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def table_root(spark: SparkSession, root: str | None = None) -> str:
-    """Folder under which jobs write their tables.
-
-    Defaults to the session's warehouse folder; every run writes into a new
-    sub-folder so earlier runs are never overwritten or removed.
-    """
-    if root is None:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
-
-
-def job_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
-    """The folder that holds all runs of ``job``, and the record of which is the latest."""
-    return f"{table_root(spark, root)}/ledgerline/{job}"
-
-
-def new_run_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
-    """A fresh folder for one run of ``job``."""
-    return f"{job_folder(spark, job, root)}/run-{uuid.uuid4().hex[:12]}"
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` in the session's warehouse folder, so earlier
+    runs are never overwritten or removed."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/ledgerline/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -58,6 +58,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("received_at", T.TimestampNTZType()),
         T.StructField("body", T.StringType()),
     ]),
+    "store_purchases": T.StructType([
+        T.StructField("purchase_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("bought_on", T.DateType()),
+    ]),
 }
 
 

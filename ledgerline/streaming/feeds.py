@@ -2,7 +2,10 @@
 
 Each job reads a raw table as a file stream (new files dropped into the
 feed folder are picked up as they arrive), keeps its progress in a
-checkpoint folder, and can be stopped and restarted from it. The
+checkpoint folder, and can be stopped and restarted from it. Jobs that
+emit each row once write to Spark's exactly-once file sink. Jobs that keep a
+table current append what each micro-batch changes, and readers take the newest
+row of each key, so a batch that runs again after a stop changes nothing. The
 ``stream_*`` functions drive a job over everything that has arrived
 (``availableNow``) and return the job's output table; pointing one at the
 same folder again resumes it.
@@ -10,24 +13,21 @@ same folder again resumes it.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import epoch
+from ..functions.json import leaf_text
 from ..functions.money import MONEY_SUM, cents_half_even
 from ..operators.upsert import latest_per_key
 from ..plans.programs import placed_rows
 from ..plans.warehouse import BUILD_SALES_FACT_SQL, ORDER_COLUMNS, SALES_COLUMNS, with_product_and_price
-from ..session import new_run_folder
+from ..session import materialize, new_run_folder
 from ..sources.documents import parse_documents
 from ..sources.tables import RAW_SCHEMAS, read_table
-from . import versions
-
-ORDER_SCHEMA = "order_id bigint, customer_id bigint, order_date date, total_amount decimal(10,2), ingested_at timestamp_ntz"
-DAILY_SCHEMA = "order_date date, orders bigint, revenue decimal(38,2)"
-ORDER_DAYS_SCHEMA = "order_id bigint, order_date date, counts boolean, amount decimal(10,2), ingested_at timestamp_ntz"
-SALES_SCHEMA = ("order_item_id bigint, order_id bigint, customer_id bigint, product_id bigint, variant_id bigint, "
-                "price_id bigint, quantity int, sale_date date, ingested_at timestamp_ntz")
 
 
 def feed_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -103,10 +103,15 @@ def stream_hourly_orders_with_watermark(spark: SparkSession, base_dir: str, fold
     return _to_files(spark, hourly_orders(feed_stream(spark, base_dir, "order_headers"), lateness), folder)
 
 
-# --- table-maintaining streams: versioned micro-batch upserts ----------------
+# --- table-maintaining streams: appended changes ------------------------------
 
-def _to_versions(spark: SparkSession, stream: DataFrame, root: str, fn, mode: str = "append") -> None:
-    _run(stream.writeStream.outputMode(mode).foreachBatch(fn), f"{root}/_checkpoint")
+def _keep_changes(spark: SparkSession, stream: DataFrame, folder: str, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Append the rows that each micro-batch updates, as ``change`` makes them, with their
+    ``batch_id``, and return all rows so far."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        change(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{folder}/changes")
+    _run(stream.writeStream.outputMode("update").foreachBatch(append), f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/changes")
 
 
 def current_order_changes(stream: DataFrame) -> DataFrame:
@@ -122,77 +127,24 @@ def current_order_changes(stream: DataFrame) -> DataFrame:
                          cents_half_even("total_amount").alias("total_amount"), "ingested_at")
 
 
-def latest_orders(changes: DataFrame) -> DataFrame:
-    return latest_per_key(changes, "order_id", "ingested_at", ORDER_COLUMNS)
-
-
 def stream_upsert_orders(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the warehouse order table current from the order feed.
 
     The current version of each order lives in the stream's state store; every
-    micro-batch commits only the orders it changed (work per batch grows with
-    the batch, not the table). The change sets are merged from time to time, and
-    the table is the latest committed version of each order.
+    micro-batch appends only the orders it changed, so its work grows with the batch,
+    not the table.
     """
-    root = folder or new_run_folder(spark, "stream_upsert_orders")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        versions.commit_changes(root, batch_id, "order_changes", batch, latest_orders)
-    changes = current_order_changes(feed_stream(spark, base_dir, "order_headers"))
-    _to_versions(spark, changes, root, apply, mode="update")
-    return order_table(spark, root)
-
-
-def order_table(spark: SparkSession, root: str) -> DataFrame:
-    """The order table kept by :func:`stream_upsert_orders` in ``root``."""
-    return latest_orders(versions.read_changes(spark, root, "order_changes", ORDER_SCHEMA))
-
-
-def order_days(stream: DataFrame) -> DataFrame:
-    """For each order that a micro-batch touches, one row for every day that one of its
-    versions has named: ``amount`` and ``counts`` (true) on its current day, ``counts``
-    false on the days it has left. The state holds an order's current version and days."""
-    orders = stream.groupBy("order_id").agg(
-        F.max_by(F.struct(F.to_date("order_ts").alias("day"), cents_half_even("total_amount").alias("amount")),
-                 "ingested_at").alias("now"),
-        F.max("ingested_at").alias("ingested_at"), F.collect_set(F.to_date("order_ts")).alias("days"))
-    return (orders.select("order_id", "now", "ingested_at", F.explode("days").alias("order_date"))
-            .select("order_id", "order_date", (F.col("order_date") == F.col("now.day")).alias("counts"),
-                    "now.amount", "ingested_at"))
-
-
-def latest_order_days(changes: DataFrame) -> DataFrame:
-    """The last word on each order and day."""
-    return changes.groupBy("order_id", "order_date").agg(
-        F.max_by("counts", "ingested_at").alias("counts"), F.max_by("amount", "ingested_at").alias("amount"),
-        F.max("ingested_at").alias("ingested_at"))
+    folder = folder or new_run_folder(spark, "stream_upsert_orders")
+    changes = _keep_changes(spark, current_order_changes(feed_stream(spark, base_dir, "order_headers")), folder)
+    return latest_per_key(changes, "order_id", "ingested_at", ORDER_COLUMNS)
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Orders and revenue per order date, corrections replacing earlier amounts.
-
-    Every micro-batch commits what it changes by order and day, sorted by day, and then
-    works out the touched days anew, the days that orders have left included. The daily
-    table has one row for each day, so the calendar bounds it.
-    """
-    root = folder or new_run_folder(spark, "stream_daily_revenue")
-    changed, daily = f"{root}/changes", f"{root}/daily"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        versions.commit_changes(changed, batch_id, "order_days", batch.repartition("order_date").sortWithinPartitions("order_date"),
-                                latest_order_days)
-        if versions.is_committed(session, daily, batch_id):
-            return
-        days = [r[0] for r in versions.read_changes(session, changed, "order_days", ORDER_DAYS_SCHEMA, since=batch_id)
-                .select("order_date").distinct().collect()]
-        known = versions.read_changes(session, changed, "order_days", ORDER_DAYS_SCHEMA).where(F.col("order_date").isin(days))
-        anew = (latest_order_days(known).where("counts").groupBy("order_date")
-                .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(MONEY_SUM).alias("revenue")))
-        kept = versions.read_latest(session, daily, "daily", DAILY_SCHEMA).where(~F.col("order_date").isin(days))
-        versions.commit(session, daily, batch_id, {"daily": kept.unionByName(anew)})
-    _to_versions(spark, order_days(feed_stream(spark, base_dir, "order_headers")), root, apply, mode="update")
-    return versions.read_latest(spark, daily, "daily", DAILY_SCHEMA)
+    """Orders and revenue per order date, corrections replacing earlier amounts, from the
+    order table that :func:`stream_upsert_orders` keeps."""
+    orders = stream_upsert_orders(spark, base_dir, folder or new_run_folder(spark, "stream_daily_revenue"))
+    return orders.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY_SUM).alias("revenue"))
 
 
 def orders_with_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -216,19 +168,13 @@ def stream_sales_fact(spark: SparkSession, base_dir: str, folder: str | None = N
     A later version of an order updates the rows of all its lines. Each micro-batch
     looks up product and price period for the lines it touches only.
     """
-    root = folder or new_run_folder(spark, "stream_sales_fact")
+    folder = folder or new_run_folder(spark, "stream_sales_fact")
     variants = read_table(spark, base_dir, "variants")
     prices = read_table(spark, base_dir, "price_history")
-
-    def latest(changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, "order_item_id", "ingested_at", [*SALES_COLUMNS[1:], "ingested_at"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        sales = with_product_and_price(batch, variants, prices).select(*SALES_COLUMNS[1:], "ingested_at")
-        versions.commit_changes(root, batch_id, "sales_changes", sales, latest)
     stream = orders_with_lines(feed_stream(spark, base_dir, "order_headers"), feed_stream(spark, base_dir, "order_lines"))
-    _to_versions(spark, stream, root, apply, mode="update")
-    return latest(versions.read_changes(spark, root, "sales_changes", SALES_SCHEMA)).drop("ingested_at")
+    changes = _keep_changes(spark, stream, folder, lambda rows: with_product_and_price(rows, variants, prices).select(
+        *SALES_COLUMNS[1:], "ingested_at"))
+    return latest_per_key(changes, "order_item_id", "ingested_at", SALES_COLUMNS[1:]).select(*SALES_COLUMNS[1:])
 
 
 def product_units(lines: DataFrame, variants: DataFrame) -> DataFrame:
@@ -240,32 +186,35 @@ def product_units(lines: DataFrame, variants: DataFrame) -> DataFrame:
 
 
 def stream_product_units(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Per-product line and unit counts from the order-line stream (the result
-    is bounded by the catalog, so each batch rewrites it whole)."""
-    root = folder or new_run_folder(spark, "stream_product_units")
-    agg = product_units(feed_stream(spark, base_dir, "order_lines"), read_table(spark, base_dir, "variants"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not versions.is_committed(batch.sparkSession, root, batch_id):
-            versions.commit(batch.sparkSession, root, batch_id, {"product_units": batch})
-    _to_versions(spark, agg, root, apply, mode="complete")
-    return versions.read_latest(spark, root, "product_units", "product_id bigint, lines bigint, units bigint")
+    """Per-product line and unit counts from the order-line stream. Each micro-batch
+    appends the new counts of the products it touches."""
+    folder = folder or new_run_folder(spark, "stream_product_units")
+    counts = product_units(feed_stream(spark, base_dir, "order_lines"), read_table(spark, base_dir, "variants"))
+    changes = _keep_changes(spark, counts, folder)
+    return latest_per_key(changes, "product_id", "batch_id", ["product_id", "lines", "units"]).drop("batch_id")
 
 
 def stream_flatten_program_documents(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Flat program rows from the document stream, placed by their positions in the
     document; a newer copy of a document replaces its rows.
 
-    Each micro-batch appends its documents to an exactly-once file sink, malformed
-    ones apart (``is_object=false``), where they stay for inspection. The flat table
-    expands the newest copy of each id (greatest received_at, then doc_id).
+    Each micro-batch parses its documents once and appends their flat rows, and a list of
+    the documents, which says what the newest copy of each id is even if it has no rows.
+    Malformed documents are listed too, with ``is_object`` false. A batch that runs again
+    gets a new ``attempt``, and readers follow one attempt for each document.
     """
-    root = folder or new_run_folder(spark, "stream_flatten_program_documents")
-    docs = parse_documents(feed_stream(spark, base_dir, "program_documents")).drop("doc")
-    _run(docs.writeStream.format("parquet").partitionBy("is_object").option("path", f"{root}/documents"),
-         f"{root}/checkpoint")
-    stored = spark.read.parquet(f"{root}/documents").where("is_object = 'true'").drop("is_object")
-    return placed_rows(stored)
+    folder = folder or new_run_folder(spark, "stream_flatten_program_documents")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        parsed = materialize(parse_documents(batch).withColumn("id", leaf_text("doc", "id")))
+        attempt = F.lit(f"{batch_id}-{uuid.uuid4().hex}").alias("attempt")
+        placed_rows(parsed.where("is_object")).select("*", attempt).write.mode("append").parquet(f"{folder}/rows")
+        parsed.select("doc_id", "id", "received_at", "source_file", "is_object", attempt).write.mode("append").parquet(f"{folder}/documents")
+    _run(feed_stream(spark, base_dir, "program_documents").writeStream.foreachBatch(append), f"{folder}/checkpoint")
+    documents = spark.read.parquet(f"{folder}/documents").where("is_object")
+    newest = documents.groupBy("id").agg(
+        F.max_by(F.struct("doc_id", "attempt"), F.struct("received_at", "doc_id", "attempt")).alias("newest")).select("newest.*")
+    return spark.read.parquet(f"{folder}/rows").join(newest, ["doc_id", "attempt"], "left_semi").drop("doc_id", "attempt")
 
 
 # Reference SQL for the final state each stream reaches once the whole feed

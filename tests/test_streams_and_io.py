@@ -15,7 +15,6 @@ from ledgerline.plans import interchange, programs, warehouse
 from ledgerline.sources.documents import malformed_documents, valid_documents
 from ledgerline.sources.tables import RAW_SCHEMAS, read_table
 from ledgerline.streaming import feeds as streams
-from ledgerline.streaming import versions
 
 
 def _pieces(spark, source: str, name: str, parts: int) -> tuple[str, list]:
@@ -84,27 +83,19 @@ def test_sales_stream_joins_feeds_that_arrive_in_pieces(spark, sf001):
     assert _same(got, warehouse.build_sales_fact(spark, sf001).drop("sale_id"))
 
 
-def test_change_sets_are_merged_and_repeated_batches_ignored(spark):
-    root = tempfile.mkdtemp(prefix="versions-")
-    total = lambda rows: rows.groupBy("key").agg(F.max("value").alias("value"))
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
-        changes = spark.createDataFrame([(1, batch_id), (10 + batch_id, 0)], "key long, value long")
-        versions.commit_changes(root, batch_id, "t", changes, total, merge_every=2)
-    rows = versions.read_changes(spark, root, "t", "key long, value long")
-    assert rows.count() == 7  # five keys after the fourth batch, and one change set of two
-    assert {tuple(r) for r in total(rows).collect()} == {(1, 4), *((10 + i, 0) for i in range(5))}
-
-
-def test_an_unreadable_commit_record_stops_the_reader(spark):
-    root = tempfile.mkdtemp(prefix="versions-")
-    versions.commit(spark, root, 0, {"t": spark.range(3)})
-    for name in os.listdir(f"{root}/_commits"):
-        if name.endswith(".json"):
-            os.chmod(f"{root}/_commits/{name}", 0o600)
-            with open(f"{root}/_commits/{name}", "w") as file:
-                file.write("made-up damage")
-    with pytest.raises(Exception):
-        versions.read_latest(spark, root, "t", "id long").collect()
+def test_a_batch_that_runs_again_changes_nothing(spark, sf001):
+    """The stream stops after a batch is written but before it is recorded as done."""
+    feed, files = _pieces(spark, sf001, "order_headers", 2)
+    root = tempfile.mkdtemp(prefix="stream-")
+    _arrive(files, 2)
+    expected = streams.stream_upsert_orders(spark, feed, folder=root).collect()
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    again = streams.stream_upsert_orders(spark, feed, folder=root)
+    assert sorted(again.collect()) == sorted(expected)
+    assert spark.read.parquet(f"{root}/changes").count() == 2 * len(expected)
 
 
 def test_hourly_counts_close_with_the_watermark(spark, tmp_path):
