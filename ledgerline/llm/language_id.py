@@ -47,15 +47,15 @@ def blocks_of(text: str) -> list[str]:
 
 def presence(blocks: Sequence[str]) -> np.ndarray:
     """A row for each block: which hashed n-grams it contains, scaled to length one."""
-    chars = np.frombuffer("".join(b.lower()[:2 * BLOCK] + "\0" for b in blocks).encode("utf-32-le", "surrogatepass"), np.uint32)
-    row = np.cumsum(chars == 0) - (chars == 0)
+    blocks = [b.lower() for b in blocks]
+    chars = np.frombuffer("".join(blocks).encode("utf-32-le", "surrogatepass"), np.uint32)
+    row = np.repeat(np.arange(len(blocks)), [len(b) for b in blocks])
     found = np.zeros((len(blocks), FEATURES), bool)
     gram = np.zeros(len(chars), np.uint32)
     for length in range(1, LONGEST_GRAM + 1):
         tail = chars[length - 1:]
         gram = (gram[:len(tail)] * np.uint32(0x01000193)) ^ (tail + np.uint32(length)) * np.uint32(0x9E3779B1)
         whole = row[:len(tail)] == row[length - 1:]
-        whole &= tail != 0
         found[row[:len(tail)][whole], ((gram ^ gram >> np.uint32(15)) * np.uint32(0x85EBCA6B) >> np.uint32(17))[whole]] = True
     size = np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1)).astype(np.float32)
     return found / size
@@ -66,12 +66,13 @@ def fit(texts: Sequence[str], languages: Sequence[str], landmarks: int = LANDMAR
     known = sorted(set(languages))
     if not known:
         return [], np.zeros((FEATURES, 0), np.float32), np.zeros(0)
-    rows = np.concatenate([presence(texts[i:i + BLOCKS_AT_ONCE]) for i in range(0, len(texts), BLOCKS_AT_ONCE)])
-    marks = rows[np.random.default_rng(0).permutation(len(rows))[:landmarks]]
+    blocks = [(block, language) for text, language in zip(texts, languages, strict=True) for block in blocks_of(text)]
+    texts, languages = zip(*blocks)
+    marks = presence([texts[i] for i in np.random.default_rng(0).permutation(len(texts))[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     strong = values > 1e-6 * values.max()
     whiten = vectors[:, strong] / np.sqrt(values[strong])
-    features = (rows @ marks.T) @ whiten
+    features = np.concatenate([presence(texts[i:i + BLOCKS_AT_ONCE]) @ marks.T for i in range(0, len(texts), BLOCKS_AT_ONCE)]) @ whiten
     target = np.where(np.array(languages)[:, None] == np.array(known), 1.0, -1.0)
     centre, offset = features.mean(axis=0), target.mean(axis=0)
     features = features - centre
@@ -80,12 +81,12 @@ def fit(texts: Sequence[str], languages: Sequence[str], landmarks: int = LANDMAR
 
 
 def learning_sample(docs: DataFrame, most: int = SAMPLE_ROWS) -> tuple[list[str], list[str]]:
-    """First blocks and languages of at most ``most`` rows that may be learned from,
+    """Whole texts and languages of at most ``most`` rows that may be learned from,
     picked by a hash of the id."""
     ids = (docs.where(~held_out() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
            .select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (docs.join(F.broadcast(ids.distinct()), "doc_id").where("lang IS NOT NULL").limit(most)
-            .select(F.substring(whole_text(), 1, BLOCK).alias("text"), "lang").collect())
+            .select(whole_text().alias("text"), "lang").collect())
     rows = sorted((r for r in rows if any(map(str.isalpha, r["text"]))), key=tuple)
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 

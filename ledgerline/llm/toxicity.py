@@ -30,7 +30,10 @@ from .common import held_out, packed, read_corpus, whole_text
 
 WINDOW, STEP = 32, 24
 HIDDEN, EMBEDDING, GRAMS = 8, 12, 1 << 13
-SAMPLE_ROWS, SAMPLE_CHARS = 2000, 2500
+# Rows to learn from: most toxic ones, and most others.
+SAMPLE_TOXIC, SAMPLE_OTHERS = 1000, 2000
+# A missed toxic text counts as much as so many others that are taken for toxic.
+TOXIC_WEIGHT = 2
 LEAST_USES = 4
 WINDOWS_AT_ONCE = 1024
 WORDS_KEPT = 200_000
@@ -216,9 +219,10 @@ def train(texts: Sequence[str], labels: Sequence[int], steps: int = 120, at_once
     logits = net.logits(net.embed(vocabulary), ids)
     top, labels = logits[worst_windows(logits, owners)][~learns].astype(float), labels[~learns]
     x = np.column_stack([top, np.ones_like(top)])
-    bound = np.linalg.inv(x.T @ x / 4 + np.eye(2))
+    counts = np.where(labels == 1, TOXIC_WEIGHT, 1)
+    bound = np.linalg.inv((x.T * counts) @ x / 4 + np.eye(2))
     for _ in range(500):  # logistic regression on one value, drawn towards the network's own scale
-        net.scale = net.scale - bound @ (x.T @ (sigmoid(x @ net.scale) - labels) + net.scale - [1, 0])
+        net.scale = net.scale - bound @ (x.T @ (counts * (sigmoid(x @ net.scale) - labels)) + net.scale - [1, 0])
     return net
 
 
@@ -238,14 +242,16 @@ def worst_windows(logits: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return order[np.append(owners[1:] != owners[:-1], True)]
 
 
-def learning_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) -> tuple[list[str], list[int]]:
-    """First ``SAMPLE_CHARS`` characters and labels of at most ``most`` documents that
+def learning_sample(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC,
+                    others: int = SAMPLE_OTHERS) -> tuple[list[str], list[int]]:
+    """Whole texts and labels of at most ``toxic`` toxic and ``others`` other documents that
     may be learned from, picked by a hash of the id."""
     marked = (labels.where(~held_out() & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id")).limit(most))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").limit(most)
-            .select(F.substring(whole_text(), 1, SAMPLE_CHARS).alias("text"), "toxic").collect())
+              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    picked = [marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+              for kind, most in ((1, toxic), (0, others))]
+    rows = (docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+            .limit(toxic + others).select("text", "toxic").collect())
     rows = sorted(rows, key=tuple)
     return [r["text"] for r in rows], [r["toxic"] for r in rows]
 

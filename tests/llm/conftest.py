@@ -19,7 +19,9 @@ def table(spark):
 
 @pytest.fixture(scope="session")
 def odd_rows():
-    """Null and empty texts, a null id, repeated rows, a repeated id and a long text."""
+    """Null and empty texts, a null id, repeated rows, a repeated id, a long text
+    and NUL characters."""
     long = " ".join(f"word{i * 7919 % 5003}" for i in range(20_000))
     return [(1, None), (2, ""), (None, "no id at all here"), (4, "same words in this row"), (4, "same words in this row"),
-            (4, "other words under that id"), (7, long), (8, long + " end"), (9, "\n\n\n"), (10, "!!! ???"), (11, "naïve 漢字 \U0001f600 text")]
+            (4, "other words under that id"), (7, long), (8, long + " end"), (9, "\n\n\n"), (10, "!!! ???"), (11, "naïve 漢字 \U0001f600 text"),
+            (12, "nul\0 inside \0\0"), (13, "\0")]
