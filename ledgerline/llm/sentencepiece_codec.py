@@ -166,15 +166,21 @@ class MergeEncoder:
                 yield ids, sum(w in self.corrected for w in words) if self.corrected else 0
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """Each row (as the struct ``row``) with its ``ids``, which end with the end id."""
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Each row (as the struct ``row``) with its ``ids``, which end with the end id,
+    ``decoded_sha256`` of the text decoded from them, and ``n_corrected``."""
+    @F.pandas_udf("ids array<int>, decoded_sha256 string, n_corrected long")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = MergeEncoder(model)
         for batch in batches:
-            yield pd.Series([ids for ids, _ in encoder.encode(batch)], dtype=object)
+            yield pd.DataFrame([(ids, sha256(encoder.library.decode(ids)), corrected) for ids, corrected in encoder.encode(batch)],
+                               columns=["ids", "decoded_sha256", "n_corrected"])
 
-    return packed(docs).withColumn("ids", encode(whole_text("row.text")))
+    return packed(docs).withColumn("coded", encode(whole_text("row.text"))).select("row", "coded.*")
 
 
 def digest_tokens(docs: DataFrame, model: bytes) -> DataFrame:
@@ -184,9 +190,8 @@ def digest_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, n_corrected long")
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = MergeEncoder(model)
-        digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
-            yield pd.DataFrame([(len(ids), digest(" ".join(map(str, ids))), digest(encoder.library.decode(ids)), corrected)
+            yield pd.DataFrame([(len(ids), sha256(" ".join(map(str, ids))), sha256(encoder.library.decode(ids)), corrected)
                                 for ids, corrected in encoder.encode(batch)],
                                columns=["n_tokens", "ids_sha256", "decoded_sha256", "n_corrected"])
 

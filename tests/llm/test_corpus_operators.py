@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 
 import corpus_pipeline
-from ledgerline.llm import exact_dedup, mixing, near_duplicates, repeated_passages
+from ledgerline.llm import exact_dedup, mixing, near_duplicates, repeated_passages, sentencepiece_codec
 
 
 def made_text(rng: random.Random, words: int) -> str:
@@ -157,12 +159,32 @@ def test_every_source_has_its_own_weight(table):
 
 def test_encoded_documents_keep_their_place_in_the_mix(spark, table):
     docs = table([(i, "some text " * 40) for i in range(400)])
-    mixed = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").checkpoint()
     encoded = corpus_pipeline.encode(spark, mixed.repartition(7, "doc_id"), "")
     restored = [r["doc_id"] for r in encoded.orderBy("position", "doc_id").collect()]
     assert restored == [r["doc_id"] for r in mixed.collect()] == [r["doc_id"] for r in mixing.mix_sources(docs).collect()]
 
 
+def test_the_pipeline_runs_on_odd_rows(spark, table, odd_rows, tmp_path):
+    """Made-up prose, with copies and near copies of one long document."""
+    prose = lambda seed, size: " ".join(f"w{(i * 7919 + seed * 104729) % 9973}" for i in range(size))
+    clean = [(100 + i, prose(i, 60 + i)) for i in range(30)]
+    rows = odd_rows + clean + [(200, prose(50, 400)), (201, prose(50, 400)), (202, prose(50, 400) + " end")]
+    table(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = Counter(r["doc_id"] for r in result)
+    assert all(kept[i] == 1 for i, _ in clean)
+    assert sum(kept[i] for i in (200, 201, 202)) == 1 and kept[200] == 0
+    assert kept[1] + kept[2] == 1 and kept[None] == 1
+    texts = dict(rows)
+    library = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_codec.read_model())
+    for r in result:
+        if r["doc_id"] != 4:  # two texts have that id
+            assert r["ids"] == library.encode(texts[r["doc_id"]] or "", add_eos=True)
+            assert r["decoded_sha256"] == hashlib.sha256(library.decode(r["ids"]).encode()).hexdigest() and r["n_corrected"] == 0
+
+
 def test_empty_tables(table):
     empty = table([])
     assert repeated_passages.cut_repeats(empty).count() == 0
