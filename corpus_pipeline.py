@@ -2,7 +2,8 @@
 
 Toxic documents go, then exact copies, then near copies. What stays is interleaved so
 that every stretch keeps the sources' target weights, and is encoded in that order. Sorting
-the result by ``position`` and ``doc_id`` restores it, however the files are read.
+the result by ``position`` and ``doc_id`` restores it, however the files are read. The ids
+are decoded again, and the decoded text's digest is kept beside them.
 Each stage's result is stored before the next one reads it, so a lost executor never
 costs more than one stage.
 """
@@ -37,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     texts = docs.select("doc_id", "source", "position", "text")
     coded = sentencepiece_codec.encode_texts(texts, sentencepiece_codec.read_model())
-    return coded.select("row.doc_id", "row.source", "row.position", "ids")
+    return coded.select("row.doc_id", "row.source", "row.position", "ids", "decoded_sha256", "n_corrected")
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -50,7 +51,11 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token ids of the documents that all stages keep."""
+    """Token ids of the documents that all stages keep.
+
+    Null and empty texts count as one text, of which one document stays, and have the end id
+    only. Rows with a null ``doc_id`` are kept like others. Empty tables give an empty result.
+    """
     folder = new_run_folder(spark, "corpus_pipeline")
     docs = read_corpus(spark, base_dir)
     for number, (_, stage) in enumerate(STAGES):
