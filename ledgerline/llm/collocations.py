@@ -43,7 +43,12 @@ ENTRIES_AT_ONCE = 3_000_000
 FILTER_BITS = 26
 BUSY_SHARE = 1000
 
-STRIPE = "size int, prefix long, section int, following array<long>, times array<int>"
+# Stripes are sent in buckets, as packed numbers: the prefixes, how many words follow each,
+# these words, and how often. A bucket's number modulo ``SIZES`` is the phrases' length.
+LEAST_BUCKETS = 1 << 14
+WORDS_PER_BUCKET = 100_000
+SIZES = 64
+STRIPES = "bucket long, prefix binary, width binary, following binary, times binary"
 ENTRY = "size int, prefix long, following long, key long, n long"
 
 
@@ -164,24 +169,32 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
-def to_stripes(entries: list[Entries]) -> pa.RecordBatch:
-    """Counts equal entries and gathers them under their prefix."""
+def packed_numbers(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """The values as binary rows that start where ``begins`` says."""
+    offsets = np.append(begins, len(values)) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def to_stripes(entries: list[Entries], buckets: int) -> pa.RecordBatch:
+    """Counts equal entries, gathers them under their prefix, and packs stripes by bucket."""
     size, busy, prefix, following = map(np.concatenate, zip(*entries))
-    section = np.where(busy, following >> np.uint64(56), 0).astype(np.int32)
-    order = np.lexsort((following, section, prefix))
-    size, section, prefix, following = size[order], section[order], prefix[order], following[order]
-    each = changes(prefix, following)
+    section = np.where(busy, following >> np.uint64(56), np.uint64(0))
+    bucket = (joined(prefix, section) % np.uint64(buckets)).astype(np.int64) * SIZES + size
+    order = np.lexsort((following, prefix, bucket))
+    bucket, prefix, following = bucket[order], prefix[order], following[order]
+    each = changes(bucket, prefix, following)
     times = np.diff(np.append(each, len(prefix))).astype(np.int32)
-    size, section, prefix, following = size[each], section[each], prefix[each], following[each]
-    heads = changes(prefix, section)
-    offsets = pa.array(np.append(heads, len(prefix)).astype(np.int32))
+    bucket, prefix, following = bucket[each], prefix[each], following[each]
+    heads = changes(bucket, prefix)
+    width = np.diff(np.append(heads, len(prefix))).astype(np.int32)
+    rows = changes(bucket)
+    stripes = np.searchsorted(heads, rows)
     return pa.RecordBatch.from_arrays(
-        [pa.array(size[heads]), pa.array(prefix[heads].view(np.int64)), pa.array(section[heads]),
-         pa.ListArray.from_arrays(offsets, pa.array(following.view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(times))],
-        ["size", "prefix", "section", "following", "times"])
+        [pa.array(bucket[rows]), packed_numbers(prefix[heads], stripes), packed_numbers(width, stripes),
+         packed_numbers(following, rows), packed_numbers(times, rows)], ["bucket", "prefix", "width", "following", "times"])
 
 
-def count_stripes(texts: DataFrame, entries_of: Callable[[np.ndarray], Iterator[Entries]]) -> DataFrame:
+def count_stripes(texts: DataFrame, entries_of: Callable[[np.ndarray], Iterator[Entries]], buckets: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: dict[str, WordKeys] = {}
         waiting: list[Entries] = []
@@ -192,46 +205,46 @@ def count_stripes(texts: DataFrame, entries_of: Callable[[np.ndarray], Iterator[
                     waiting.append(entries)
                     held += len(entries[0])
             if held > ENTRIES_AT_ONCE:
-                yield to_stripes(waiting)
+                yield to_stripes(waiting, buckets)
                 waiting, held = [], 0
         if waiting:
-            yield to_stripes(waiting)
+            yield to_stripes(waiting, buckets)
 
-    return texts.mapInArrow(count, STRIPE)
+    return texts.mapInArrow(count, STRIPES)
 
 
 def merge_stripes(stripes: DataFrame, least: int) -> DataFrame:
     """Adds up the stripes of each prefix; entries of ``least`` and more stay.
 
-    Stripes arrive sorted, so only the entries of one prefix are held between batches.
+    Buckets arrive one after the other, so only one is held between batches.
     """
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, kind) for kind in (np.int32, np.int64, np.int32, np.int64, np.int64)]
+        kinds = (np.int64, np.uint64, np.uint64, np.int64)
+        held = [np.empty(0, kind) for kind in kinds]
 
         def frequent(rows: list[np.ndarray]) -> pa.RecordBatch:
-            size, prefix, _, following, n = (c[rows[4] >= least] for c in rows)
-            key = joined(prefix.view(np.uint64), following.view(np.uint64)).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in (size, prefix, following, key, n)],
-                                              ["size", "prefix", "following", "key", "n"])
+            bucket, prefix, following, n = (c[rows[3] >= least] for c in rows)
+            columns = (bucket % SIZES).astype(np.int32), *(c.view(np.int64) for c in (prefix, following, joined(prefix, following))), n
+            return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["size", "prefix", "following", "key", "n"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            size, prefix, section, following, times = batch.columns
-            lengths = np.diff(following.offsets.to_numpy())
-            rows = [np.repeat(c.to_numpy(), lengths) for c in (size, prefix, section)]
-            rows += [following.flatten().to_numpy(), times.flatten().to_numpy().astype(np.int64)]
+            packs = [column.to_pylist() for column in batch.columns[1:]]
+            prefix, width, following, times = (np.frombuffer(b"".join(p), k) for p, k in zip(packs, (np.uint64, np.int32, np.uint64, np.int32)))
+            bucket = np.repeat(batch.column(0).to_numpy(), [len(p) // prefix.itemsize for p in packs[0]])
+            rows = [np.repeat(bucket, width), np.repeat(prefix, width), following, times.astype(np.int64)]
             rows = [np.concatenate(pair) for pair in zip(held, rows)]
-            order = np.lexsort((rows[3], rows[2], rows[1]))
+            order = np.lexsort((rows[2], rows[1]))
             rows = [c[order] for c in rows]
-            each = changes(rows[1], rows[3])
-            rows = [c[each] for c in rows[:4]] + [np.add.reduceat(rows[4], each)]
-            last = (rows[1] == prefix[-1].as_py()) & (rows[2] == section[-1].as_py())
+            each = changes(rows[1], rows[2])
+            rows = [c[each] for c in rows[:3]] + [np.add.reduceat(rows[3], each)]
+            last = rows[0] == bucket[-1]
             held = [c[last] for c in rows]
             yield frequent([c[~last] for c in rows])
         yield frequent(held)
 
-    return stripes.repartition("prefix", "section").sortWithinPartitions("prefix", "section").mapInArrow(merge, ENTRY)
+    return stripes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, ENTRY)
 
 
 def spell_out(entries: DataFrame, words: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -258,15 +271,16 @@ def count_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFrame
     no_parts = F.array().cast("array<long>")
     words = counts.where("word is not null").select(
         "lang", F.col("word").alias("phrase"), "key", "n", no_parts.alias("ahead"), no_parts.alias("behind"))
-    share = (totals.agg(F.sum("all_words")).first()[0] or 0) // BUSY_SHARE
+    all_words = totals.agg(F.sum("all_words")).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, all_words // WORDS_PER_BUCKET)
 
     def busy(phrases: DataFrame) -> np.ndarray:
-        return np.array([key for key, in phrases.where(F.col("n") > share).select("key").collect()], np.int64).view(np.uint64)
+        return np.array([key for key, in phrases.where(F.col("n") > all_words // BUSY_SHARE).select("key").collect()], np.int64).view(np.uint64)
 
     word_filter = key_filter(words)
-    pairs = materialize(merge_stripes(count_stripes(texts, partial(pair_entries, word_filter, busy(words))), least))
+    pairs = materialize(merge_stripes(count_stripes(texts, partial(pair_entries, word_filter, busy(words)), buckets), least))
     longer = materialize(merge_stripes(
-        count_stripes(texts, partial(longer_entries, word_filter, key_filter(pairs), busy(pairs), longest)), least))
+        count_stripes(texts, partial(longer_entries, word_filter, key_filter(pairs), busy(pairs), longest), buckets), least))
     found = [materialize(spell_out(pairs, words, words))]
     for size in range(3, longest + 1):
         found.append(materialize(spell_out(longer.where(F.col("size") == size), words, found[-1])))
