@@ -41,3 +41,14 @@ def asof_lookup(left: DataFrame, right: DataFrame, by: str, left_time: str,
         src = "_t" if c == right_time else "_k" if c == tiebreak else c
         out = out.withColumn(prefix + c, F.col("_match")[src])
     return out.drop("_periods", "_match")
+
+
+def next_lookup(left: DataFrame, right: DataFrame, by: str, left_time: str, right_time: str, tiebreak: str,
+                payload: Sequence[str], prefix: str) -> DataFrame:
+    """Attach ``payload`` columns, named with ``prefix``, of the first ``right`` row that starts
+    after ``left.left_time`` (ties: greatest ``tiebreak``); NULLs if there is none."""
+    fields = [F.col(right_time).alias("_t"), (-F.col(tiebreak)).alias("_k"), *payload]
+    periods = right.groupBy(by).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_periods"))
+    later = F.get(F.filter("_periods", lambda p: p["_t"] > F.col(left_time)), F.lit(0))
+    matched = left.join(periods, by, "left").withColumn("_match", later)
+    return matched.select(*left.columns, *[F.col("_match")[c].alias(prefix + c) for c in payload])

@@ -166,22 +166,35 @@ def _flat_unnumbered(spark: SparkSession, base_dir: str) -> DataFrame:
     return flat_rows(Feeds(spark, base_dir).program_documents).select(*FLAT_NAMES[1:])
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """NULL and non-NULL counts of every column in one scan (zeros when empty)."""
-    total = F.count(F.lit(1)).alias("_rows")
-    counts = df.agg(total, *[F.count(F.col(c)).alias(c) for c in df.columns])
-    stacked = counts.select("_rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("ColumnName"), F.col(c).alias("_nn")) for c in df.columns])).alias("_p"))
-    return stacked.select(F.col("_p.ColumnName").alias("ColumnName"),
-                          (F.col("_rows") - F.col("_p._nn")).cast("bigint").alias("NullCount"),
-                          F.col("_p._nn").cast("bigint").alias("NotNullCount"))
+def flat_null_profile(cur: DataFrame) -> DataFrame:
+    """NULL and non-NULL counts of every column of the flat table that ``cur``, parsed
+    documents, would give (zeros when empty).
+
+    A value stands in as many flat rows as it has partners: a concert's in one for each
+    soloist of the document, a soloist's in one for each concert. So values are counted
+    once and multiplied, and the flat rows are never made.
+    """
+    total = lambda counts: F.coalesce(F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, b: a + b), F.lit(0))
+    filled = lambda key: lambda element: leaf_text(element, key).isNotNull().cast("int")
+    concerts, works = F.col("concerts"), F.col("works")
+    sized = cur.select("doc", leaf_array("doc", "concerts").alias("concerts"), leaf_array("doc", "works").alias("works"))
+    counted = sized.withColumn("n_concerts", F.coalesce(F.size("concerts"), F.lit(0))).withColumn("n_soloists", total(soloist_counts(works)))
+    levels = {
+        "program": lambda key: filled(key)(F.col("doc")) * F.col("n_concerts") * F.col("n_soloists"),
+        "concert": lambda key: total(F.transform(concerts, filled(key))) * F.col("n_soloists"),
+        "work": lambda key: total(F.zip_with(F.transform(works, filled(key)), soloist_counts(works), lambda a, b: a * b)) * F.col("n_concerts"),
+        "soloist": lambda key: total(F.transform(works, lambda w: total(F.transform(leaf_array(w, "soloists"), filled(key))))) * F.col("n_concerts"),
+    }
+    present = {"SerialNo": F.col("n_concerts") * F.col("n_soloists")} | {name: levels[level](key) for name, _, level, key in FLAT_COLUMNS}
+    sums = counted.agg(*[F.coalesce(F.sum(count), F.lit(0)).cast("bigint").alias(name) for name, count in present.items()])
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("ColumnName"), (F.col("SerialNo") - F.col(name)).alias("NullCount"), F.col(name).alias("NotNullCount"))
+        for name in FLAT_NAMES])))
 
 
 def profile_flat_program_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """NULL profile of the flat program table. SerialNo is never NULL, so the
-    profile is taken before numbering, with a stand-in non-NULL column."""
-    flat = _flat_unnumbered(spark, base_dir).select(F.lit(1).cast("bigint").alias("SerialNo"), *FLAT_NAMES[1:])
-    return null_profile(flat)
+    """NULL profile of the flat program table."""
+    return flat_null_profile(current_documents(Feeds(spark, base_dir).program_documents))
 
 
 CONCERT_COLUMNS = ["Season", "OrchestraName", "ConcertDate", "ConcertEventType", "ConcertVenue",

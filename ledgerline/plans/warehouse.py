@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import wall_clock
 from ..functions.money import MONEY, cents_half_even
-from ..operators.asof import asof_lookup
+from ..operators.asof import asof_lookup, next_lookup
 from ..operators.current import current_orders, distinct_lines, lines_of_orders
 from ..operators.numbering import number_rows
 from ..operators.upsert import upsert_latest
@@ -146,6 +146,42 @@ FROM sold s LEFT JOIN matched m ON m.order_item_id = s.order_item_id AND m.rn =
 """
 
 
+def unpriced_sales_lines(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Set aside the sold lines for which no list price applies, with the reason and the
+    variant's next price after the order, which could stand in."""
+    folder = target or new_run_folder(spark, "unpriced_sales_lines")
+    feeds = Feeds(spark, base_dir)
+    unpriced = line_list_price_asof(spark, base_dir).where("list_price IS NULL")
+    flag = lambda table, name: table.select("variant_id").distinct().withColumn(name, F.lit(True))
+    known = (unpriced.join(flag(feeds.variants, "is_known"), "variant_id", "left")
+             .join(flag(feeds.price_history, "has_prices"), "variant_id", "left"))
+    reason = (F.when(F.col("variant_id").isNull(), "no_variant").when(F.col("is_known").isNull(), "unknown_variant")
+              .when(F.col("has_prices").isNull(), "no_price_history").when(F.col("price_id").isNull(), "before_first_price")
+              .otherwise("empty_price"))
+    lines = known.select("order_item_id", "variant_id", "order_date", reason.alias("reason"))
+    priced = feeds.price_history.where("price IS NOT NULL").select("variant_id", "start_date", "price_id", "price")
+    with_next = next_lookup(lines, priced, by="variant_id", left_time="order_date", right_time="start_date", tiebreak="price_id",
+                            payload=["price_id", "price"], prefix="next_")
+    return write_table(with_next, f"{folder}/unpriced_sales_lines")
+
+
+UNPRICED_SALES_LINES_SQL = f"""
+WITH unpriced AS (SELECT * FROM ({LINE_LIST_PRICE_ASOF_SQL}) WHERE list_price IS NULL),
+later AS (
+    SELECT u.order_item_id, ph.price_id, ph.price,
+           row_number() OVER (PARTITION BY u.order_item_id ORDER BY ph.start_date, ph.price_id DESC) AS rn
+    FROM unpriced u JOIN price_history ph ON ph.variant_id = u.variant_id AND ph.start_date > u.order_date AND ph.price IS NOT NULL
+)
+SELECT u.order_item_id, u.variant_id, u.order_date,
+       CASE WHEN u.variant_id IS NULL THEN 'no_variant'
+            WHEN u.variant_id NOT IN (SELECT variant_id FROM variants) THEN 'unknown_variant'
+            WHEN u.variant_id NOT IN (SELECT variant_id FROM price_history) THEN 'no_price_history'
+            WHEN u.price_id IS NULL THEN 'before_first_price' ELSE 'empty_price' END AS reason,
+       later.price_id AS next_price_id, later.price AS next_price
+FROM unpriced u LEFT JOIN later ON later.order_item_id = u.order_item_id AND rn = 1
+"""
+
+
 def current_price_per_variant(spark: SparkSession, base_dir: str,
                               as_of: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
     """The list-price period in effect for every variant on ``as_of``."""

@@ -67,6 +67,21 @@ def test_sales_fact_numbers_lines_and_links_parents(spark, shop):
     assert sales[0].product_id == 1 and sales[0].price_id == 3 and sales[0].customer_id == 1
 
 
+def test_lines_without_a_price_say_why(spark):
+    """Made-up lines, one for each reason, and one with a price."""
+    day = dt.date.fromisoformat
+    base = write_tables(spark, {
+        "order_headers": [(1, 1, dt.datetime(2024, 3, 1), 9.0, dt.datetime(2024, 3, 2))],
+        "order_lines": [(i, 1, variant, 1, Decimal(9)) for i, variant in enumerate([None, 99, 1, 2, 3, 4])],
+        "variants": [(i, 1, f"Size {i}", None, None) for i in range(1, 5)],
+        "price_history": [(10, 2, Decimal(5), day("2024-03-02"), None), (11, 2, Decimal(6), day("2024-03-02"), None),
+                          (12, 2, None, day("2024-03-02"), None), (13, 3, Decimal(7), day("2024-01-01"), None), (14, 3, None, day("2024-03-01"), None),
+                          (15, 4, Decimal(8), day("2024-03-01"), None)]})
+    found = {r.order_item_id: (r.reason, r.next_price_id, r.next_price) for r in warehouse.unpriced_sales_lines(spark, base).collect()}
+    assert found == {0: ("no_variant", None, None), 1: ("unknown_variant", None, None), 2: ("no_price_history", None, None),
+                     3: ("before_first_price", 11, Decimal(6)), 4: ("empty_price", None, None)}
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     # made-up bodies: one cut off, one array, one with trailing text
@@ -88,8 +103,7 @@ def test_flatten_rows_and_cuts(spark, docs):
 
 
 def test_null_profile(spark, docs):
-    flat = programs.flatten_documents(spark.read.parquet(f"{docs}/program_documents.parquet"))
-    prof = {r.ColumnName: (r.NullCount, r.NotNullCount) for r in programs.null_profile(flat).collect()}
+    prof = {r.ColumnName: (r.NullCount, r.NotNullCount) for r in programs.profile_flat_program_nulls(spark, docs).collect()}
     nulls = {k: v[0] for k, v in prof.items() if v[0]}
     assert nulls == {"ConcertVenue": 2, "WorkTitle": 2, "SoloistName": 1, "SoloistRoles": 1,
                      "SoloistInstrument": 1, "Movement": 2, "IntervalOrNot": 6}
@@ -97,8 +111,18 @@ def test_null_profile(spark, docs):
 
 
 def test_null_profile_of_empty_table_is_zero(spark, docs):
-    flat = programs.flatten_documents(spark.read.parquet(f"{docs}/program_documents.parquet")).limit(0)
-    assert {(r.NullCount, r.NotNullCount) for r in programs.null_profile(flat).collect()} == {(0, 0)}
+    none = programs.current_documents(spark.read.parquet(f"{docs}/program_documents.parquet").limit(0))
+    assert {(r.NullCount, r.NotNullCount) for r in programs.flat_null_profile(none).collect()} == {(0, 0)}
+
+
+def test_null_profile_makes_no_flat_rows(spark):
+    """A made-up program with a thousand concerts and two thousand soloists has two million flat rows."""
+    body = json.dumps({"id": "big", "concerts": [{"Venue": "Hall"} if i % 2 else {} for i in range(1000)],
+                       "works": [{"ID": "w", "soloists": [{"soloistName": "A"} if i % 4 else {} for i in range(2000)]}, {"ID": "pause"}]})
+    base = write_tables(spark, {"program_documents": [(1, "big.json", dt.datetime(2024, 1, 1), body)]})
+    prof = {r.ColumnName: (r.NullCount, r.NotNullCount) for r in programs.profile_flat_program_nulls(spark, base).collect()}
+    assert prof["SerialNo"] == prof["WorkID"] == (0, 2_000_000)
+    assert (prof["ConcertVenue"], prof["SoloistName"], prof["Season"]) == ((1_000_000, 1_000_000), (500_000, 1_500_000), (2_000_000, 0))
 
 
 def test_normalised_tables(spark, docs):
