@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.draws import cents_between, date_between, integer_between, pick
-from ..operators.allocation import allocate_budget
+from ..operators.allocation import allocate_in_rounds
 from ..operators.checks import key_violations, orphan_references, union_all
 from ..operators.numbering import number_rows
 from ..operators.sampling import pick_uniform
@@ -163,20 +163,13 @@ def order_items_frame(orders: DataFrame, variants: DataFrame, seed: int = SEED)
     running total stays below the budget, an exact fit ends the order, and the
     first overshooting line is repriced to the remainder over its quantity
     (rounded half-even, so 0.00 can occur)."""
-    o = F.col("order_id")
-    budget = orders.where(F.col("total_amount") > 0).select("order_id", F.col("total_amount").alias("_budget"))
-    cands = budget.select("order_id", "_budget", F.explode(F.sequence(
-        F.lit(1), F.ceil(F.col("_budget") / 10).cast("int"))).alias("_k"))
-    k = F.col("_k")
-    drawn = cands.select(
-        "order_id", "_budget", "_k",
-        integer_between(seed, "quantity", 1, 3, o, k).cast("int").alias("quantity"),
-        cents_between(seed, "price", 1000, 10000, o, k).alias("_price"))
-    kept = allocate_budget(drawn, order="order_id", seq="_k", budget="_budget", quantity="quantity",
-                           price="_price")
-    lines = pick_uniform(kept, variants, "variant_id", seed, "variant", o, k).select(
-        "order_id", "_k", "variant_id", "quantity", F.col("_price").alias("price"))
-    return number_rows(lines, ["order_id", "_k"], "order_item_id").select(
+    o, k = F.col("order_id"), F.col("seq")
+    budgets = orders.where(F.col("total_amount") > 0).select("order_id", F.col("total_amount").alias("budget"))
+    kept = allocate_in_rounds(budgets, lambda candidates: candidates.select(
+        "*", integer_between(seed, "quantity", 1, 3, o, k).cast("int").alias("quantity"),
+        cents_between(seed, "price", 1000, 10000, o, k).alias("price")))
+    lines = pick_uniform(kept, variants, "variant_id", seed, "variant", o, k)
+    return number_rows(lines, ["order_id", "seq"], "order_item_id").select(
         "order_item_id", "order_id", "variant_id", "quantity", "price")
 
 

@@ -6,8 +6,9 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
-from ledgerline.operators.allocation import allocate_budget
+from ledgerline.operators.allocation import allocate_budget, allocate_in_rounds
 from ledgerline.operators.asof import asof_lookup
 from ledgerline.operators.current import current_orders
 from ledgerline.operators.graph import component_sizes, connected_components, pagerank
@@ -75,6 +76,21 @@ def test_allocation_cases(spark):
         assert [(r.quantity, r.price) for r in got if r.order_id == i] == [(q, Decimal(p)) for q, p in expected]
 
 
+def test_rounds_draw_few_lines_in_vain_and_spend_the_same(spark):
+    budgets = spark.createDataFrame([(i, Decimal(b)) for i, b in enumerate(["0.50", "7.00", "99.99", "250.00", "3000.00"])], "order_id int, budget decimal(10,2)")
+    drawn = []
+
+    def draw(candidates):
+        drawn.append(candidates.count())
+        return candidates.withColumn("quantity", (F.col("seq") % 3 + 1).cast("int")).withColumn(
+            "price", ((F.col("seq") * 7 + F.col("order_id")) % 11 + 1).cast("decimal(10,2)"))
+    columns = ["order_id", "seq", "quantity", "price"]
+    rounds = allocate_in_rounds(budgets, draw).select(columns).collect()
+    assert sum(drawn) <= 3 * len(rounds)
+    at_once = draw(budgets.select("*", F.explode(F.sequence(F.lit(1), F.lit(600))).alias("seq")))
+    assert sorted(rounds) == sorted(allocate_budget(at_once).select(columns).collect())
+
+
 def test_running_totals_match_sequential_sums(spark):
     rnd = random.Random(5)
     base = dt.datetime(2024, 1, 1)

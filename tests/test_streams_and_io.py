@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import interchange, programs, warehouse
 from ledgerline.sources.documents import malformed_documents, valid_documents
+from ledgerline.sources.jdbc import jdbc_read, jdbc_write
 from ledgerline.sources.tables import RAW_SCHEMAS, read_table
 from ledgerline.streaming import feeds as streams
 
@@ -177,3 +178,16 @@ def test_database_round_trip_and_sliced_read(spark, sf001):
     assert _same(sliced, expected)
     assert dict(sliced.dtypes) == {"order_id": "bigint", "customer_id": "bigint", "order_date": "date",
                                    "total_amount": "decimal(10,2)"}
+
+
+def test_slices_hold_equally_many_rows(spark):
+    """Made-up keys, nearly all at the low end of their range."""
+    url = "jdbc:derby:memory:slices;create=true"
+    keys = [(i,) for i in range(995)] + [(10**12 + i * 10**9,) for i in range(5)] + [(None,)]
+    jdbc_write(spark.createDataFrame(keys, "id long"), url, "clustered")
+    read = jdbc_read(spark, url, "clustered", split_column="id", slices=8)
+    sizes = read.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) <= 2 * len(keys) / 8
+    assert sorted(read.collect(), key=str) == sorted(keys, key=lambda k: f"Row(id={k[0]})")
+    jdbc_write(spark.createDataFrame([], "id long"), url, "empty")
+    assert jdbc_read(spark, url, "empty", split_column="id").count() == 0
