@@ -17,7 +17,6 @@ row of both kinds, every score is 0. Equal texts get equal scores.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -181,17 +180,17 @@ def train(texts: Sequence[str], labels: Sequence[int], steps: int = 120, at_once
     hundred rows suffice."""
     if len(set(labels)) < 2:
         return None
-    split = [words_of(t) for t in texts]
-    uses = Counter(chain.from_iterable(map(set, split)))
-    net = Network(sorted(w for w, n in uses.items() if n >= LEAST_USES))
-    vocabulary = sorted(uses)
-    number = {w: i + 1 for i, w in enumerate(vocabulary)}
+    number: dict[bytes, int] = {}
+    coded = [np.array([number.setdefault(w, len(number) + 1) for w in words_of(t)], np.int32) for t in texts]
+    used = [np.unique(words) - 1 for words in coded]
+    vocabulary = list(number)
+    uses = np.bincount(np.concatenate(used), minlength=len(vocabulary))
+    net = Network(sorted(w for w, n in zip(vocabulary, uses, strict=True) if n >= LEAST_USES))
     known, grams, begins = net.spell(vocabulary)
     sizes = np.diff(np.append(begins, len(grams)))
-    ids, owners = windows_of([[number[w] for w in words] for words in split])
+    ids, owners = windows_of(coded)
     labels = np.array(labels, np.float32)
     learns = np.arange(len(texts)) % 5 > 0  # the others only set the scale
-    used = [np.unique([number[w] - 1 for w in words]).astype(int) for words in split]
     spelled = [np.unique(np.concatenate([grams[b:b + s] for b, s in zip(begins[u], sizes[u])])) if len(u) else u for u in used]
     net.p["word"][:, 0] += class_odds([np.unique(known[u]) for u in used], labels, learns, len(net.p["word"]))
     net.p["word"][0] = 0
