@@ -86,6 +86,11 @@ def leaf_text(parent: Column | str, key: str) -> Column:
             .when(json_kind(value).isin("STRING", "BOOLEAN"), text))
 
 
+def has_text(parent: Column | str, key: str) -> Column:
+    """Whether :func:`leaf_text` isn't NULL."""
+    return F.coalesce(json_kind(leaf(parent, key)).isin("STRING", "BOOLEAN"), F.lit(False))
+
+
 def leaf_string(parent: Column | str, key: str) -> Column:
     """A leaf only when it is a JSON string, else NULL."""
     value = leaf(parent, key)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import leaf_array, leaf_text
+from ..functions.json import has_text, leaf_array, leaf_text
 from ..functions.text import code_points, cut
 from ..operators.checks import union_all
 from ..operators.numbering import number_rows, running_offsets
@@ -175,7 +175,7 @@ def flat_null_profile(cur: DataFrame) -> DataFrame:
     once and multiplied, and the flat rows are never made.
     """
     total = lambda counts: F.coalesce(F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, b: a + b), F.lit(0))
-    filled = lambda key: lambda element: leaf_text(element, key).isNotNull().cast("int")
+    filled = lambda key: lambda element: has_text(element, key).cast("int")
     concerts, works = F.col("concerts"), F.col("works")
     sized = cur.select("doc", leaf_array("doc", "concerts").alias("concerts"), leaf_array("doc", "works").alias("works"))
     counted = sized.withColumn("n_concerts", F.coalesce(F.size("concerts"), F.lit(0))).withColumn("n_soloists", total(soloist_counts(works)))
