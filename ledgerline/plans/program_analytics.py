@@ -112,6 +112,69 @@ FROM y JOIN d ON d.composer_key = y.composer_key GROUP BY y.composer_key
 """
 
 
+def _spelling_key(name: str) -> F.Column:
+    """Comparable form of a title or name: NFC, single blanks, lower case; empty becomes NULL."""
+    key = F.lower(collapse_space(nfc(name)))
+    return F.when(key != "", key)
+
+
+def repertoire_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every musical work with its performance history, whatever the spelling of title and composer.
+
+    Each mention of a work gives one entry for its id, its conductor and its document. Equal
+    entries are merged first, so that a document's concerts count once and a much-played work
+    is combined before the shuffle.
+    """
+    concerts = leaf_array("doc", "concerts")
+    dates = F.array_compact(F.transform(concerts, lambda concert: leaf_text(concert, "Date")))
+    docs = _current(spark, base_dir).select(
+        "doc_id", "doc", F.when(concerts.isNull(), 0).otherwise(F.size(concerts)).alias("concerts"),
+        F.array_min(dates).alias("first_date"), F.array_max(dates).alias("last_date"))
+    works = docs.select("doc_id", "concerts", "first_date", "last_date", F.explode(leaf_array("doc", "works")).alias("work")).select(
+        "*", leaf_text("work", "workTitle").alias("title"), leaf_text("work", "composerName").alias("composer"))
+
+    def entry(kind: str, value: F.Column) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+
+    entries = F.array(entry("id", leaf_text("work", "ID")), entry("conductor", leaf_text("work", "conductorName")),
+                      entry("document", F.col("doc_id").cast("string")))
+    keyed = works.select(_spelling_key("title").alias("title_key"), _spelling_key("composer").alias("composer_key"),
+                         "concerts", "first_date", "last_date", entries.alias("entries")).where(F.col("title_key").isNotNull())
+    once = (keyed.select("*", F.inline("entries")).where(F.col("value").isNotNull())
+            .groupBy("title_key", "composer_key", "kind", "value")
+            .agg(F.max("concerts").alias("concerts"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
+    of_kind = lambda kind: F.count_if(F.col("kind") == kind)
+    performances = F.sum(F.when(F.col("kind") == "document", F.col("concerts")))
+    return once.groupBy("title_key", "composer_key").agg(
+        of_kind("id").alias("work_ids"), of_kind("conductor").alias("conductors"), of_kind("document").alias("programs"),
+        performances.cast("bigint").alias("performances"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+
+
+def _spelling_key_sql(name: str) -> str:
+    return f"nullif(lower(trim(regexp_replace(nfc_normalize({name}), '{_WS}+', ' ', 'g'), ' ')), '')"
+
+
+REPERTOIRE_CATALOG_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + f""",
+played AS (SELECT doc_id, {_sql_leaf('c', 'Date')} AS day FROM (SELECT doc_id, unnest({_sql_array('j', 'concerts')}) AS c FROM cur)),
+history AS (SELECT doc_id, count(*) AS n, min(day) AS a, max(day) AS b FROM played GROUP BY doc_id),
+raw AS (
+    SELECT doc_id, {_sql_leaf('w', 'ID')} AS id, {_sql_leaf('w', 'conductorName')} AS conductor,
+           {_sql_leaf('w', 'workTitle')} AS title, {_sql_leaf('w', 'composerName')} AS composer
+    FROM (SELECT doc_id, unnest({_sql_array('j', 'works')}) AS w FROM cur)
+),
+x AS (SELECT doc_id, id, conductor, {_spelling_key_sql('title')} AS title_key, {_spelling_key_sql('composer')} AS composer_key FROM raw),
+docs_of AS (
+    SELECT title_key, composer_key, count(*) AS programs, coalesce(sum(n), 0) AS performances, min(a) AS a, max(b) AS b
+    FROM (SELECT DISTINCT title_key, composer_key, doc_id FROM x) LEFT JOIN history USING (doc_id) GROUP BY ALL
+)
+SELECT x.title_key, x.composer_key, count(DISTINCT id) AS work_ids, count(DISTINCT conductor) AS conductors,
+       any_value(programs) AS programs, CAST(any_value(performances) AS BIGINT) AS performances,
+       min(a) AS first_date, max(b) AS last_date
+FROM x JOIN docs_of d ON d.title_key = x.title_key AND d.composer_key IS NOT DISTINCT FROM x.composer_key
+GROUP BY ALL
+"""
+
+
 def concerts_per_orchestra_season(spark: SparkSession, base_dir: str) -> DataFrame:
     """Programs and concerts per orchestra and season (string leaves, uncut)."""
     docs = _current(spark, base_dir)

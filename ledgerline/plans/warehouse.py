@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import wall_clock
-from ..functions.money import MONEY, cents_half_even
+from ..functions.money import MONEY, MONEY_SUM, cents_half_even
 from ..operators.asof import asof_lookup, next_lookup
 from ..operators.current import current_orders, distinct_lines, lines_of_orders
 from ..operators.numbering import number_rows
@@ -296,6 +296,65 @@ FROM v WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at)
 """
 
 
+def revenue_restatement(headers: DataFrame) -> DataFrame:
+    """Each month's order revenue when the month closed and now, and what changed it.
+
+    A version of an order was in its month's books if it was the current one when the month
+    closed, at midnight after its last day. So one pass over the order history tells for
+    each version whether it was reported, is final, or both.
+    """
+    seen = F.min("valid_from").over(Window.partitionBy("order_id"))
+    history = order_history(headers).select(
+        F.trunc("order_date", "month").alias("month"), F.coalesce("total_amount", F.lit(0)).alias("amount"),
+        "valid_from", "valid_to", seen.alias("first_seen"))
+    closed = F.add_months("month", 1).cast("timestamp_ntz")
+    final = F.col("valid_to").isNull()
+    marked = history.select(
+        "month", "amount", final.alias("final"), (final & (F.col("first_seen") >= closed)).alias("late"),
+        ((F.col("valid_from") < closed) & (final | (F.col("valid_to") >= closed))).alias("reported"))
+
+    def revenue(kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col(kind), F.col("amount"))), F.lit(0)).cast(MONEY_SUM)
+
+    months = marked.where("reported OR final").groupBy("month").agg(
+        revenue("reported").alias("reported_revenue"), F.count_if("late").alias("late_orders"),
+        revenue("late").alias("late_revenue"), revenue("final").alias("final_revenue"))
+    correction = F.col("final_revenue") - F.col("reported_revenue") - F.col("late_revenue")
+    return months.select("month", "reported_revenue", "late_orders", "late_revenue",
+                         correction.cast(MONEY_SUM).alias("correction_revenue"), "final_revenue")
+
+
+def monthly_revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late orders and corrections changed each month's revenue after its close."""
+    return revenue_restatement(Feeds(spark, base_dir).order_headers)
+
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = """
+WITH v AS (
+    SELECT DISTINCT order_id, date_trunc('month', order_ts) AS month, ingested_at,
+           coalesce(round_even(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38,18)), 2), 0) AS amount
+    FROM order_headers
+),
+months AS (SELECT DISTINCT month, month + INTERVAL 1 MONTH AS closed FROM v),
+closing AS (
+    SELECT m.month AS books, v.* FROM months m JOIN v ON v.ingested_at < m.closed
+    QUALIFY row_number() OVER (PARTITION BY m.month, order_id ORDER BY ingested_at DESC) = 1
+),
+final AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1),
+r AS (SELECT month, sum(amount) AS reported FROM closing WHERE month = books GROUP BY month),
+f AS (
+    SELECT f.month, sum(f.amount) AS final, count(*) FILTER (c.order_id IS NULL) AS late_orders,
+           coalesce(sum(f.amount) FILTER (c.order_id IS NULL), 0) AS late
+    FROM final f LEFT JOIN closing c ON c.books = f.month AND c.order_id = f.order_id GROUP BY f.month
+)
+SELECT CAST(month AS DATE) AS month, CAST(coalesce(reported, 0) AS DECIMAL(38,2)) AS reported_revenue,
+       coalesce(late_orders, 0) AS late_orders, CAST(coalesce(late, 0) AS DECIMAL(38,2)) AS late_revenue,
+       CAST(coalesce(final, 0) - coalesce(reported, 0) - coalesce(late, 0) AS DECIMAL(38,2)) AS correction_revenue,
+       CAST(coalesce(final, 0) AS DECIMAL(38,2)) AS final_revenue
+FROM r FULL JOIN f USING (month)
+"""
+
+
 REFRESH_T1 = dt.datetime(2025, 1, 1)
 REFRESH_T2 = dt.datetime(2025, 7, 1)
 

@@ -6,10 +6,12 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.allocation import allocate_budget, allocate_in_rounds
-from ledgerline.operators.asof import asof_lookup
+from ledgerline.operators.asof import asof_lookup, merged_asof_lookup
+from ledgerline.operators.checks import key_violations, key_words, orphan_references
 from ledgerline.operators.current import current_orders
 from ledgerline.operators.graph import component_sizes, connected_components, pagerank
 from ledgerline.operators.numbering import number_rows
@@ -176,8 +178,70 @@ def test_running_offsets_match_prefix_sums(spark):
 
 
 def test_key_violations_with_null_and_repeated_keys(spark):
-    from ledgerline.operators.checks import key_violations
     rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "e"), (None, "e"), (None, "f")]
     df = spark.createDataFrame(rows, "k long, v string")
     got = {(r.key_value, r.row_count, r.distinct_rows) for r in key_violations(df, "k", "t").collect()}
     assert got == {(1, 2, 1), (2, 2, 2), (None, 3, 2)}
+
+
+def test_key_checks_match_counting_every_key(spark):
+    rnd = random.Random(11)
+    near = [rnd.choice([None, -65, -64, -1, 0, 63, 64, 2 ** 63 - 1, -2 ** 63, *range(200)]) for _ in range(400)]
+    held = [None, 0, 64, -64, 2 ** 63 - 1, *range(0, 200, 3)]
+    df = spark.createDataFrame([(k, i % 2) for i, k in enumerate(near)], "k long, v int")
+    parents = spark.createDataFrame([(k,) for k in held], "p long")
+    bad = {k for k in near if k is None or near.count(k) > 1}
+    for key in ("k", "text"):  # text keys are counted one by one
+        rows = df.withColumn("text", F.col("k").cast("string"))
+        got = {(r.key_value and int(r.key_value), r.row_count, r.distinct_rows) for r in key_violations(rows, key, "t").collect()}
+        assert got == {(k, near.count(k), len({i % 2 for i, x in enumerate(near) if x == k})) for k in bad}
+        orphans = orphan_references(rows, key, parents.select(F.col("p").cast(rows.schema[key].dataType).alias("p")), "p", "r").collect()
+        assert {(int(r.key_value), r.row_count) for r in orphans} == {(k, near.count(k)) for k in set(near) - set(held)}
+
+
+def test_neighbouring_keys_shrink_to_few_words(spark):
+    words = key_words(spark.range(0, 64_000, 1, 4), "id")
+    assert words.count() == 1000
+    assert words.agg(F.sum(F.bit_count("bits")), F.sum("rows")).first()[:] == (64_000, 64_000)
+
+
+@pytest.mark.parametrize("slice_events", [1_000_000, 40, 1])
+def test_merged_asof_lookup_matches_brute_force(spark, slice_events):
+    rnd = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    some_time = lambda: rnd.choice([None, *[start + dt.timedelta(hours=rnd.randint(0, 300)) for _ in range(20)]])
+    some_key = lambda: rnd.choice([None, 1, 1, 1, 1, 2, 3])
+    right = [(i, some_key(), some_time(), rnd.choice([None, i])) for i in range(300)] + [(900, 4, start, None)]
+    left = [(i, some_key(), some_time()) for i in range(400)] + [(900, 4, start), (901, 5, start)]
+    periods = spark.createDataFrame(right, "pid long, key int, since timestamp, val long")
+    rows = spark.createDataFrame(left, "lid long, key int, at timestamp")
+
+    def expected(key, at):
+        fits = [p for p in right if key is not None and at is not None and p[1] == key and p[2] is not None and p[2] <= at]
+        best = max(fits, key=lambda p: (p[2], p[0]), default=None)
+        return (best[0], best[3]) if best else (None, None)
+
+    found = merged_asof_lookup(rows, periods, "key", "at", "since", "pid", ["pid", "val"], slice_events=slice_events)
+    assert sorted((r.lid, (r.pid, r.val)) for r in found.collect()) == [(i, expected(k, t)) for i, k, t in left]
+    kept = merged_asof_lookup(rows, periods, "key", "at", "since", "pid", ["pid"], "drop", slice_events)
+    assert sorted(r.lid for r in kept.collect()) == [i for i, k, t in left if expected(k, t)[0] is not None]
+
+
+def test_merged_asof_lookup_can_insist_on_a_match(spark):
+    periods = spark.createDataFrame([(1, 7, 10)], "pid long, key int, since int")
+    rows = lambda at: spark.createDataFrame([(7, at)], "key int, at int")
+    lookup = lambda at: merged_asof_lookup(rows(at), periods, "key", "at", "since", "pid", ["pid"], "fail").collect()
+    assert [r.pid for r in lookup(10)] == [1]
+    with pytest.raises(Exception, match="no match for key 7"):
+        lookup(9)
+
+
+def test_merged_asof_lookup_cuts_a_long_history(spark):
+    """One key with nearly all rows; no slice holds much more than its share."""
+    from ledgerline.operators.asof import _time_cuts
+
+    events = spark.range(200_000).select(F.when(F.col("id") < 100, 2).otherwise(1).alias("_by"), (F.col("id") * 7919 % 200_003).alias("_at"))
+    cuts = _time_cuts(events, 10_000).collect()
+    assert [r["_by"] for r in cuts] == [1]
+    edges = [-1, *cuts[0]["_cuts"], 200_003]
+    assert len(edges) > 20 and max(b - a for a, b in zip(edges, edges[1:])) < 15_000
