@@ -164,13 +164,17 @@ def group_fingerprints(marked: DataFrame, distance: int = MOST_BITS) -> DataFram
     """Each ``fingerprint`` of ``marked`` (``doc_id``, ``fingerprint``) with its
     ``group`` and that group's smallest document as ``component_id``."""
     smallest = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = materialize(link_fingerprints(smallest, distance).distinct())
+    links = link_fingerprints(smallest, distance).distinct()
+    # Names sort by smallest document, so a component's smallest name tells its smallest document,
+    # and no component has to be gathered for that. Repeated and null ids stay apart.
+    name = F.struct(F.col("first_id").isNull().alias("no_id"), F.coalesce("first_id", F.lit(0)).alias("first_id"), "fingerprint")
+    for end in ("src", "dst"):
+        links = links.join(smallest.select(F.col("fingerprint").alias(end), name.alias("name")), end).drop(end).withColumnRenamed("name", end)
+    links = materialize(links)
     ends = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id")))
-    label = connected_components(ends, links).withColumnRenamed("id", "fingerprint")
-    grouped = smallest.join(label, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
-    first = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return grouped.join(first, "group").select("fingerprint", "group", "component_id")
+    label = connected_components(ends, links).select("id.fingerprint", F.col("component").alias("least"))
+    return smallest.join(label, "fingerprint", "left").withColumn("least", F.coalesce("least", name)).select(
+        "fingerprint", F.col("least.fingerprint").alias("group"), F.when(~F.col("least.no_id"), F.col("least.first_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MOST_BITS) -> DataFrame:
