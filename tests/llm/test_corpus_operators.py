@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 
 import corpus_pipeline
 from ledgerline.llm import exact_dedup, mixing, near_duplicates, repeated_passages, sentencepiece_codec
@@ -190,3 +192,11 @@ def test_empty_tables(table):
     assert repeated_passages.cut_repeats(empty).count() == 0
     assert exact_dedup.mark_copies(empty).count() == exact_dedup.drop_copies(empty).count() == 0
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
+
+
+@pytest.mark.parametrize("text", ["", " \t\n", "One", "one two three", "Ä one TWO three\x0bfour five six", "a b c d " * 50])
+def test_simhash_matches_a_plain_count_of_bits(text):
+    words = [w for w in re.split(r"[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+    shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    assert near_duplicates.simhash(text) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
