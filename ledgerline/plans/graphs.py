@@ -8,27 +8,21 @@ from pyspark.sql import functions as F
 
 from ..functions.json import leaf_array, leaf_string
 from ..functions.text import trim_space
+from ..operators.baskets import product_pairs
 from ..operators.current import counted_lines, current_orders
 from ..operators.graph import component_sizes, connected_components, pagerank
+from ..session import tasks_for
 from ..sources.documents import current_documents
 from ..sources.tables import Feeds
 
 
 def co_purchase_edges(spark: SparkSession, base_dir: str, min_orders: int = 3) -> DataFrame:
     """Product pairs (src < dst) bought together in at least ``min_orders``
-    current orders, with that number as ``weight``. Products in fewer orders
-    cannot be in such a pair and are dropped before the self-join."""
+    current orders, with that number as ``weight``."""
     feeds = Feeds(spark, base_dir)
-    baskets = counted_lines(feeds.order_lines, current_orders(feeds.order_headers), feeds.variants,
-                            feeds.products, []).select("order_id", "product_id").distinct()
-    frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= min_orders).select("product_id"))
-    kept = baskets.join(frequent, "product_id", "left_semi")
-    pairs = (kept.select("order_id", F.col("product_id").alias("src"))
-             .join(kept.select("order_id", F.col("product_id").alias("dst")), "order_id")
-             .where(F.col("src") < F.col("dst")))
-    return (pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
-            .where(F.col("weight") >= min_orders))
+    lines = counted_lines(feeds.order_lines, current_orders(feeds.order_headers), feeds.variants, feeds.products, [])
+    pairs = product_pairs(lines, min_orders, tasks_for(feeds.order_lines))
+    return pairs.toDF("src", "dst", "weight")
 
 
 def co_purchase_product_components(spark: SparkSession, base_dir: str) -> DataFrame:
