@@ -383,7 +383,7 @@ def refresh_sales(spark: SparkSession, base_dir: str, orders: str, sales: str, u
     else:
         merged = write_table(upsert_latest(held, batch, "order_id", "ingested_at").select(*ORDER_COLUMNS), f"{folder}/order")
         changed = batch.select("order_id").distinct()
-        redone = sales_fact(merged.join(changed, "order_id", "left_semi"), feeds.order_lines.join(changed, "order_id", "left_semi"),
+        redone = sales_fact(merged.join(changed, "order_id", "left_semi"), feeds.order_lines,
                             feeds.variants, feeds.price_history)
         kept = spark.table(sales).join(changed, "order_id", "left_anti")
         rows = number_rows(kept.unionByName(redone).drop("sale_id"), ["order_item_id"], "sale_id").select(*SALES_COLUMNS)
