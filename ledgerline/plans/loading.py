@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..contracts import WAREHOUSE, conform_schema
 from ..operators.checks import union_all
-from ..session import materialize, new_run_folder
+from ..session import materialize, new_run_folder, tasks_for
 from ..sources.catalog import insert_columns, point_tables
 from ..sources.tables import Feeds
 from ..operators.numbering import number_rows
@@ -79,7 +79,7 @@ def load_commerce_warehouse(spark: SparkSession, base_dir: str, database: str =
         .select(*orders.columns, "_reasons"))
 
     lines_raw = conform_schema(feeds.order_lines, WAREHOUSE["order_item"])
-    lines = lines_raw.dropDuplicates(["order_item_id"])
+    lines = lines_raw.repartition(tasks_for(feeds.order_lines), "order_item_id").dropDuplicates(["order_item_id"])
     li = (lines.join(_known(order, "order_id", "_o"), "order_id", "left")
           .join(_known(variant, "variant_id", "_v"), "variant_id", "left"))
     order_item = finish("order_item", lines_raw, _reasons(li, [
