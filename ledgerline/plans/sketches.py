@@ -1,8 +1,8 @@
 """Approximate answers from mergeable sketches.
 
 HyperLogLog++ (distinct counts) and Greenwald-Khanna (quantiles) sketches
-are built per task and merged, so a dominant group costs one small sketch
-per task instead of shuffling its rows.
+are built per task and merged where groups are few, so a dominant group costs one small
+sketch per task instead of shuffling its rows.
 """
 
 from __future__ import annotations
@@ -11,16 +11,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.current import counted_lines, current_orders, distinct_lines
+from ..session import tasks_for
 from ..sources.tables import Feeds
 
 
 def approx_distinct_customers_per_product(spark: SparkSession, base_dir: str,
                                           relative_error: float = 0.01) -> DataFrame:
-    """Estimated number of distinct customers who bought each product."""
+    """Estimated number of distinct customers who bought each product.
+
+    A sketch this precise takes 13 KB, so a task must not hold those of a large part of the
+    catalog. Repeated purchases are dropped first; then each product's customers meet in one of
+    many tasks, which leaves the estimate as it is.
+    """
     feeds = Feeds(spark, base_dir)
     lines = counted_lines(feeds.order_lines, current_orders(feeds.order_headers), feeds.variants,
                           feeds.products, ["customer_id"])
-    return lines.groupBy("product_id").agg(
+    tasks = tasks_for(feeds.order_lines)
+    bought = lines.select("product_id", "customer_id").repartition(tasks, "product_id", "customer_id").distinct()
+    return bought.repartition(tasks, "product_id").groupBy("product_id").agg(
         F.approx_count_distinct("customer_id", relative_error).cast("bigint").alias("approx_customers"))
 
 

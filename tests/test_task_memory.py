@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import session
 from ledgerline.operators import current
+from ledgerline.plans import sketches
+from ledgerline.sources.tables import Feeds
+from tests.test_plans import _plan
 
 
 @pytest.fixture
@@ -40,3 +44,13 @@ def test_a_large_catalog_gives_the_same_lines(spark, feed, monkeypatch):
     small = counted()
     monkeypatch.setattr(current, "BROADCAST_VARIANTS", 3)
     assert counted() == small and len(small) > 1500
+
+
+def test_each_product_has_one_sketch(spark, sf001):
+    estimates = sketches.approx_distinct_customers_per_product(spark, sf001)
+    assert re.search(r"hashpartitioning\(product_id#\d+L, \d+\), REPARTITION_BY_NUM", _plan(estimates))
+    feeds = Feeds(spark, sf001)
+    lines = current.counted_lines(feeds.order_lines, current.current_orders(feeds.order_headers), feeds.variants,
+                                  feeds.products, ["customer_id"])
+    merged = lines.groupBy("product_id").agg(F.approx_count_distinct("customer_id", 0.01))
+    assert sorted(map(tuple, estimates.collect())) == sorted(map(tuple, merged.collect()))
