@@ -20,7 +20,7 @@ from ..operators.asof import asof_lookup, next_lookup
 from ..operators.current import current_orders, distinct_lines, lines_of_orders
 from ..operators.numbering import number_rows
 from ..operators.upsert import upsert_latest
-from ..session import new_run_folder
+from ..session import new_run_folder, tasks_for
 from ..sources.catalog import point_tables, stored_table
 from ..sources.tables import Feeds
 from .common_sql import CURRENT_ORDERS_CTE, DISTINCT_LINES_CTE
@@ -70,7 +70,7 @@ def sales_fact(orders: DataFrame, lines: DataFrame, variants: DataFrame,
     sold = lines_of_orders(
         lines.select("order_item_id", "order_id", "variant_id", "quantity"), cur,
         ["customer_id", "sale_date"])
-    numbered = number_rows(sold, ["order_item_id"], "sale_id")
+    numbered = number_rows(sold, ["order_item_id"], "sale_id", partitions=tasks_for(lines))
     return with_product_and_price(numbered, variants, price_history).select(*SALES_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import session
 from ledgerline.operators import current
-from ledgerline.plans import sketches
+from ledgerline.plans import sketches, warehouse
 from ledgerline.sources.tables import Feeds
 from tests.test_plans import _plan
 
@@ -37,6 +37,18 @@ def test_more_lines_are_dealt_to_more_tasks(spark, feed, monkeypatch):
     assert len(sizes) > 20 and max(sizes) <= 200
 
 
+def test_more_sales_are_numbered_by_more_tasks(spark, feed, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    lines, orders, variants, _ = feed
+    prices = spark.range(6).select(F.col("id").alias("variant_id"), F.lit(dt.date(2023, 1, 1)).alias("start_date"), F.col("id").alias("price_id"))
+    asked = []
+    number = warehouse.number_rows
+    monkeypatch.setattr(warehouse, "number_rows", lambda *args, **more: asked.append(more.get("partitions")) or number(*args, **more))
+    sales = warehouse.sales_fact(orders.withColumn("customer_id", F.lit(1)), lines.withColumn("quantity", F.lit(1)), variants, prices)
+    assert asked == [40]
+    assert sorted(r.sale_id for r in sales.collect()) == list(range(1, 2001))
+
+
 def test_a_large_catalog_gives_the_same_lines(spark, feed, monkeypatch):
     lines, orders, variants, products = feed
     repeated = variants.unionByName(variants.where("variant_id = 1"))
