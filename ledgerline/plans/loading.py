@@ -118,7 +118,7 @@ def append_purchases(table: str, purchases: DataFrame) -> None:
         "purchase_id", "customer_id", "product_id", F.col("bought_on").alias("sale_date"))
     last = sales.agg(F.coalesce(F.max("sale_id"), F.lit(0))).first()[0]
     # Stored before the table changes, which the rows depend on.
-    insert_columns(table, materialize(number_rows(new, ["purchase_id"], "sale_id", start=last + 1)))
+    insert_columns(table, materialize(number_rows(new, ["purchase_id"], "sale_id", start=last + 1, partitions=tasks_for(purchases))))
 
 
 def load_all_channel_sales(spark: SparkSession, base_dir: str, table: str = "commerce.all_channel_sales") -> DataFrame:
