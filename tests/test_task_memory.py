@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import session
 from ledgerline.operators import current
-from ledgerline.plans import sketches, warehouse
+from ledgerline.plans import learning, sketches, warehouse
 from ledgerline.sources.tables import Feeds
 from tests.test_plans import _plan
 
@@ -66,3 +66,13 @@ def test_each_product_has_one_sketch(spark, sf001):
                                   feeds.products, ["customer_id"])
     merged = lines.groupBy("product_id").agg(F.approx_count_distinct("customer_id", 0.01))
     assert sorted(map(tuple, estimates.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_more_purchases_are_dealt_to_more_blocks(spark, sf001, monkeypatch):
+    asked = []
+    als = learning.ALS
+    monkeypatch.setattr(learning, "ALS", lambda **settings: asked.append(settings.get("numUserBlocks")) or als(**settings))
+    monkeypatch.setattr(learning, "RATINGS_PER_BLOCK", 100)
+    recs = learning.product_recommendations(spark, sf001)
+    assert asked[0] > 10 and learning.rating_blocks(100) == {"numUserBlocks": 10, "numItemBlocks": 10}
+    assert recs.groupBy("customer_id").count().where("count != 10").isEmpty()
