@@ -20,7 +20,7 @@ from ..operators.allocation import allocate_in_rounds
 from ..operators.checks import key_violations, orphan_references, union_all
 from ..operators.numbering import number_rows
 from ..operators.sampling import pick_uniform
-from ..session import new_run_folder
+from ..session import new_run_folder, tasks_for
 from ..sources.catalog import point_tables
 from ..sources.tables import Feeds
 from .warehouse import conform_orders, sales_fact, write_table
@@ -149,11 +149,16 @@ def orders_frame(spark: SparkSession, customers: DataFrame, n: int, seed: int =
         cents_between(seed, "total", 5000, 50000, o).alias("total_amount"))
 
 
+def count_orders(headers: DataFrame) -> int:
+    """Distinct orders of the stored order feed."""
+    return headers.select("order_id").repartition(tasks_for(headers), "order_id").distinct().count()
+
+
 def generate_orders(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
     """As many stand-in orders as the order feed has distinct orders, for
     customers drawn from the real customer table."""
     feeds = Feeds(spark, base_dir)
-    n = feeds.order_headers.select("order_id").distinct().count()
+    n = count_orders(feeds.order_headers)
     return orders_frame(spark, feeds.shoppers, n, seed)
 
 
@@ -169,7 +174,7 @@ def order_items_frame(orders: DataFrame, variants: DataFrame, seed: int = SEED)
         "*", integer_between(seed, "quantity", 1, 3, o, k).cast("int").alias("quantity"),
         cents_between(seed, "price", 1000, 10000, o, k).alias("price")))
     lines = pick_uniform(kept, variants, "variant_id", seed, "variant", o, k)
-    return number_rows(lines, ["order_id", "seq"], "order_item_id").select(
+    return number_rows(lines, ["order_id", "seq"], "order_item_id", partitions=tasks_for(kept)).select(
         "order_item_id", "order_id", "variant_id", "quantity", "price")
 
 
@@ -207,7 +212,7 @@ def generate_commerce_warehouse(spark: SparkSession, base_dir: str, seed: int =
         return written[name]
 
     n_customers = feeds.shoppers.count()
-    n_orders = feeds.order_headers.select("order_id").distinct().count()
+    n_orders = count_orders(feeds.order_headers)
     load("customer", customers_frame(spark, n_customers, seed), "customer_id")
     load("product", products_frame(feeds.products), "product_id")
     load("variant", variants_frame(written["product"].select("product_id"), seed), "variant_id",

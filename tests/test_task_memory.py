@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import session
 from ledgerline.operators import current
+from ledgerline.operators.allocation import allocate_in_rounds
 from ledgerline.plans import learning, sketches, warehouse
 from ledgerline.sources.tables import Feeds
 from tests.test_plans import _plan
@@ -76,3 +77,15 @@ def test_more_purchases_are_dealt_to_more_blocks(spark, sf001, monkeypatch):
     recs = learning.product_recommendations(spark, sf001)
     assert asked[0] > 10 and learning.rating_blocks(100) == {"numUserBlocks": 10, "numItemBlocks": 10}
     assert recs.groupBy("customer_id").count().where("count != 10").isEmpty()
+
+
+def test_more_orders_are_filled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    budgets = spark.range(4000).select(F.col("id").alias("order_id"), F.lit(Decimal("25.00")).alias("budget"))
+    largest = []
+
+    def draw(candidates):
+        largest.append(candidates.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0])
+        return candidates.withColumn("quantity", F.lit(1)).withColumn("price", F.lit(Decimal("10.00")))
+    assert allocate_in_rounds(budgets, draw).count() == 12000
+    assert len(largest) == 2 and max(largest) <= 250
