@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from ledgerline.sources import json_arrays
 from ledgerline.sources.json_arrays import read_json_arrays
 
 TRICKY = [{"a": "x}y"}, {}, {"b": {"c": [{"d": "]}{["}, {}]}}, {"e": 'say "hi" \\'}, {"f": "\\\" }, {"}, {"g": [[], {}, "}"]},
@@ -64,3 +65,13 @@ def test_other_elements_stop_the_load(spark, tmp_path, text):
     store(tmp_path, "bad", text)
     with pytest.raises(Exception, match="isn't an object"):
         read_json_arrays(spark, str(tmp_path)).collect()
+
+
+def test_a_large_block_is_sorted_in_short_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_arrays, "RUN_BITS", 3)
+    docs = TRICKY * 30
+    store(tmp_path, "compact", json.dumps(docs))
+    pieces = json_arrays._pieces(json_arrays._lines(spark, str(tmp_path)))
+    assert max(r["count"] for r in pieces.groupBy(*json_arrays.RUN).count().collect()) == 8
+    found = read_json_arrays(spark, str(tmp_path)).orderBy("position").collect()
+    assert [json.loads(r.element) for r in found] == docs
