@@ -11,18 +11,19 @@ from ..functions.text import trim_space
 from ..operators.baskets import product_pairs
 from ..operators.current import counted_lines, current_orders
 from ..operators.graph import component_sizes, connected_components, pagerank
-from ..session import tasks_for
+from ..session import materialize, tasks_for
 from ..sources.documents import current_documents
 from ..sources.tables import Feeds
 
 
 def co_purchase_edges(spark: SparkSession, base_dir: str, min_orders: int = 3) -> DataFrame:
     """Product pairs (src < dst) bought together in at least ``min_orders``
-    current orders, with that number as ``weight``."""
+    current orders, with that number as ``weight``. They are stored, since graph
+    algorithms read them several times and counting them is most of the work."""
     feeds = Feeds(spark, base_dir)
     lines = counted_lines(feeds.order_lines, current_orders(feeds.order_headers), feeds.variants, feeds.products, [])
     pairs = product_pairs(lines, min_orders, tasks_for(feeds.order_lines))
-    return pairs.toDF("src", "dst", "weight")
+    return materialize(pairs.toDF("src", "dst", "weight"))
 
 
 def co_purchase_product_components(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerline import session
 from ledgerline.operators import current
 from ledgerline.operators.allocation import allocate_in_rounds
-from ledgerline.plans import learning, sketches, warehouse
+from ledgerline.operators.baskets import product_pairs
+from ledgerline.plans import graphs, learning, sketches, warehouse
 from ledgerline.sources.tables import Feeds
 from tests.test_plans import _plan
 
@@ -89,3 +90,9 @@ def test_more_orders_are_filled_by_more_tasks(spark, monkeypatch):
         return candidates.withColumn("quantity", F.lit(1)).withColumn("price", F.lit(Decimal("10.00")))
     assert allocate_in_rounds(budgets, draw).count() == 12000
     assert len(largest) == 2 and max(largest) <= 250
+
+
+def test_baskets_pass_unsorted_and_pairs_are_counted_once(spark, feed, sf001):
+    lines = feed[0].select("order_id", F.col("variant_id").alias("product_id"))
+    assert "ShuffledHashJoin LeftSemi" in _plan(product_pairs(lines, 3, 4))
+    assert "parquet" not in _plan(graphs.co_purchase_edges(spark, sf001)).lower()
